@@ -1,0 +1,129 @@
+"""A retry-safe, versioned store for the alert history on plain Parquet.
+
+Plain Parquet has no transactions or row-level merge, so each write goes to a
+new version folder ``v=<n>`` and only counts once a ``_COMMITTED`` marker is
+there; the marker is created after Spark has committed the write job.  Rows are hash-partitioned by city into buckets, and a version holds only
+the buckets it rewrote: applying a micro-batch reads and rewrites the buckets of
+the cities it touches and leaves the rest of the history alone.  The current
+history is, for each bucket, its copy in the newest committed version holding it.
+
+Writing version ``n`` reads only versions below ``n``, so a retried batch
+(same id, same input) rewrites the same folder with the same rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from heatline.schemas import ALERT_SCHEMA
+
+BUCKET = "bucket"
+MARKER = "_COMMITTED"
+DEFAULT_BUCKETS = 64
+_WIDTH = 12
+
+
+def bucket_of(col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+class SnapshotStore:
+    """Versioned history under ``root``; ``group_col`` decides the bucket of a row."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema=ALERT_SCHEMA,
+        group_col: str = "city_name",
+        buckets: int = DEFAULT_BUCKETS,
+    ):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.group_col = group_col
+        self.buckets = buckets
+
+    # -- file system -----------------------------------------------------
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(conf), jvm
+
+    def _version_dir(self, version: int) -> str:
+        return f"{self.root}/v={version:0{_WIDTH}d}"
+
+    def committed_versions(self) -> list[int]:
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        out = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
+                    out.append(int(name[2:]))
+        return sorted(out)
+
+    def _bucket_paths(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
+        fs, jvm = self._fs()
+        latest: dict[int, str] = {}
+        for version in self.committed_versions():
+            if before is not None and version >= before:
+                continue
+            vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
+            for status in fs.listStatus(vdir):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                    b = int(name.split("=", 1)[1])
+                    if only is None or b in only:
+                        latest[b] = status.getPath().toString()
+        return [latest[b] for b in sorted(latest)]
+
+    # -- reads -----------------------------------------------------------
+    def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
+        """Current rows (of versions below ``before``; of buckets in ``only``)."""
+        paths = self._bucket_paths(before, only)
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    # -- writes ----------------------------------------------------------
+    def _write(self, rows: DataFrame, version: int) -> None:
+        cols = [f.name for f in self.schema.fields]
+        (
+            rows.select(*cols)
+            .withColumn(BUCKET, bucket_of(self.group_col, self.buckets))
+            # Rebalance lets adaptive execution split a bucket that holds a hot
+            # city across several writers and merge small ones.
+            .hint("rebalance", BUCKET)
+            .write.mode("overwrite")
+            .partitionBy(BUCKET)
+            .parquet(self._version_dir(version))
+        )
+        fs, jvm = self._fs()
+        fs.create(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER), True).close()
+
+    def write_initial(self, rows: DataFrame) -> None:
+        """Write the complete history as version 0."""
+        self._write(rows, 0)
+
+    def touched_buckets(self, groups: DataFrame) -> set[int]:
+        """Buckets of the given groups (one small aggregate, at most ``buckets`` values)."""
+        found = groups.select(bucket_of(self.group_col, self.buckets).alias(BUCKET)).distinct().collect()
+        return {int(r[BUCKET]) for r in found}
+
+    def apply(self, version: int, touched_groups: DataFrame, update) -> None:
+        """Rewrite the buckets of ``touched_groups`` as version ``version``.
+
+        ``update`` maps the current rows of those buckets to their new rows.
+        Nothing is written when no bucket is touched.
+        """
+        buckets = self.touched_buckets(touched_groups)
+        if not buckets:
+            return
+        current = self.read(before=version, only=buckets)
+        self._write(update(current), version)
