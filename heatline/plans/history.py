@@ -217,7 +217,11 @@ def history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def city_id_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history built from empty keyed by city id, so namesakes keep separate chains."""
     alerts = A.alerts_from_readings(tables.readings(spark, data_dir), key_col="city_id")
-    one = A.keyed(alerts, ["city_id", "start_date"])
+    alerts = alerts.where(F.col("city_id").isNotNull() & F.col("start_date").isNotNull())
+    # Readings of one id and time that tie on every measure may still differ in
+    # name; the name then decides, ascending with NULL last.
+    name_last = F.struct(F.col("city_name").isNull(), F.col("city_name"))
+    one = pick_one(alerts, ["city_id", "start_date"], F.struct(preference_key(), name_last))
     return A.chain(one, ["city_id"]).select("city_id", *ALERT_COLUMNS)
 
 
@@ -399,7 +403,8 @@ CITY_ID_ALERT_HISTORY_SQL = f"""WITH one AS (
   SELECT * FROM (
     SELECT city_id, city_name, temperature, humidity, weather_description,
            make_timestamp(timestamp_epoch * 1000000) AS start_date,
-           row_number() OVER (PARTITION BY city_id, timestamp_epoch ORDER BY {_PREF}) AS rn
+           row_number() OVER (PARTITION BY city_id, timestamp_epoch
+                              ORDER BY {_PREF}, city_name ASC NULLS LAST) AS rn
     FROM weather_readings
     WHERE temperature > 35 AND humidity < 30 AND city_id IS NOT NULL AND timestamp_epoch IS NOT NULL)
   WHERE rn = 1)

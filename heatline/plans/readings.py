@@ -466,7 +466,7 @@ SILVER_DAILY_EXPORT_SQL = f"""WITH {_DISTINCT}
 SELECT *, CAST({_utc("timestamp_epoch")} AS DATE) AS obs_date FROM d"""
 
 UNKNOWN_CITY_READINGS_SQL = f"""SELECT city_id, count(*) AS rows,
-  list_sort(list_distinct(list(city_name) FILTER (WHERE city_name IS NOT NULL))) AS names,
+  coalesce(list_sort(list_distinct(list(city_name) FILTER (WHERE city_name IS NOT NULL))), []) AS names,
   {_utc("min(timestamp_epoch)")} AS first_observed, {_utc("max(timestamp_epoch)")} AS last_observed
 FROM weather_readings
 WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM city_registry)
