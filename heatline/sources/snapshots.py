@@ -1,20 +1,25 @@
-"""A retry-safe, versioned store for the alert history on plain Parquet.
+"""A retry-safe, versioned table on plain Parquet.
 
 Plain Parquet has no transactions or row-level merge, so each write goes to a
 new version folder ``v=<n>`` and only counts once a ``_COMMITTED`` marker is
-there; the marker is created after Spark has committed the write job.  Rows are hash-partitioned by city into buckets, and a version holds only
-the buckets it rewrote: applying a micro-batch reads and rewrites the buckets of
-the cities it touches and leaves the rest of the history alone.  The current
-history is, for each bucket, its copy in the newest committed version holding it.
-
-Writing version ``n`` reads only versions below ``n``, so a retried batch
-(same id, same input) rewrites the same folder with the same rows.
+there; the marker is created after Spark has committed the write job.  Rows are
+hash-partitioned into buckets by one column (the city), and a version holds only
+the buckets it rewrote: applying a micro-batch reads and rewrites the buckets
+its rows touch and leaves the rest of the table alone.  The current table is,
+for each bucket, its copy in the newest committed version holding it.
+
+Writing version ``n`` reads only versions below ``n``, so a retried batch (same
+id, same input) rewrites the same folder with the same rows, and a batch that
+failed after writing but before its progress was committed does no harm.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatline.schemas import ALERT_SCHEMA
 
@@ -28,21 +33,21 @@ def bucket_of(col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-class SnapshotStore:
-    """Versioned history under ``root``; ``group_col`` decides the bucket of a row."""
+class VersionedTable:
+    """Versioned rows under ``root``; ``bucket_col`` decides the bucket of a row."""
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        schema=ALERT_SCHEMA,
-        group_col: str = "city_name",
+        schema: T.StructType,
+        bucket_col: str,
         buckets: int = DEFAULT_BUCKETS,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.group_col = group_col
+        self.bucket_col = bucket_col
         self.buckets = buckets
 
     # -- file system -----------------------------------------------------
@@ -91,12 +96,15 @@ class SnapshotStore:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def has_version(self) -> bool:
+        return bool(self.committed_versions())
+
     # -- writes ----------------------------------------------------------
     def _write(self, rows: DataFrame, version: int) -> None:
         cols = [f.name for f in self.schema.fields]
         (
             rows.select(*cols)
-            .withColumn(BUCKET, bucket_of(self.group_col, self.buckets))
+            .withColumn(BUCKET, bucket_of(self.bucket_col, self.buckets))
             # Rebalance lets adaptive execution split a bucket that holds a hot
             # city across several writers and merge small ones.
             .hint("rebalance", BUCKET)
@@ -108,22 +116,29 @@ class SnapshotStore:
         fs.create(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER), True).close()
 
     def write_initial(self, rows: DataFrame) -> None:
-        """Write the complete history as version 0."""
+        """Write the complete table as version 0."""
         self._write(rows, 0)
 
-    def touched_buckets(self, groups: DataFrame) -> set[int]:
-        """Buckets of the given groups (one small aggregate, at most ``buckets`` values)."""
-        found = groups.select(bucket_of(self.group_col, self.buckets).alias(BUCKET)).distinct().collect()
+    def touched_buckets(self, rows: DataFrame) -> set[int]:
+        """Buckets of the given rows (one small aggregate, at most ``buckets`` values)."""
+        found = rows.select(bucket_of(self.bucket_col, self.buckets).alias(BUCKET)).distinct().collect()
         return {int(r[BUCKET]) for r in found}
 
-    def apply(self, version: int, touched_groups: DataFrame, update) -> None:
-        """Rewrite the buckets of ``touched_groups`` as version ``version``.
+    def apply(self, version: int, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the buckets of the ``touched`` rows as version ``version``.
 
         ``update`` maps the current rows of those buckets to their new rows.
         Nothing is written when no bucket is touched.
         """
-        buckets = self.touched_buckets(touched_groups)
+        buckets = self.touched_buckets(touched)
         if not buckets:
             return
         current = self.read(before=version, only=buckets)
         self._write(update(current), version)
+
+
+class SnapshotStore(VersionedTable):
+    """The alert history, bucketed by city name."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+        super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets)
