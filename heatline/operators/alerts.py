@@ -48,20 +48,24 @@ def alerts_from_readings(
     humidity_threshold: int = DEFAULT_HUMIDITY_THRESHOLD,
     flag: str = ACTIVE,
     key_col: str = "city_name",
+    start_col: str | None = None,
 ) -> DataFrame:
     """One open alert row per alerting reading, repeats kept.
 
     ``key_col`` other than ``city_name`` is carried in front, for histories
-    keyed by another column.
+    keyed by another column.  The start is the UTC date-time of
+    ``timestamp_epoch``, or the UTC date-time column ``start_col`` when the
+    readings carry a finer observation time.
     """
     extra = [F.col(key_col)] if key_col != "city_name" else []
+    start = utc_from_epoch("timestamp_epoch") if start_col is None else F.col(start_col).cast("timestamp_ntz")
     return readings.where(heat_rule(temp_threshold, humidity_threshold)).select(
         *extra,
         F.col("city_name"),
         F.col("temperature"),
         F.col("humidity"),
         F.col("weather_description"),
-        utc_from_epoch("timestamp_epoch").alias("start_date"),
+        start.alias("start_date"),
         F.lit(None).cast("timestamp_ntz").alias("end_date"),
         F.lit(flag).alias("is_active"),
     )
@@ -194,3 +198,14 @@ def repair(history: DataFrame) -> DataFrame:
     one = pick_one(complete, KEY, order)
     initial = one.where(is_initial_load())
     return initial.unionByName(chain(one.where(~is_initial_load())))
+
+
+def history_from_alerts(alerts: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """A history built from empty: one row per key by preference, chained per group."""
+    group_cols = group_cols or ["city_name"]
+    return chain(keyed(alerts, group_cols + ["start_date"]), group_cols)
+
+
+def city_versions(history: DataFrame, city: str) -> DataFrame:
+    """One city's versions, newest first (NULL start last); names compare exactly."""
+    return history.where(F.col("city_name") == F.lit(city)).orderBy(F.col("start_date").desc_nulls_last())

@@ -120,49 +120,58 @@ def class_column() -> Column:
     return F.coalesce(F.col("reason"), F.lit(VALID))
 
 
-def to_document_json(df: DataFrame) -> Column:
-    """Encode the 25 payload columns of a clean row as one document in the feed layout."""
+def to_document_json(df: DataFrame | None = None, overrides: dict[str, Column] | None = None) -> Column:
+    """Encode the 25 payload columns of a clean row as one document in the feed layout.
+
+    ``overrides`` replaces payload columns by other expressions (for example a
+    NULL name).
+    """
+    overrides = overrides or {}
+
+    def col(name: str) -> Column:
+        return overrides.get(name, F.col(name))
+
     weather = F.when(
-        F.col("weather_main").isNotNull()
-        | F.col("weather_description").isNotNull()
-        | F.col("weather_icon").isNotNull(),
+        col("weather_main").isNotNull()
+        | col("weather_description").isNotNull()
+        | col("weather_icon").isNotNull(),
         F.array(
             F.struct(
-                F.col("weather_main").alias("main"),
-                F.col("weather_description").alias("description"),
-                F.col("weather_icon").alias("icon"),
+                col("weather_main").alias("main"),
+                col("weather_description").alias("description"),
+                col("weather_icon").alias("icon"),
             )
         ),
     )
     doc = F.struct(
-        F.struct(F.col("longitude").alias("lon"), F.col("latitude").alias("lat")).alias("coord"),
+        F.struct(col("longitude").alias("lon"), col("latitude").alias("lat")).alias("coord"),
         weather.alias("weather"),
         F.struct(
-            F.col("temperature").alias("temp"),
-            F.col("feels_like").alias("feels_like"),
-            F.col("temp_min").alias("temp_min"),
-            F.col("temp_max").alias("temp_max"),
-            F.col("pressure").alias("pressure"),
-            F.col("humidity").alias("humidity"),
-            F.col("sea_level").alias("sea_level"),
-            F.col("grnd_level").alias("grnd_level"),
+            col("temperature").alias("temp"),
+            col("feels_like").alias("feels_like"),
+            col("temp_min").alias("temp_min"),
+            col("temp_max").alias("temp_max"),
+            col("pressure").alias("pressure"),
+            col("humidity").alias("humidity"),
+            col("sea_level").alias("sea_level"),
+            col("grnd_level").alias("grnd_level"),
         ).alias("main"),
-        F.col("visibility").alias("visibility"),
+        col("visibility").alias("visibility"),
         F.struct(
-            F.col("wind_speed").alias("speed"),
-            F.col("wind_deg").alias("deg"),
-            F.col("wind_gust").alias("gust"),
+            col("wind_speed").alias("speed"),
+            col("wind_deg").alias("deg"),
+            col("wind_gust").alias("gust"),
         ).alias("wind"),
-        F.struct(F.col("cloud_coverage").alias("all")).alias("clouds"),
-        F.col("timestamp_epoch").alias("dt"),
+        F.struct(col("cloud_coverage").alias("all")).alias("clouds"),
+        col("timestamp_epoch").alias("dt"),
         F.struct(
-            F.col("country").alias("country"),
-            F.col("sunrise_epoch").alias("sunrise"),
-            F.col("sunset_epoch").alias("sunset"),
+            col("country").alias("country"),
+            col("sunrise_epoch").alias("sunrise"),
+            col("sunset_epoch").alias("sunset"),
         ).alias("sys"),
-        F.col("timezone_offset").alias("timezone"),
-        F.col("city_id").alias("id"),
-        F.col("city_name").alias("name"),
+        col("timezone_offset").alias("timezone"),
+        col("city_id").alias("id"),
+        col("city_name").alias("name"),
     )
     # ignoreNullFields=false writes "coord" even when both coordinates are NULL,
     # so every published message carries the marker.

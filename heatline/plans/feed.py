@@ -75,15 +75,20 @@ def class_counts(labelled: DataFrame, group_cols: list[str] | None = None) -> Da
     return labelled.groupBy(*group_cols, M.class_column().alias("class")).agg(F.count(F.lit(1)).alias("messages"))
 
 
-def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_counts(messages: DataFrame, text: str = "value_text") -> DataFrame:
     """Messages per validation class; all four classes present, zero included."""
-    counts = class_counts(validated(spark, data_dir))
-    classes = spark.createDataFrame([(c,) for c in M.CLASSES], "class string")
+    counts = class_counts(M.validate_messages(messages, text))
+    classes = messages.sparkSession.createDataFrame([(c,) for c in M.CLASSES], "class string")
     return classes.join(counts, "class", "left").select(
         "class", F.coalesce(F.col("messages"), F.lit(0)).cast("long").alias("messages")
     )
 
 
+def reject_counts_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed messages per validation class; all four classes present, zero included."""
+    return reject_counts(decoded(spark, data_dir))
+
+
 def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of broker time: all messages, valid, each rejection reason,
     and valid messages repeating the payload of an earlier valid message.
