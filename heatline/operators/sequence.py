@@ -78,7 +78,8 @@ def max_at_or_before(
     """Add ``out_col``: the greatest ``value_col`` over the rows of the same
     group whose ``order_col`` is at or before the row's own (ties included).
 
-    ``order_col`` must be integral.  NULL values of ``value_col`` are ignored.
+    ``order_col`` must be integral.  NULL values of ``value_col`` are ignored;
+    rows with a NULL ``order_col`` get NULL.
     """
     b = "_seq_bucket"
     o = F.col(order_col)
@@ -89,7 +90,7 @@ def max_at_or_before(
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     data = data.withColumn("_seq_in_bucket", F.max(value_col).over(w))
-    per_bucket = data.groupBy(*group_cols, b).agg(F.max(value_col).alias("_seq_bucket_max"))
+    per_bucket = data.where(o.isNotNull()).groupBy(*group_cols, b).agg(F.max(value_col).alias("_seq_bucket_max"))
     earlier = per_bucket.withColumn(
         "_seq_before",
         F.max("_seq_bucket_max").over(
@@ -97,5 +98,5 @@ def max_at_or_before(
         ),
     ).select(*group_cols, b, "_seq_before")
     out = _null_safe_join(data, earlier, group_cols + [b])
-    out = out.withColumn(out_col, F.greatest(F.col("_seq_in_bucket"), F.col("_seq_before")))
+    out = out.withColumn(out_col, F.when(o.isNotNull(), F.greatest(F.col("_seq_in_bucket"), F.col("_seq_before"))))
     return out.drop(b, "_seq_in_bucket", "_seq_before")
