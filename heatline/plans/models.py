@@ -146,8 +146,9 @@ def temperature_nowcast(
     current measures, the local hour of the target time and the city's
     latitude is trained on readings before ``train_until`` and scores every
     later reading.  ``predicted_alert`` flags forecasts above the temperature
-    threshold while the current humidity is below its threshold; the actual
-    target temperature is returned beside the forecast for evaluation.
+    threshold while the current humidity is below its threshold; the current
+    and the actual target temperature are returned beside the forecast, so the
+    forecast can be judged against persistence.
     """
     r = city_readings(spark, data_dir)
     h = horizon_hours * 3600
@@ -176,6 +177,7 @@ def temperature_nowcast(
         "timestamp_epoch",
         "target_epoch",
         "humidity",
+        F.col("temperature").alias("current_temperature"),
         "actual_temperature",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}") for c in _MEASURES],
         F.coalesce(F.col("latitude"), F.col("reg_latitude"), F.lit(0.0)).alias("f_lat"),
@@ -195,6 +197,7 @@ def temperature_nowcast(
         utc_from_epoch("timestamp_epoch").alias("issued_utc"),
         utc_from_epoch("target_epoch").alias("target_utc"),
         F.lit(horizon_hours).alias("horizon_hours"),
+        "current_temperature",
         F.col("prediction").alias("predicted_temperature"),
         "actual_temperature",
         ((F.col("prediction") > F.lit(35.0)) & (F.col("humidity") < F.lit(30))).alias("predicted_alert"),
