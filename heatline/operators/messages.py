@@ -50,8 +50,14 @@ def parse_document(text: Column | str) -> Column:
 
 
 def parse_messages(df: DataFrame, text: str = "value_text") -> DataFrame:
-    """Add the parsed document as column ``_doc`` (NULL for texts without the marker)."""
-    return df.withColumn(DOC, F.when(has_marker(text), parse_document(text)))
+    """Add the parsed document as column ``_doc`` (NULL for texts without the marker).
+
+    The parse runs inside a one-element ``explode``: a generator is a barrier
+    the optimizer does not inline through, so filters on validity and the
+    25 field reads all use one parse per message instead of one per reference.
+    """
+    parsed = F.when(has_marker(text), parse_document(text))
+    return df.select("*", F.explode(F.array(parsed)).alias(DOC))
 
 
 def _path(path: str) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatline.functions.timecols import (
@@ -13,7 +13,7 @@ from heatline.functions.timecols import (
 from heatline.operators import messages as M
 from heatline.operators.quantiles import lower_quantiles
 from heatline.schemas import DOCUMENT_FIELDS, PAYLOAD_COLUMNS
-from heatline.session import run_dir
+from heatline.session import run_dir, shared_dir
 from heatline.sources import tables
 
 # Messages reaching the broker more than this many seconds after their
@@ -93,35 +93,41 @@ def feed_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of broker time: all messages, valid, each rejection reason,
     and valid messages repeating the payload of an earlier valid message.
 
-    A payload's earliest message (smallest offset) is its only non-repeat, so
-    repeats per day are valid messages minus the payloads first seen that day;
-    no join on the 25 payload columns is needed.
+    One parse, one scan: messages are first counted per (day, class, payload)
+    with map-side combining (rejects carry no payload).  A payload's earliest
+    message (smallest offset) is its only non-repeat, so a window over that
+    aggregate (one row per day a payload was seen) finds each payload's first
+    day, and repeats per day are its valid messages minus the payloads first
+    seen that day.
     """
     v = validated(spark, data_dir).withColumn("arrival_date", utc_date_of_instant("broker_ts"))
-    cls = M.class_column()
-    daily = v.groupBy("arrival_date").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(cls == M.VALID, 1)).alias("valid"),
-        F.count(F.when(cls == M.NO_MARKER, 1)).alias("no_marker"),
-        F.count(F.when(cls == M.MALFORMED, 1)).alias("malformed"),
-        F.count(F.when(cls == M.MISSING_REQUIRED, 1)).alias("missing_required"),
+    valid = F.col("valid")
+    flat = v.select(
+        "arrival_date",
+        "msg_offset",
+        M.class_column().alias("class"),
+        *[F.when(valid, c) for c in M.payload_columns()],
+    ).toDF("arrival_date", "msg_offset", "class", *PAYLOAD_COLUMNS)
+    per_group = flat.groupBy("arrival_date", "class", *PAYLOAD_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("msg_offset").alias("_first_offset")
     )
-    flat = M.flatten(v.where(F.col("valid")), ["msg_offset", "arrival_date"])
-    firsts = (
-        flat.groupBy(*PAYLOAD_COLUMNS)
-        .agg(F.min(F.struct("msg_offset", "arrival_date")).alias("_first"))
-        .groupBy(F.col("_first.arrival_date").alias("arrival_date"))
-        .agg(F.count(F.lit(1)).alias("_first_seen"))
+    first_of_payload = F.min(F.struct("_first_offset", "arrival_date")).over(Window.partitionBy("class", *PAYLOAD_COLUMNS))
+    marked = per_group.withColumn(
+        "_first_here",
+        F.when(
+            (F.col("class") == M.VALID) & (first_of_payload.getField("arrival_date") == F.col("arrival_date")), 1
+        ).otherwise(0),
     )
-    out = daily.join(firsts, "arrival_date", "left")
-    return out.select(
-        "arrival_date",
-        "messages",
-        "valid",
-        "no_marker",
-        "malformed",
-        "missing_required",
-        (F.col("valid") - F.coalesce(F.col("_first_seen"), F.lit(0))).alias("repeated_valid"),
+    def n_of(cls: str) -> Column:
+        return F.sum(F.when(F.col("class") == cls, F.col("_n")).otherwise(0))
+
+    return marked.groupBy("arrival_date").agg(
+        F.sum("_n").alias("messages"),
+        n_of(M.VALID).alias("valid"),
+        n_of(M.NO_MARKER).alias("no_marker"),
+        n_of(M.MALFORMED).alias("malformed"),
+        n_of(M.MISSING_REQUIRED).alias("missing_required"),
+        (n_of(M.VALID) - F.sum("_first_here")).alias("repeated_valid"),
     )
 
 
@@ -150,7 +156,14 @@ def _lag(df: DataFrame) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, data_dir: str, late_seconds: int = DEFAULT_LATE_SECONDS) -> DataFrame:
     """Per UTC day of broker time: valid messages, median and 95th percentile
     lag (exact lower quantiles), largest lag and late messages."""
-    lagged = _lag(_valid_flat(spark, data_dir)).withColumn("arrival_date", utc_date_of_instant("broker_ts"))
+    lagged = _lag(_valid_flat(spark, data_dir)).select(
+        utc_date_of_instant("broker_ts").alias("arrival_date"), "lag_seconds"
+    )
+    # The exact quantiles read the lags twice (bin counts, then the located
+    # bins); keep the two-column projection in the shared checkpoint folder
+    # rather than parsing the feed again.
+    shared_dir(spark)
+    lagged = lagged.checkpoint(eager=True)
     daily = lagged.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.max("lag_seconds").alias("max_lag"),

@@ -19,8 +19,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A large table arrives in many splits (files and row groups) and is left
+    alone; a table stored as one row group would otherwise be parsed and
+    aggregated map-side by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
