@@ -15,6 +15,7 @@ from heatline.operators import alerts as A
 from heatline.operators import messages as M
 from heatline.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_COLUMNS, SILVER_SCHEMA
 from heatline.sources.snapshots import SnapshotStore
+from heatline.sources.tables import spread
 from heatline.sources.streams import append_parquet, read_files_stream, with_trigger
 
 # The clean table is partitioned by UTC observation date: repeats of a reading
@@ -97,12 +98,22 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     is the dedup state: nothing grows in the stream's state store.
     """
     spark = batch.sparkSession
-    labelled = M.validate_messages(batch.select(F.col("value").alias("value_text"))).persist()
+    validated = M.validate_messages(spread(batch).select(F.col("value").alias("value_text")))
+    # Keep only what the two writes need: the text of rejects, the payload of
+    # valid messages.
+    valid = F.col("valid")
+    labelled = validated.select(
+        "valid",
+        "reason",
+        F.when(~valid, F.col("value_text")).alias("value_text"),
+        *[F.when(valid, c).alias(name) for c, name in zip(M.payload_columns(), PAYLOAD_COLUMNS)],
+    ).persist()
     try:
         rejects = labelled.where(~F.col("valid")).select(F.col("value_text").alias("value"), "reason")
         rejects.write.mode("overwrite").parquet(f"{layout.quarantine}/batch={batch_id}")
         fresh = (
-            M.flatten(labelled.where(F.col("valid")))
+            labelled.where(F.col("valid"))
+            .select(*PAYLOAD_COLUMNS)
             .distinct()
             .withColumn(SILVER_PARTITION, utc_date_of_epoch("timestamp_epoch"))
         )
@@ -119,6 +130,7 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
         (
             fresh.withColumn("insert_timestamp", F.current_timestamp())
             .select(*[fld.name for fld in SILVER_STORED_SCHEMA.fields])
+            .hint("rebalance", SILVER_PARTITION)
             .write.mode("append")
             .partitionBy(SILVER_PARTITION)
             .parquet(layout.silver)
@@ -167,7 +179,7 @@ def history_batch(batch: DataFrame, batch_id: int, store: SnapshotStore) -> None
     recomputes the same version, and keys already stored keep their values, so
     replays change nothing.  Only buckets of the batch's cities are rewritten.
     """
-    keyed = A.keyed(A.alerts_from_readings(batch)).persist()
+    keyed = A.keyed(A.alerts_from_readings(spread(batch))).persist()
     try:
         def update(current: DataFrame) -> DataFrame:
             fresh = A.unseen(keyed, current)
