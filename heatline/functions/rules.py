@@ -23,6 +23,21 @@ def heat_rule(
     return F.coalesce((t > F.lit(temp_threshold)) & (h < F.lit(humidity_threshold)), F.lit(False))
 
 
+def heat_filter(
+    temp_threshold: float = DEFAULT_TEMP_THRESHOLD,
+    humidity_threshold: int = DEFAULT_HUMIDITY_THRESHOLD,
+    temperature: str = "temperature",
+    humidity: str = "humidity",
+) -> Column:
+    """The heat rule as a filter condition.
+
+    Plain comparisons (NULL drops the row) that Spark pushes into the Parquet
+    scan, where row-group statistics can skip cool data; use :func:`heat_rule`
+    where a true/false value is needed.
+    """
+    return (F.col(temperature) > F.lit(temp_threshold)) & (F.col(humidity) < F.lit(humidity_threshold))
+
+
 def preference_key(
     temperature: str = "temperature",
     humidity: str = "humidity",

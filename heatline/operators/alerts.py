@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from heatline.functions.rules import (
     DEFAULT_HUMIDITY_THRESHOLD,
     DEFAULT_TEMP_THRESHOLD,
-    heat_rule,
+    heat_filter,
     preference_key,
 )
 from heatline.functions.timecols import parse_start_text, utc_from_epoch, utc_from_instant
@@ -59,7 +59,7 @@ def alerts_from_readings(
     """
     extra = [F.col(key_col)] if key_col != "city_name" else []
     start = utc_from_epoch("timestamp_epoch") if start_col is None else F.col(start_col).cast("timestamp_ntz")
-    return readings.where(heat_rule(temp_threshold, humidity_threshold)).select(
+    return readings.where(heat_filter(temp_threshold, humidity_threshold)).select(
         *extra,
         F.col("city_name"),
         F.col("temperature"),

@@ -22,11 +22,22 @@ def _bucket(value: Column, width: int) -> Column:
     return F.floor(value / F.lit(width))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _join_back(left: DataFrame, right: DataFrame, group_cols: list[str], bucket: str, null_groups: bool) -> DataFrame:
+    """Left join of the per-(group, bucket) summary onto the rows.
+
+    With non-NULL groups this is a plain equi-join on (group, bucket), whose
+    hash partitioning is the one the bucket window already produced, so the
+    large side is not shuffled again.  NULL groups need null-safe keys.
+    """
+    keys = group_cols + [bucket]
+    if not null_groups:
+        return left.join(right, keys, "left")
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys])
-    joined = left.join(renamed, cond, "left")
-    return joined.drop(*[f"_r_{k}" for k in keys])
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in group_cols] + [F.col(bucket) == F.col(f"_r_{bucket}")],
+    )
+    return left.join(renamed, cond, "left").drop(*[f"_r_{k}" for k in keys])
 
 
 def next_greater(
@@ -35,12 +46,14 @@ def next_greater(
     value_col: str,
     out_col: str,
     bucket_width: int = DEFAULT_BUCKET,
+    null_groups: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the smallest ``value_col`` of the same group that is
     strictly greater than the row's own, NULL when there is none.
 
     ``value_col`` must be integral (epoch seconds or microseconds).  Rows with
-    a NULL value get NULL.
+    a NULL value get NULL.  Set ``null_groups`` when a NULL group value forms a
+    group of its own; otherwise rows with a NULL group get NULL.
     """
     b = "_seq_bucket"
     v = F.col(value_col)
@@ -59,7 +72,7 @@ def next_greater(
         "_seq_next_bucket",
         F.lead("_seq_first").over(Window.partitionBy(*group_cols).orderBy(b)),
     ).select(*group_cols, b, "_seq_next_bucket")
-    out = _null_safe_join(data, follow, group_cols + [b])
+    out = _join_back(data, follow, group_cols, b, null_groups)
     out = out.withColumn(
         out_col,
         F.when(v.isNotNull(), F.coalesce(F.col("_seq_in_bucket"), F.col("_seq_next_bucket"))),
@@ -74,9 +87,11 @@ def max_at_or_before(
     value_col: str,
     out_col: str,
     bucket_width: int = DEFAULT_BUCKET,
+    null_groups: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the greatest ``value_col`` over the rows of the same
     group whose ``order_col`` is at or before the row's own (ties included).
+    ``null_groups`` as in :func:`next_greater`.
 
     ``order_col`` must be integral.  NULL values of ``value_col`` are ignored;
     rows with a NULL ``order_col`` get NULL.
@@ -97,6 +112,6 @@ def max_at_or_before(
             Window.partitionBy(*group_cols).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select(*group_cols, b, "_seq_before")
-    out = _null_safe_join(data, earlier, group_cols + [b])
+    out = _join_back(data, earlier, group_cols, b, null_groups)
     out = out.withColumn(out_col, F.when(o.isNotNull(), F.greatest(F.col("_seq_in_bucket"), F.col("_seq_before"))))
     return out.drop(b, "_seq_in_bucket", "_seq_before")

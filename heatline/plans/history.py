@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from heatline.functions.rules import (
     DEFAULT_HUMIDITY_THRESHOLD,
     DEFAULT_TEMP_THRESHOLD,
-    heat_rule,
+    heat_filter,
     preference_key,
 )
 from heatline.functions.timecols import utc_from_epoch
@@ -181,7 +181,7 @@ def history_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     end_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("end_date"))
     linked = next_greater(
         h.withColumn("_us", us).withColumn("_end_us", end_us), ["city_name"], "_us", "_next_us",
-        bucket_width=3_600_000_000,
+        bucket_width=3_600_000_000, null_groups=True,
     )
     broken = (
         F.col("start_date").isNotNull()
@@ -229,7 +229,7 @@ def alert_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: distinct alerts, first and last alert, mean and largest gap in hours."""
     r = tables.readings(spark, data_dir)
     keys = (
-        r.where(heat_rule() & F.col("city_name").isNotNull() & F.col("timestamp_epoch").isNotNull())
+        r.where(heat_filter() & F.col("city_name").isNotNull() & F.col("timestamp_epoch").isNotNull())
         .select("city_name", "timestamp_epoch")
         .distinct()
     )

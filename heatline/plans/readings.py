@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatline.functions.rules import heat_rule, preference_key
+from heatline.functions.rules import heat_filter, heat_rule, preference_key
 from heatline.functions.timecols import (
     local_from_epoch,
     utc_date_of_epoch,
@@ -135,7 +135,7 @@ def registry_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct alerting readings with the registry's name, country and position."""
-    alerts = _distinct(spark, data_dir).where(heat_rule())
+    alerts = _distinct(spark, data_dir).where(heat_filter())
     reg = tables.registry(spark, data_dir).select(
         "city_id",
         F.col("city_name").alias("registry_name"),
@@ -222,7 +222,7 @@ def latest_reading_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def cities_hot_now(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities whose latest reading crosses the heat thresholds."""
     latest = latest_per_city(_readings(spark, data_dir))
-    return latest.where(heat_rule()).select("city_id", "city_name", "observed_utc", "temperature", "humidity")
+    return latest.where(heat_filter()).select("city_id", "city_name", "observed_utc", "temperature", "humidity")
 
 
 # -- daily and per-city summaries ---------------------------------------------
@@ -387,7 +387,7 @@ def threshold_sensitivity(
 
 def country_daily_alert_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert readings and alerting cities by (country, UTC day), by country, and overall."""
-    a = _distinct(spark, data_dir).where(heat_rule() & F.col("timestamp_epoch").isNotNull())
+    a = _distinct(spark, data_dir).where(heat_filter() & F.col("timestamp_epoch").isNotNull())
     a = a.withColumn("obs_date", utc_date_of_epoch("timestamp_epoch"))
     agg = a.rollup("country", "obs_date").agg(
         F.count(F.lit(1)).alias("alert_readings"),

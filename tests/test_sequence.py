@@ -21,7 +21,7 @@ def test_next_greater(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v long, x long")
     got = sorted(
-        ((r["g"], r["v"], r["n"]) for r in next_greater(df, ["g"], "v", "n", bucket_width=7).collect()),
+        ((r["g"], r["v"], r["n"]) for r in next_greater(df, ["g"], "v", "n", bucket_width=7, null_groups=True).collect()),
         key=repr,
     )
     want = []
@@ -35,7 +35,7 @@ def test_max_at_or_before(spark):
     rows = _rows(seed=5)
     df = spark.createDataFrame(rows, "g string, v long, x long")
     got = sorted(
-        ((r["g"], r["v"], r["x"], r["m"]) for r in max_at_or_before(df, ["g"], "v", "x", "m", bucket_width=5).collect()),
+        ((r["g"], r["v"], r["x"], r["m"]) for r in max_at_or_before(df, ["g"], "v", "x", "m", bucket_width=5, null_groups=True).collect()),
         key=repr,
     )
     want = []
