@@ -2,7 +2,9 @@
 
 Plain Parquet has no transactions or row-level merge, so each write goes to a
 new version folder ``v=<n>`` and only counts once a ``_COMMITTED`` marker is
-there; the marker is created after Spark has committed the write job.  Rows are
+there; the marker is created after Spark has committed the write job.  The
+marker lists, for every bucket, the folder holding its current copy, so a read
+costs one listing of the root and one small file, however many versions exist.  Rows are
 hash-partitioned into buckets by one column (the city), and a version holds only
 the buckets it rewrote: applying a micro-batch reads and rewrites the buckets
 its rows touch and leaves the rest of the table alone.  The current table is,
@@ -15,6 +17,7 @@ failed after writing but before its progress was committed does no harm.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,20 +76,21 @@ class VersionedTable:
                     out.append(int(name[2:]))
         return sorted(out)
 
-    def _bucket_paths(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
+    def _manifest(self, version: int) -> dict[int, str]:
         fs, jvm = self._fs()
-        latest: dict[int, str] = {}
-        for version in self.committed_versions():
-            if before is not None and version >= before:
-                continue
-            vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
-            for status in fs.listStatus(vdir):
-                name = status.getPath().getName()
-                if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                    b = int(name.split("=", 1)[1])
-                    if only is None or b in only:
-                        latest[b] = status.getPath().toString()
-        return [latest[b] for b in sorted(latest)]
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return {int(b): path for b, path in json.loads(text)["buckets"].items()}
+
+    def _bucket_paths(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        if not versions:
+            return []
+        latest = self._manifest(versions[-1])
+        return [latest[b] for b in sorted(latest) if only is None or b in only]
 
     # -- reads -----------------------------------------------------------
     def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
@@ -102,6 +106,7 @@ class VersionedTable:
     # -- writes ----------------------------------------------------------
     def _write(self, rows: DataFrame, version: int) -> None:
         cols = [f.name for f in self.schema.fields]
+        previous = self._bucket_paths(before=version)
         (
             rows.select(*cols)
             .withColumn(BUCKET, bucket_of(self.bucket_col, self.buckets))
@@ -113,7 +118,18 @@ class VersionedTable:
             .parquet(self._version_dir(version))
         )
         fs, jvm = self._fs()
-        fs.create(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER), True).close()
+        vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
+        buckets = {int(p.rsplit("=", 1)[1]): p for p in previous}
+        for status in fs.listStatus(vdir):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(f"{BUCKET}="):
+                buckets[int(name.split("=", 1)[1])] = status.getPath().toString()
+        manifest = json.dumps({"version": version, "buckets": {str(b): p for b, p in sorted(buckets.items())}})
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(vdir, MARKER), True)
+        try:
+            out.write(bytearray(manifest.encode("utf-8")))
+        finally:
+            out.close()
 
     def write_initial(self, rows: DataFrame) -> None:
         """Write the complete table as version 0."""
