@@ -251,6 +251,25 @@ def alert_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def alert_version_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long alert versions stay in effect, per city, in the repaired history.
+
+    The legacy history is first made consistent (unique keys, one chain per
+    city); initial-load rows carry no end and are left out.  closed_versions
+    have an end: their mean and longest duration in hours; open_since is the
+    start of the city's active version.
+    """
+    repaired = A.repair(_history(spark, data_dir)).where(~A.is_initial_load())
+    hours = F.timestamp_diff("SECOND", F.col("start_date"), F.col("end_date")) / F.lit(3600.0)
+    return repaired.groupBy("city_name").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count("end_date").alias("closed_versions"),
+        F.avg(hours).alias("mean_hours"),
+        F.max(hours).alias("max_hours"),
+        F.max(F.when(F.col("is_active") == F.lit("yes"), F.col("start_date"))).alias("open_since"),
+    )
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables as views under their names) stating
 # what each job returns; the tests compare the jobs with it.
@@ -445,3 +464,19 @@ changes AS (
 SELECT * FROM hist h
 WHERE NOT EXISTS (SELECT 1 FROM changes c WHERE c.city_name = h.city_name AND c.start_date = h.start_date)
 UNION ALL SELECT * FROM changes"""
+
+ALERT_VERSION_DURATIONS_SQL = f"""WITH {_ALERTS_CTE},
+one AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY city_name, start_date
+                              ORDER BY (is_active = 'no' AND end_date IS NULL), {_PREF}) AS rn
+    FROM hist WHERE city_name IS NOT NULL AND start_date IS NOT NULL)
+  WHERE rn = 1 AND NOT (is_active = 'no' AND end_date IS NULL)),
+chained AS (
+  SELECT city_name, start_date, lead(start_date) OVER (PARTITION BY city_name ORDER BY start_date) AS end_date
+  FROM one)
+SELECT city_name, count(*) AS versions, count(end_date) AS closed_versions,
+       avg(epoch(end_date) - epoch(start_date)) / 3600.0 AS mean_hours,
+       max(epoch(end_date) - epoch(start_date)) / 3600.0 AS max_hours,
+       max(start_date) FILTER (WHERE end_date IS NULL) AS open_since
+FROM chained GROUP BY city_name"""

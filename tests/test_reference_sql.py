@@ -13,6 +13,7 @@ CASES = [
     (history, "scd2_apply"), (history, "scd2_replay_batches"), (history, "city_alert_history"),
     (history, "current_alerts"), (history, "alerts_as_of"), (history, "history_integrity_report"),
     (history, "history_repair"), (history, "city_id_alert_history"), (history, "alert_interval_stats"),
+    (history, "alert_version_durations"),
     (feed, "payload_decode"), (feed, "marker_filter"), (feed, "observation_flatten"),
     (feed, "message_validation"), (feed, "reject_counts_by_reason"), (feed, "feed_quality_daily"),
     (feed, "feed_volume_per_city"), (feed, "feed_arrival_lag"), (feed, "late_messages"),
