@@ -2,6 +2,7 @@
 per-batch step, against a versioned store."""
 
 import datetime as dt
+from collections import Counter
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -112,11 +113,11 @@ def test_threshold_edges(spark, scratch):
 
 def test_retried_batch_changes_nothing(spark, scratch):
     store = run(spark, scratch, [[hot("A", T1)], [hot("A", T2)]])
-    before = sorted(store.read().collect())
+    before = Counter(store.read().collect())
     # The same batch id again, as after a failure between the write and the
     # progress commit.
     history_batch(readings(spark, [hot("A", T2)]), 1, store)
-    assert sorted(store.read().collect()) == before
+    assert Counter(store.read().collect()) == before
 
 
 def test_only_touched_buckets_are_rewritten(spark, scratch):
@@ -143,4 +144,4 @@ def test_any_batching_gives_one_shot_history(spark, tmp_path_factory, epochs, cu
     root = str(tmp_path_factory.mktemp("prop"))
     store = run(spark, root, batches)
     expected = A.history_from_alerts(A.alerts_from_readings(readings(spark, rows)))
-    assert sorted(store.read().collect()) == sorted(expected.collect())
+    assert Counter(store.read().collect()) == Counter(expected.collect())
