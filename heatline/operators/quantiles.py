@@ -42,10 +42,16 @@ def lower_quantiles(
     wanted = targets[0]
     for t in targets[1:]:
         wanted = wanted.unionByName(t)
-    # Only the rows of the located bins are ranked.
+    # Only the values of the located bins are looked at, one row per distinct value.
     in_bins = values.join(wanted.select(*group_cols, "_bin").distinct(), group_cols + ["_bin"], "left_semi")
-    ranked = in_bins.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*group_cols, "_bin").orderBy("_v"))
+    per_value = in_bins.groupBy(*group_cols, "_bin", "_v").agg(F.count(F.lit(1)).alias("_vc"))
+    running = per_value.withColumn(
+        "_upto",
+        F.sum("_vc").over(
+            Window.partitionBy(*group_cols, "_bin").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    )
+    picked = running.join(wanted, group_cols + ["_bin"], "inner").where(
+        (F.col("_upto") - F.col("_vc") < F.col("_rank")) & (F.col("_rank") <= F.col("_upto"))
     )
-    picked = ranked.join(wanted, group_cols + ["_bin"], "inner").where(F.col("_r") == F.col("_rank"))
     return picked.groupBy(*group_cols).pivot("_q", list(qs)).agg(F.first("_v"))

@@ -43,3 +43,20 @@ def test_max_at_or_before(spark):
         seen = [y for h, w, y in rows if h == g and v is not None and w is not None and w <= v and y is not None]
         want.append((g, v, x, max(seen) if seen else None))
     assert got == sorted(want, key=repr)
+
+
+def test_lower_quantiles_with_a_hot_value(spark):
+    import math
+
+    from heatline.operators.quantiles import lower_quantiles
+
+    rnd = random.Random(11)
+    rows = [("d1", rnd.uniform(0, 50)) for _ in range(300)] + [("d1", 7.25)] * 400 + [("d2", 3.0)]
+    rows += [("d3", None)] + [("d2", float(v)) for v in range(20)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r for r in lower_quantiles(df, ["g"], "v", {"p50": 0.5, "p95": 0.95}, bin_width=5.0).collect()}
+    assert set(got) == {"d1", "d2"}
+    for g in ["d1", "d2"]:
+        vals = sorted(v for h, v in rows if h == g and v is not None)
+        for name, q in [("p50", 0.5), ("p95", 0.95)]:
+            assert got[g][name] == vals[max(1, math.ceil(q * len(vals))) - 1]

@@ -67,3 +67,21 @@ def test_topic_options_defaults_and_credentials():
     assert 'username="user"' in secured["kafka.sasl.jaas.config"]
     assert secured["startingOffsets"] == "latest" and secured["failOnDataLoss"] == "false"
     assert secured["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_merge_changes_builds_a_valid_merge(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    from heatline.schemas import ALERT_SCHEMA
+    from heatline.sources.merge import merge_changes
+
+    spark.sql("DROP TABLE IF EXISTS merge_probe")
+    spark.sql(
+        "CREATE TABLE merge_probe (city_name STRING, temperature DOUBLE, humidity INT, weather_description STRING, "
+        f"start_date TIMESTAMP_NTZ, end_date TIMESTAMP_NTZ, is_active STRING) USING parquet LOCATION '{scratch}/t'"
+    )
+    changes = spark.createDataFrame([], ALERT_SCHEMA)
+    # Plain Parquet resolves the statement but has no row-level merge.
+    with pytest.raises(PySparkException, match="MERGE INTO"):
+        merge_changes(changes, "merge_probe")
+    spark.sql("DROP TABLE merge_probe")
