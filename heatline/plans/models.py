@@ -20,6 +20,7 @@ from heatline.functions.timecols import utc_from_epoch
 from heatline.operators.choose import pick_one
 from heatline.operators.observations import distinct_payloads
 from heatline.operators.sequence import max_at_or_before, next_greater
+from heatline.session import shared_dir
 from heatline.sources import tables
 
 # Examples before this instant (UTC) train the models; later ones are scored.
@@ -51,6 +52,12 @@ def city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_one(r, ["city_id", "timestamp_epoch"])
 
 
+def _materialise(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _diurnal(epoch: Column, offset: Column, prefix: str) -> list[Column]:
     hour = F.pmod(epoch + F.coalesce(offset, F.lit(0)), F.lit(86400)) / F.lit(3600.0)
     angle = hour / F.lit(24.0) * F.lit(2 * math.pi)
@@ -111,9 +118,12 @@ def next_reading_alert_classifier(
     )
     inputs = _MEASURES + ["cur_alert", "prev_temperature", "prev_humidity", "gap_hours", "lat",
                           "next_hour_sin", "next_hour_cos"]
-    # Training and scoring both read the examples; keep them instead of
-    # recomputing the joins (recomputed from lineage if an executor is lost).
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats).persist()
+    # Training and scoring both read the examples: write them once to the
+    # shared checkpoint folder instead of recomputing the joins (and keep no
+    # cache alive after the job).
+    assembled = _materialise(
+        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats)
+    )
     cut = _epoch_of(train_until)
     train = assembled.where(F.col("timestamp_epoch") < cut)
     model = LogisticRegression(maxIter=100, regParam=0.001, featuresCol="features", labelCol="label").fit(train)
@@ -185,7 +195,9 @@ def temperature_nowcast(
         *_diurnal(F.col("timestamp_epoch"), offset, "f_now_hour"),
     )
     inputs = [c for c in feats.columns if c.startswith("f_")]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats).persist()
+    assembled = _materialise(
+        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats)
+    )
     cut = _epoch_of(train_until)
     model = LinearRegression(
         maxIter=100, regParam=0.01, featuresCol="features", labelCol="actual_temperature"
