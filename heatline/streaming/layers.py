@@ -87,6 +87,16 @@ def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
 
 # -- cleansing ------------------------------------------------------------------
 
+def stored_payloads(spark: SparkSession, layout: Layout, dates: list) -> DataFrame:
+    """Payloads already in the clean table for the given observation dates only."""
+    return (
+        spark.read.schema(SILVER_STORED_SCHEMA)
+        .parquet(layout.silver)
+        .where(F.col(SILVER_PARTITION).isin(dates))
+        .select(*PAYLOAD_COLUMNS, SILVER_PARTITION)
+    )
+
+
 def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     """Validate one batch of raw text, quarantine rejects, append new readings.
 
@@ -118,11 +128,11 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
             .withColumn(SILVER_PARTITION, utc_date_of_epoch("timestamp_epoch"))
         )
         if _exists(spark, layout.silver):
-            stored = spark.read.schema(SILVER_STORED_SCHEMA).parquet(layout.silver)
-            # Semi-join on the partition column: Spark prunes the clean table
-            # to the observation dates of this batch.
-            dates = fresh.select(SILVER_PARTITION).distinct()
-            stored = stored.join(dates, SILVER_PARTITION, "left_semi").select(*PAYLOAD_COLUMNS, SILVER_PARTITION)
+            # The observation dates of one batch are few (one small aggregate);
+            # filtering the partition column by them prunes the clean table to
+            # those date folders before anything is read.
+            dates = [r[0] for r in fresh.select(SILVER_PARTITION).distinct().collect()]
+            stored = stored_payloads(spark, layout, dates)
             s = stored.alias("s")
             f = fresh.alias("f")
             cond = [F.col(f"f.{c}").eqNullSafe(F.col(f"s.{c}")) for c in PAYLOAD_COLUMNS + [SILVER_PARTITION]]

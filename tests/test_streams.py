@@ -51,6 +51,11 @@ def test_chain_resumes_after_stops(spark, sf001, scratch):
     assert clean.count() == len(got) == sum(want.values())
     assert got == set(want)
     assert_same(store.read(), sf001, streams.FEED_TO_ALERT_HISTORY_SQL)
+    import datetime as dt
+
+    probe = L.stored_payloads(spark, layout, [dt.date(2025, 5, 1)])
+    scan = probe._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(obs_date" in scan and "2025-05-01" in scan.split("PartitionFilters")[1][:200]
     rejected = L.read_quarantine(spark, layout).groupBy("reason").count().collect()
     assert {r["reason"] for r in rejected} <= {"no_marker", "malformed", "missing_required"}
 
