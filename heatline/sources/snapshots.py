@@ -2,13 +2,19 @@
 
 Plain Parquet has no transactions or row-level merge, so each write goes to a
 new version folder ``v=<n>`` and only counts once a ``_COMMITTED`` marker is
-there; the marker is created after Spark has committed the write job.  The
-marker lists, for every bucket, the folder holding its current copy, so a read
-costs one listing of the root and one small file, however many versions exist.  Rows are
-hash-partitioned into buckets by one column (the city), and a version holds only
-the buckets it rewrote: applying a micro-batch reads and rewrites the buckets
-its rows touch and leaves the rest of the table alone.  The current table is,
-for each bucket, its copy in the newest committed version holding it.
+there; the marker is created after Spark has committed the write job.
+
+Rows are hash-partitioned into buckets by one column (the city) and, where a
+period column is given, further by period (the month a version starts).  A
+version holds only the partitions it rewrote, and its marker lists, for every
+partition of the table, the folder holding its current copy: a read costs one
+listing of the root and one small file, however many versions exist.
+
+Applying a micro-batch reads the buckets its rows touch, computes their new
+rows, and writes only the partitions whose content changed.  Change is found
+by comparing per-partition fingerprints (row count and two independent sums
+of row hashes, an order-independent multiset digest), so a hot city's old
+months are read but not rewritten when a new alert arrives.
 
 Writing version ``n`` reads only versions below ``n``, so a retried batch (same
 id, same input) rewrites the same folder with the same rows, and a batch that
@@ -27,17 +33,33 @@ from pyspark.sql import types as T
 from heatline.schemas import ALERT_SCHEMA
 
 BUCKET = "bucket"
+PERIOD = "period"
 MARKER = "_COMMITTED"
 DEFAULT_BUCKETS = 64
 _WIDTH = 12
+# Period of rows whose period column is NULL.
+NO_PERIOD = "none"
 
 
 def bucket_of(col: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
+def month_of(col: str) -> Column:
+    """``yyyy-MM`` of a date-time column, from its calendar fields (zone-free)."""
+    c = F.col(col)
+    return F.coalesce(
+        F.format_string("%04d-%02d", F.year(c), F.month(c)),
+        F.lit(NO_PERIOD),
+    )
+
+
 class VersionedTable:
-    """Versioned rows under ``root``; ``bucket_col`` decides the bucket of a row."""
+    """Versioned rows under ``root``.
+
+    ``bucket_col`` decides the bucket of a row; ``period_col``, when given,
+    splits each bucket further by the month of that date-time column.
+    """
 
     def __init__(
         self,
@@ -46,12 +68,27 @@ class VersionedTable:
         schema: T.StructType,
         bucket_col: str,
         buckets: int = DEFAULT_BUCKETS,
+        period_col: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.bucket_col = bucket_col
         self.buckets = buckets
+        self.period_col = period_col
+
+    # -- layout ------------------------------------------------------------
+    @property
+    def _part_cols(self) -> list[str]:
+        return [BUCKET, PERIOD] if self.period_col else [BUCKET]
+
+    def _with_parts(self, rows: DataFrame) -> DataFrame:
+        out = rows.select(*[f.name for f in self.schema.fields]).withColumn(
+            BUCKET, bucket_of(self.bucket_col, self.buckets)
+        )
+        if self.period_col:
+            out = out.withColumn(PERIOD, month_of(self.period_col))
+        return out
 
     # -- file system -----------------------------------------------------
     def _fs(self):
@@ -76,26 +113,47 @@ class VersionedTable:
                     out.append(int(name[2:]))
         return sorted(out)
 
-    def _manifest(self, version: int) -> dict[int, str]:
+    def _manifest(self, version: int) -> dict[str, str]:
         fs, jvm = self._fs()
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER))
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return {int(b): path for b, path in json.loads(text)["buckets"].items()}
+        return json.loads(text)["partitions"]
 
-    def _bucket_paths(self, before: int | None = None, only: set[int] | None = None) -> list[str]:
+    def current_manifest(self, before: int | None = None) -> dict[str, str]:
+        """Partition key (``bucket`` or ``bucket/period``) -> folder, as of versions below ``before``."""
         versions = [v for v in self.committed_versions() if before is None or v < before]
-        if not versions:
-            return []
-        latest = self._manifest(versions[-1])
-        return [latest[b] for b in sorted(latest) if only is None or b in only]
+        return self._manifest(versions[-1]) if versions else {}
+
+    @staticmethod
+    def _bucket_of_key(key: str) -> int:
+        return int(key.split("/", 1)[0])
+
+    def _written_partitions(self, version: int) -> dict[str, str]:
+        fs, jvm = self._fs()
+        vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
+        found: dict[str, str] = {}
+        for status in fs.listStatus(vdir):
+            name = status.getPath().getName()
+            if not (status.isDirectory() and name.startswith(f"{BUCKET}=")):
+                continue
+            b = name.split("=", 1)[1]
+            if not self.period_col:
+                found[b] = status.getPath().toString()
+                continue
+            for sub in fs.listStatus(status.getPath()):
+                sname = sub.getPath().getName()
+                if sub.isDirectory() and sname.startswith(f"{PERIOD}="):
+                    found[f"{b}/{sname.split('=', 1)[1]}"] = sub.getPath().toString()
+        return found
 
     # -- reads -----------------------------------------------------------
     def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
         """Current rows (of versions below ``before``; of buckets in ``only``)."""
-        paths = self._bucket_paths(before, only)
+        manifest = self.current_manifest(before)
+        paths = [p for k, p in sorted(manifest.items()) if only is None or self._bucket_of_key(k) in only]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -105,29 +163,24 @@ class VersionedTable:
 
     # -- writes ----------------------------------------------------------
     def _write(self, rows: DataFrame, version: int) -> None:
-        cols = [f.name for f in self.schema.fields]
-        previous = self._bucket_paths(before=version)
+        previous = self.current_manifest(before=version)
         (
-            rows.select(*cols)
-            .withColumn(BUCKET, bucket_of(self.bucket_col, self.buckets))
-            # Rebalance lets adaptive execution split a bucket that holds a hot
-            # city across several writers and merge small ones.
-            .hint("rebalance", BUCKET)
+            self._with_parts(rows)
+            # Rebalance lets adaptive execution split a partition that holds a
+            # hot city across several writers and merge small ones.
+            .hint("rebalance", *self._part_cols)
             .write.mode("overwrite")
-            .partitionBy(BUCKET)
+            .partitionBy(*self._part_cols)
             .parquet(self._version_dir(version))
         )
+        manifest = dict(previous)
+        manifest.update(self._written_partitions(version))
         fs, jvm = self._fs()
-        vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
-        buckets = {int(p.rsplit("=", 1)[1]): p for p in previous}
-        for status in fs.listStatus(vdir):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith(f"{BUCKET}="):
-                buckets[int(name.split("=", 1)[1])] = status.getPath().toString()
-        manifest = json.dumps({"version": version, "buckets": {str(b): p for b, p in sorted(buckets.items())}})
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(vdir, MARKER), True)
+        marker = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER)
+        out = fs.create(marker, True)
         try:
-            out.write(bytearray(manifest.encode("utf-8")))
+            payload = json.dumps({"version": version, "partitions": dict(sorted(manifest.items()))})
+            out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
 
@@ -140,21 +193,61 @@ class VersionedTable:
         found = rows.select(bucket_of(self.bucket_col, self.buckets).alias(BUCKET)).distinct().collect()
         return {int(r[BUCKET]) for r in found}
 
+    def _fingerprints(self, rows: DataFrame) -> DataFrame:
+        cols = [f.name for f in self.schema.fields]
+        # NULL-aware row hashes: each value is hashed with its NULL flag.
+        parts = []
+        for c in cols:
+            parts.extend([F.col(c).isNull(), F.col(c)])
+        return self._with_parts(rows).groupBy(*self._part_cols).agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum(F.xxhash64(*parts).cast("decimal(38,0)")).alias("_h1"),
+            F.sum(F.hash(*parts).cast("decimal(38,0)")).alias("_h2"),
+        )
+
+    def _changed_partitions(self, current: DataFrame, new: DataFrame) -> list[tuple]:
+        old_fp = self._fingerprints(current).alias("o")
+        new_fp = self._fingerprints(new).alias("n")
+        cond = [F.col(f"o.{c}") == F.col(f"n.{c}") for c in self._part_cols]
+        joined = new_fp.join(old_fp, cond, "left")
+        differs = (
+            F.col("o._n").isNull()
+            | (F.col("o._n") != F.col("n._n"))
+            | (F.col("o._h1") != F.col("n._h1"))
+            | (F.col("o._h2") != F.col("n._h2"))
+        )
+        # At most one row per partition of the touched buckets.
+        return [tuple(r) for r in joined.where(differs).select(*[F.col(f"n.{c}") for c in self._part_cols]).collect()]
+
     def apply(self, version: int, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets of the ``touched`` rows as version ``version``.
+        """Write, as version ``version``, the partitions of the ``touched`` rows'
+        buckets whose rows ``update`` changes.
 
-        ``update`` maps the current rows of those buckets to their new rows.
-        Nothing is written when no bucket is touched.
+        ``update`` maps the current rows of the touched buckets to their new
+        rows; it never removes a partition.  Nothing is written when nothing
+        changes.
         """
         buckets = self.touched_buckets(touched)
         if not buckets:
             return
         current = self.read(before=version, only=buckets)
-        self._write(update(current), version)
+        new = update(current).persist()
+        try:
+            changed = self._changed_partitions(current, new)
+            if not changed:
+                return
+            wanted = self.spark.createDataFrame(
+                changed, T.StructType([T.StructField(BUCKET, T.IntegerType())]
+                                      + ([T.StructField(PERIOD, T.StringType())] if self.period_col else []))
+            )
+            keep = self._with_parts(new).join(wanted, self._part_cols, "left_semi")
+            self._write(keep.select(*[f.name for f in self.schema.fields]), version)
+        finally:
+            new.unpersist()
 
 
 class SnapshotStore(VersionedTable):
-    """The alert history, bucketed by city name."""
+    """The alert history, bucketed by city name and split by month of start."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets)
+        super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets, period_col="start_date")

@@ -119,7 +119,7 @@ def start_hourly_city_stats(observations: DataFrame, table: VersionedTable, chec
 
 
 def hourly_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, HOURLY_SCHEMA, "city_id")
+    return VersionedTable(spark, root, HOURLY_SCHEMA, "city_id", period_col="window_start")
 
 
 def _latest_order() -> Column:
@@ -174,7 +174,7 @@ def reject_monitor(messages: DataFrame, delay: str = DEFAULT_BROKER_DELAY) -> Da
 
 
 def reject_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, REJECT_SCHEMA, "window_start")
+    return VersionedTable(spark, root, REJECT_SCHEMA, "class", buckets=8, period_col="window_start")
 
 
 def start_reject_monitor(messages: DataFrame, table: VersionedTable, checkpoint: str,

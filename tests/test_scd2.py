@@ -120,11 +120,15 @@ def test_retried_batch_changes_nothing(spark, scratch):
     assert Counter(store.read().collect()) == before
 
 
-def test_only_touched_buckets_are_rewritten(spark, scratch):
-    store = run(spark, scratch, [[hot(c, T1) for c in "ABCDEFGH"], [hot("A", T2)]])
+def test_only_changed_partitions_are_rewritten(spark, scratch):
+    later = T3 + 40 * 86400
+    store = run(spark, scratch, [[hot(c, T1) for c in "ABCDEFGH"], [hot("A", later)]])
     latest = store.committed_versions()[-1]
-    paths = store._bucket_paths()
-    assert sum(f"v={latest:012d}" in p for p in paths) == 1
+    rewritten = [k for k, p in store.current_manifest().items() if f"v={latest:012d}" in p]
+    # A's new alert opens a version in a later month and closes the one before:
+    # only A's bucket in those two months is written.
+    assert len(rewritten) == 2
+    assert rows_of(store) == chain_of(T1, later)
 
 
 @settings(max_examples=4, deadline=None)
