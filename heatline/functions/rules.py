@@ -61,12 +61,3 @@ def preference_key(
         d.isNull().alias("_d_null"),
         d.alias("_d"),
     )
-
-
-def preference_order() -> list[Column]:
-    """The same preference as an ``orderBy`` list, for window functions."""
-    return [
-        F.col("temperature").desc_nulls_last(),
-        F.col("humidity").asc_nulls_last(),
-        F.col("weather_description").asc_nulls_last(),
-    ]

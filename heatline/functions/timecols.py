@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 
 from heatline.functions.cols import as_col
 
-# Display format of a stored alert start time.
-START_DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
-
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -49,29 +45,6 @@ def epoch_seconds_of_instant(ts: Column | str) -> Column:
     return F.unix_micros(as_col(ts)) / F.lit(1_000_000.0)
 
 
-def epoch_seconds_of_ntz(ts: Column | str) -> Column:
-    """Whole epoch seconds of a UTC ``TIMESTAMP_NTZ`` value."""
-    return F.timestamp_diff("SECOND", _epoch_ntz(), as_col(ts))
-
-
 def parse_start_text(text: Column | str) -> Column:
     """Stored ``yyyy-MM-dd HH:mm:ss`` text read as a UTC date-time; bad text gives NULL."""
     return as_col(text).try_cast("timestamp_ntz")
-
-
-def start_text(ts: Column | str) -> Column:
-    """A UTC date-time written back as stored start text."""
-    return F.date_format(as_col(ts), START_DATE_FORMAT)
-
-
-def hour_start_of_epoch(epoch: Column | str) -> Column:
-    """Start of the UTC hour holding whole epoch seconds."""
-    e = as_col(epoch)
-    return utc_from_epoch(e - F.pmod(e, F.lit(3600)))
-
-
-def hour_start_of_instant(ts: Column | str) -> Column:
-    """Start of the UTC hour holding a ``TIMESTAMP`` instant."""
-    micros = F.unix_micros(as_col(ts))
-    hour_micros = F.lit(3_600_000_000)
-    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, hour_micros), _epoch_ntz())

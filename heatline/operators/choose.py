@@ -1,7 +1,7 @@
-"""Pick one row per key, or collapse repeated payloads, with map-side combining.
+"""Pick one row per key with map-side combining.
 
-Both are grouped aggregations, so repeated keys are merged before the shuffle:
-a key held by a huge number of copies costs one partial row per task.
+The choice is a grouped aggregation, so repeated keys are merged before the
+shuffle: a key held by a huge number of copies costs one partial row per task.
 """
 
 from __future__ import annotations
@@ -24,8 +24,3 @@ def pick_one(df: DataFrame, keys: list[str], order: Column | None = None) -> Dat
     best = F.min(F.struct(order.alias("_order"), F.struct(*rest).alias("_row"))).alias("_best")
     picked = df.groupBy(*keys).agg(best)
     return picked.select(*[F.col(c) if c in keys else F.col(f"_best._row.{c}").alias(c) for c in df.columns])
-
-
-def distinct_rows(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct combinations of ``cols``; NULLs compare equal."""
-    return df.select(*cols).distinct()

@@ -28,7 +28,12 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(app: str = "heatline", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(
+    app: str = "heatline",
+    cores: str = "*",
+    shuffle_partitions: int = 8,
+    extra_conf: dict[str, str] | None = None,
+) -> SparkSession:
     """A local session for tests and single-machine runs, with the UI off."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -38,7 +43,7 @@ def local_session(app: str = "heatline", cores: str = "*", shuffle_partitions: i
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
-    for key, value in RECOMMENDED_CONF.items():
+    for key, value in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -6,8 +6,11 @@ from heatline.session import local_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session("heatline-tests", cores="4", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    session = local_session(
+        "heatline-tests", cores="4", shuffle_partitions=8, extra_conf={"spark.sql.warehouse.dir": str(warehouse)}
+    )
     session.sparkContext.setLogLevel("ERROR")
     # A zone far from UTC: no result may depend on the session zone.
     session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
