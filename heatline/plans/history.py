@@ -16,7 +16,7 @@ from heatline.operators import alerts as A
 from heatline.operators.choose import pick_one
 from heatline.operators.sequence import next_greater
 from heatline.schemas import ALERT_COLUMNS
-from heatline.session import run_dir
+from heatline.session import run_dir, shared_dir
 from heatline.sources import tables
 from heatline.sources.snapshots import SnapshotStore
 
@@ -67,7 +67,11 @@ def alerts_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.fresh_alerts(_alerts(spark, data_dir), _history(spark, data_dir))
+    """Fresh alerts, written once to the shared checkpoint folder: the jobs
+    below read them twice (touched cities and the new rows), and the alerts
+    are a small part of the readings they come from."""
+    shared_dir(spark)
+    return A.fresh_alerts(_alerts(spark, data_dir), _history(spark, data_dir)).checkpoint(eager=True)
 
 
 def alerts_expired(spark: SparkSession, data_dir: str) -> DataFrame:
