@@ -66,11 +66,15 @@ def feed_to_alert_history(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def streaming_hourly_city_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Hourly per-city statistics by observation time, maintained from the clean table as a stream."""
+    """Hourly per-city statistics by observation time, maintained from the clean table as a stream.
+
+    The stream appends closed windows to a table; the result adds the windows
+    the watermark still holds open at the end of the run.
+    """
     base = root or run_dir(spark, "hourly-stats")
-    table = MON.hourly_table(spark, f"{base}/table")
-    run_to_end(MON.start_hourly_city_stats(_readings_stream(spark, data_dir), table, f"{base}/_checkpoint"))
-    return table.read()
+    run_to_end(MON.start_hourly_city_stats(_readings_stream(spark, data_dir), f"{base}/closed", f"{base}/_checkpoint"))
+    closed = spark.read.schema(MON.HOURLY_SCHEMA).parquet(f"{base}/closed")
+    return closed.unionByName(MON.open_hourly_windows(tables.readings(spark, data_dir)))
 
 
 def streaming_latest_city_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Continuously maintained summaries of the feed and the clean table.
 
-Each monitor runs in update mode and upserts the changed rows of every
-micro-batch into a keyed, versioned table, so the table always holds every
-group, including windows still open when a bounded run ends.  Watermarks bound
-the streaming state.
+The hourly statistics append each window once it is closed by the watermark;
+the latest-state and reject monitors run in update mode and upsert the changed
+rows of every micro-batch into a keyed, versioned table.  Watermarks bound the
+streaming state.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from heatline.operators import messages as M
 from heatline.operators.choose import pick_one
 from heatline.schemas import PAYLOAD_COLUMNS
 from heatline.sources.snapshots import VersionedTable
-from heatline.sources.streams import with_trigger
+from heatline.sources.streams import append_parquet, with_trigger
 
 # A reading may arrive up to this long after the latest observation time seen.
 DEFAULT_LATENESS = "7 days"
+DEFAULT_LATENESS_SECONDS = 7 * 86400
 # Broker time only rises with offsets; this margin covers clock jitter.
 DEFAULT_BROKER_DELAY = "1 hour"
 
@@ -84,16 +85,7 @@ def _upsert_writer(updates: DataFrame, table: VersionedTable, keys: list[str], c
     return with_trigger(writer, available_now).start()
 
 
-def hourly_city_stats(observations: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Per city id and UTC hour of observation: readings, mean and peak temperature,
-    lowest humidity and alert readings, over distinct payloads.
-
-    The watermark on observation time bounds both the repeat filter and the
-    window state: a payload's copies share its observation time.
-    """
-    obs = observations.where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull())
-    obs = obs.withColumn("_event_ts", F.timestamp_seconds("timestamp_epoch"))
-    distinct = obs.withWatermark("_event_ts", lateness).dropDuplicates(PAYLOAD_COLUMNS + ["_event_ts"])
+def _hourly_aggregate(distinct: DataFrame) -> DataFrame:
     agg = distinct.groupBy(F.window("_event_ts", "1 hour").alias("_w"), "city_id").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("temperature").alias("avg_temperature"),
@@ -112,14 +104,44 @@ def hourly_city_stats(observations: DataFrame, lateness: str = DEFAULT_LATENESS)
     )
 
 
-def start_hourly_city_stats(observations: DataFrame, table: VersionedTable, checkpoint: str,
+def _with_event_time(observations: DataFrame) -> DataFrame:
+    obs = observations.where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull())
+    return obs.withColumn("_event_ts", F.timestamp_seconds("timestamp_epoch"))
+
+
+def hourly_city_stats(observations: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Per city id and UTC hour of observation: readings, mean and peak temperature,
+    lowest humidity and alert readings, over distinct payloads.
+
+    The watermark on observation time bounds both the repeat filter and the
+    window state (a payload's copies share its observation time); in append
+    mode a window is emitted once the watermark passes its end.
+    """
+    obs = _with_event_time(observations)
+    distinct = obs.withWatermark("_event_ts", lateness).dropDuplicates(PAYLOAD_COLUMNS + ["_event_ts"])
+    return _hourly_aggregate(distinct)
+
+
+def start_hourly_city_stats(observations: DataFrame, path: str, checkpoint: str,
                             available_now: bool = True, lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
-    return _upsert_writer(hourly_city_stats(observations, lateness), table, ["city_id", "window_start"],
-                          checkpoint, "hourly-city-stats", available_now)
+    """Append closed hourly windows to a Parquet table."""
+    return append_parquet(hourly_city_stats(observations, lateness), path, checkpoint, "hourly-city-stats",
+                          available_now)
 
 
-def hourly_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, HOURLY_SCHEMA, "city_id", period_col="window_start")
+def open_hourly_windows(readings: DataFrame, lateness_seconds: int = DEFAULT_LATENESS_SECONDS) -> DataFrame:
+    """The windows a stream that has read all of ``readings`` still holds open.
+
+    The stream's watermark is the latest observation time minus the lateness;
+    windows ending after it are not yet appended.  Computed in batch over the
+    same rows with the same aggregation, so closed and open windows together
+    count every reading once.
+    """
+    obs = _with_event_time(readings)
+    latest = obs.select(F.max("timestamp_epoch")).scalar()
+    hour_start = F.col("timestamp_epoch") - F.pmod(F.col("timestamp_epoch"), F.lit(3600))
+    tail = obs.where(hour_start + F.lit(3600) > latest - F.lit(lateness_seconds))
+    return _hourly_aggregate(tail.dropDuplicates(PAYLOAD_COLUMNS + ["_event_ts"]))
 
 
 def _latest_order() -> Column:

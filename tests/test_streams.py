@@ -85,3 +85,23 @@ def test_monitors_resume(spark, sf001, scratch):
         shutil.copy(f, staged)
         run_to_end(MON.start_reject_monitor(L.feed_stream(spark, staged), table, os.path.join(scratch, "chk")))
     assert_same(table.read(), sf001, streams.STREAMING_REJECT_MONITOR_SQL)
+
+
+def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
+    from heatline.schemas import SILVER_SCHEMA
+    from heatline.sources.streams import read_files_stream
+    from heatline.streaming import monitors as MON
+
+    staged = os.path.join(scratch, "staged")
+    files = stage(tables.table_path(sf001, tables.READINGS), os.path.join(scratch, "all"), 3)
+    os.makedirs(staged)
+    closed_path = os.path.join(scratch, "closed")
+    for f in files:
+        shutil.copy(f, staged)
+        stream = read_files_stream(spark, staged, SILVER_SCHEMA)
+        run_to_end(MON.start_hourly_city_stats(stream, closed_path, os.path.join(scratch, "chk")))
+    closed = spark.read.schema(MON.HOURLY_SCHEMA).parquet(closed_path)
+    final = closed.unionByName(MON.open_hourly_windows(tables.readings(spark, sf001)))
+    assert_same(final, sf001, streams.STREAMING_HOURLY_CITY_STATS_SQL)
+    # Appended windows are final: none is appended twice.
+    assert closed.count() == closed.select("city_id", "window_start").distinct().count()
