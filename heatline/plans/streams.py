@@ -16,11 +16,17 @@ from heatline.session import run_dir
 from heatline.sources import tables
 from heatline.sources.snapshots import SnapshotStore
 from heatline.sources.streams import read_files_stream, run_to_end
+from heatline.sources.topic import read_topic
 from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
 
 
-def _feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def _feed_stream(spark: SparkSession, data_dir: str, topic: dict[str, str] | None = None) -> DataFrame:
+    """The topic when ``topic`` options are given (see ``sources.topic.topic_options``:
+    starting position and failing on lost data default to earliest and fail),
+    else the feed table's files standing in for it."""
+    if topic is not None:
+        return read_topic(spark, topic)
     return read_files_stream(spark, tables.table_path(data_dir, tables.FEED), MESSAGE_SCHEMA)
 
 
@@ -28,17 +34,21 @@ def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_files_stream(spark, tables.table_path(data_dir, tables.READINGS), SILVER_SCHEMA)
 
 
-def bronze_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def bronze_ingest(
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+) -> DataFrame:
     """Store every feed message as text in an append-only raw table, as a stream."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir), layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
     return L.read_bronze(spark, layout)
 
 
-def silver_cleanse(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_cleanse(
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+) -> DataFrame:
     """Raw text -> validated, flattened, deduplicated clean table, as streams."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir), layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
     run_to_end(L.start_silver(spark, layout))
     return L.read_silver(spark, layout)
 
@@ -53,11 +63,13 @@ def gold_alert_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     return store.read()
 
 
-def feed_to_alert_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def feed_to_alert_history(
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+) -> DataFrame:
     """The whole chain: raw messages -> raw table -> clean table (rejects
     quarantined) -> alert history starting from the stored history."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir), layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
     run_to_end(L.start_silver(spark, layout))
     store = SnapshotStore(spark, layout.gold)
     L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, data_dir)))
@@ -85,11 +97,13 @@ def streaming_latest_city_state(spark: SparkSession, data_dir: str, root: str |
     return table.read()
 
 
-def streaming_reject_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_reject_monitor(
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+) -> DataFrame:
     """Messages per validation class and broker hour, maintained from the feed as a stream."""
     base = root or run_dir(spark, "reject-monitor")
     table = MON.reject_table(spark, f"{base}/table")
-    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir), table, f"{base}/_checkpoint"))
+    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir, topic), table, f"{base}/_checkpoint"))
     return table.read()
 
 
