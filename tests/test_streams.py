@@ -4,6 +4,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 
 from heatline.operators import alerts as A
 from heatline.plans import streams
@@ -105,3 +106,15 @@ def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
     assert_same(final, sf001, streams.STREAMING_HOURLY_CITY_STATS_SQL)
     # Appended windows are final: none is appended twice.
     assert closed.count() == closed.select("city_id", "window_start").distinct().count()
+
+
+@pytest.mark.parametrize(
+    "name", ["gold_alert_stream", "silver_cleanse", "streaming_hourly_city_stats", "streaming_latest_city_state"]
+)
+def test_rerun_on_the_same_folder_changes_nothing(spark, sf001, scratch, name):
+    from collections import Counter
+
+    job = getattr(streams, name)
+    first = Counter(job(spark, sf001, root=scratch).drop("insert_timestamp").collect())
+    again = Counter(job(spark, sf001, root=scratch).drop("insert_timestamp").collect())
+    assert first == again
