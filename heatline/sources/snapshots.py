@@ -36,6 +36,11 @@ BUCKET = "bucket"
 PERIOD = "period"
 MARKER = "_COMMITTED"
 DEFAULT_BUCKETS = 64
+# When the bucket count is left open, the first write sizes it so that a bucket
+# holds about this many rows (within the bounds below).
+TARGET_ROWS_PER_BUCKET = 2_000_000
+MIN_BUCKETS = 16
+MAX_BUCKETS = 8192
 _WIDTH = 12
 # Period of rows whose period column is NULL.
 NO_PERIOD = "none"
@@ -58,7 +63,10 @@ class VersionedTable:
     """Versioned rows under ``root``.
 
     ``bucket_col`` decides the bucket of a row; ``period_col``, when given,
-    splits each bucket further by the month of that date-time column.
+    splits each bucket further by the month of that date-time column.  The
+    bucket count is recorded in every commit and an existing table always keeps
+    its own; for a new table it is ``buckets``, or, when that is ``None``,
+    sized from the row count of the first write.
     """
 
     def __init__(
@@ -67,16 +75,27 @@ class VersionedTable:
         root: str,
         schema: T.StructType,
         bucket_col: str,
-        buckets: int = DEFAULT_BUCKETS,
+        buckets: int | None = DEFAULT_BUCKETS,
         period_col: str | None = None,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.bucket_col = bucket_col
-        self.buckets = buckets
+        self._requested_buckets = buckets
+        self._buckets: int | None = None
         self.period_col = period_col
 
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            versions = self.committed_versions()
+            if versions:
+                self._buckets = int(self._marker(versions[-1]).get("buckets", DEFAULT_BUCKETS))
+            else:
+                self._buckets = self._requested_buckets or DEFAULT_BUCKETS
+        return self._buckets
+
     # -- layout ------------------------------------------------------------
     @property
     def _part_cols(self) -> list[str]:
@@ -113,14 +132,17 @@ class VersionedTable:
                     out.append(int(name[2:]))
         return sorted(out)
 
-    def _manifest(self, version: int) -> dict[str, str]:
+    def _marker(self, version: int) -> dict:
         fs, jvm = self._fs()
         stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER))
         try:
             text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
-        return json.loads(text)["partitions"]
+        return json.loads(text)
+
+    def _manifest(self, version: int) -> dict[str, str]:
+        return self._marker(version)["partitions"]
 
     def current_manifest(self, before: int | None = None) -> dict[str, str]:
         """Partition key (``bucket`` or ``bucket/period``) -> folder, as of versions below ``before``."""
@@ -179,13 +201,19 @@ class VersionedTable:
         marker = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER)
         out = fs.create(marker, True)
         try:
-            payload = json.dumps({"version": version, "partitions": dict(sorted(manifest.items()))})
+            payload = json.dumps(
+                {"version": version, "buckets": self.buckets, "partitions": dict(sorted(manifest.items()))}
+            )
             out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
 
     def write_initial(self, rows: DataFrame) -> None:
-        """Write the complete table as version 0."""
+        """Write the complete table as version 0 (sizing the buckets if left open)."""
+        if self._requested_buckets is None and not self.committed_versions():
+            n = rows.count()
+            wanted = -(-n // TARGET_ROWS_PER_BUCKET)
+            self._buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
         self._write(rows, 0)
 
     def touched_buckets(self, rows: DataFrame) -> set[int]:
@@ -247,7 +275,10 @@ class VersionedTable:
 
 
 class SnapshotStore(VersionedTable):
-    """The alert history, bucketed by city name and split by month of start."""
+    """The alert history, bucketed by city name and split by month of start.
+
+    The bucket count is sized from the starting history unless given.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets, period_col="start_date")
