@@ -43,3 +43,13 @@ def test_alert_scan_reads_only_needed_columns(spark, sf001):
 def test_chaining_window_is_partitioned_by_city_and_time_bucket(spark, sf001):
     text = plan_text(history.scd2_apply(spark, sf001))
     assert "_seq_bucket" in text
+
+
+def test_spread_only_touches_scans_with_few_splits(spark):
+    from heatline.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 10_000, numPartitions=cores * 2)
+    assert spread(many) is many
+    one = spark.range(0, 10, numPartitions=1)
+    assert spread(one).rdd.getNumPartitions() == cores
