@@ -210,11 +210,18 @@ class VersionedTable:
 
     def write_initial(self, rows: DataFrame) -> None:
         """Write the complete table as version 0 (sizing the buckets if left open)."""
-        if self._requested_buckets is None and not self.committed_versions():
-            n = rows.count()
-            wanted = -(-n // TARGET_ROWS_PER_BUCKET)
+        if self._requested_buckets is not None or self.committed_versions():
+            self._write(rows, 0)
+            return
+        # Sizing needs the row count; keep the rows so counting and writing
+        # compute them once.
+        rows = rows.persist()
+        try:
+            wanted = -(-rows.count() // TARGET_ROWS_PER_BUCKET)
             self._buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
-        self._write(rows, 0)
+            self._write(rows, 0)
+        finally:
+            rows.unpersist()
 
     def touched_buckets(self, rows: DataFrame) -> set[int]:
         """Buckets of the given rows (one small aggregate, at most ``buckets`` values)."""
