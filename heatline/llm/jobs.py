@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.llm import benchmarks, lines, packing, quality, simhash
+from heatline.llm import arrow_tokens, benchmarks, licences, lines, packing, pages, personal, quality, simhash, toxicity
 from heatline.llm.text import let
 from heatline.llm.tokens import default_tokenizer
+from heatline.session import run_dir
 from heatline.sources.tables import table_path
 
 
@@ -50,3 +51,48 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """All documents as pieces of training sequences of 1024 tokens, each piece with a digest of its ids."""
     pieces = packing.pack_documents(_documents(spark, data_dir), tokenizer or default_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents written as equal-length sequences to Arrow files, and a digest of each as read back from them."""
+    folder = run_dir(spark, "tokens")
+    files = arrow_tokens.write_sequences(_documents(spark, data_dir), folder, tokenizer or default_tokenizer(), end_id=2)
+    return arrow_tokens.read_documents(files, folder).select(
+        F.col("doc").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases in every document: how many, where, and which licences they name."""
+    base = F.filter("places", lambda p: p["label"].isin(*licences.BASE))
+    word = F.transform(base, lambda p: p["word"])
+    labels = lambda places: F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
+    score = F.coalesce(F.array_max(F.transform("places", lambda p: p["score"])), F.lit(0.0))
+    return licences.licence_places(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", F.size(base).cast("bigint").alias("n_base"), F.array_min(word).alias("first_word"), F.array_max(word).alias("last_word"),
+        labels(base).alias("base_labels"), labels(F.col("places")).alias("labels"), score.alias("score"),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds it."""
+    found = pages.page_texts(spark.read.parquet(table_path(data_dir, "pages")))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its probabilities of being junk and of being toxic, and whether it counts as toxic."""
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    chain = toxicity.train(*toxicity.labelled_sample(docs, labels, ["junk", "toxic"], "doc_id", "text"))
+    return toxicity.score(docs, chain, ["junk", "toxic"]).select("doc_id", (F.col("p_toxic") > 0.5).alias("toxic"), "p_toxic", "p_junk")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the exact spans, and all spans."""
+    count = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return personal.personal_spans(_documents(spark, data_dir)).select(
+        "doc_id", *map(count, personal.KINDS), F.sha2(listed("exact"), 256).alias("base_sha256"),
+        listed(F.concat("exact", "more")).alias("spans"),
+    )
