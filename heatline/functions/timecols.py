@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 from heatline.functions.cols import as_col
 
+# First and last second of the years 1 to 9999, which Spark's date-times cover.
+FIRST_EPOCH, LAST_EPOCH = -62_135_596_800, 253_402_300_799
+
+
 def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_from_epoch(epoch: Column | str) -> Column:
-    """UTC date-time of whole epoch seconds; NULL stays NULL."""
-    return F.timestamp_add("SECOND", as_col(epoch), _epoch_ntz())
+    """UTC date-time of whole epoch seconds; NULL for NULL and outside the years 1 to 9999."""
+    inside = as_col(epoch).between(FIRST_EPOCH, LAST_EPOCH)
+    return F.when(inside, F.timestamp_add("SECOND", as_col(epoch), _epoch_ntz()))
 
 
 def local_from_epoch(epoch: Column | str, offset_seconds: Column | str) -> Column:

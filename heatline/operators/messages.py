@@ -46,17 +46,25 @@ def marker_filter(df: DataFrame, text: str = "value_text") -> DataFrame:
 def parse_document(text: Column | str) -> Column:
     """Permissive parse with the fixed schema plus the corrupt-record column."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.from_json(t, PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN,
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.from_json(t, PARSE_SCHEMA, options)
+
+
+def is_one_value(text: Column | str) -> Column:
+    """True if the text is one JSON value; Spark's parser alone reads the first and ignores the rest."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
 
 
 def parse_messages(df: DataFrame, text: str = "value_text") -> DataFrame:
-    """Add the parsed document as column ``_doc`` (NULL for texts without the marker).
+    """Add the parsed document as column ``_doc`` (NULL for texts without the marker or that are not one JSON value).
 
     The parse runs inside a one-element ``explode``: a generator is a barrier
     the optimizer does not inline through, so filters on validity and the
     25 field reads all use one parse per message instead of one per reference.
     """
-    parsed = F.when(has_marker(text), parse_document(text))
+    parsed = F.when(has_marker(text) & is_one_value(text), parse_document(text))
     return df.select("*", F.explode(F.array(parsed)).alias(DOC))
 
 

@@ -87,11 +87,12 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the keyed alerts into the stored history by (city_name, start_date)
-    and write the result as a new history version."""
+    and write the result as the next version; a new folder starts from the stored history."""
     changes = A.keyed(_alerts(spark, data_dir))
-    result = A.upsert(_history(spark, data_dir), changes)
     store = SnapshotStore(spark, out_dir or run_dir(spark, "alert-history"))
-    store.write_initial(result)
+    if not store.has_version():
+        store.write_initial(_history(spark, data_dir))
+    store.apply(store.committed_versions()[-1] + 1, changes.select("city_name"), lambda current: A.upsert(current, changes))
     return store.read()
 
 

@@ -151,11 +151,12 @@ def temperature_nowcast(
 ) -> DataFrame:
     """Forecast each city's temperature ``horizon_hours`` ahead.
 
-    The target of a reading is the city's first reading at or after the
-    horizon (at most ``tolerance_seconds`` later).  A linear model over the
+    Where the city has a reading at or after the horizon (at most
+    ``tolerance_seconds`` later), its temperature is the actual value; elsewhere,
+    as for the latest readings, the actual value is NULL.  A linear model over the
     current measures, the local hour of the target time and the city's
-    latitude is trained on readings before ``train_until`` and scores every
-    later reading.  ``predicted_alert`` flags forecasts above the temperature
+    latitude is trained on readings before ``train_until`` whose actual value is known, and
+    scores every later reading.  ``predicted_alert`` flags forecasts above the temperature
     threshold while the current humidity is below its threshold; the current
     and the actual target temperature are returned beside the forecast, so the
     forecast can be judged against persistence.
@@ -173,25 +174,26 @@ def temperature_nowcast(
                  (-F.col("timestamp_epoch")).alias("_order"), (-F.col("timestamp_epoch")).alias("_v"))
     )
     found = max_at_or_before(both, ["city_id"], "_order", "_v", "_best").where(F.col("timestamp_epoch").isNotNull())
-    found = found.select(
-        "city_id", "timestamp_epoch", (-F.col("_order")).alias("target_at"), (-F.col("_best")).alias("target_epoch")
-    ).where(F.col("target_epoch") - F.col("target_at") <= F.lit(tolerance_seconds))
+    near = F.col("_order") - F.col("_best") <= F.lit(tolerance_seconds)
+    found = found.select("city_id", "timestamp_epoch", F.when(near, -F.col("_best")).alias("target_epoch"))
     targets = r.select("city_id", F.col("timestamp_epoch").alias("target_epoch"),
                        F.col("temperature").alias("actual_temperature"))
-    ex = r.join(found, ["city_id", "timestamp_epoch"], "inner").join(targets, ["city_id", "target_epoch"], "inner")
+    # Every reading gets a forecast; the later reading is only known for some of them.
+    ex = r.join(found, ["city_id", "timestamp_epoch"], "left").join(targets, ["city_id", "target_epoch"], "left")
+    ex = ex.withColumn("forecast_epoch", F.col("timestamp_epoch") + F.lit(h))
     ex = _with_registry(spark, data_dir, ex)
     offset = F.coalesce(F.col("timezone_offset"), F.col("reg_offset"))
     feats = ex.select(
         "city_id",
         "city_name",
         "timestamp_epoch",
-        "target_epoch",
+        "forecast_epoch",
         "humidity",
         F.col("temperature").alias("current_temperature"),
         "actual_temperature",
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}") for c in _MEASURES],
         F.coalesce(F.col("latitude"), F.col("reg_latitude"), F.lit(0.0)).alias("f_lat"),
-        *_diurnal(F.col("target_epoch"), offset, "f_target_hour"),
+        *_diurnal(F.col("forecast_epoch"), offset, "f_target_hour"),
         *_diurnal(F.col("timestamp_epoch"), offset, "f_now_hour"),
     )
     inputs = [c for c in feats.columns if c.startswith("f_")]
@@ -201,13 +203,13 @@ def temperature_nowcast(
     cut = _epoch_of(train_until)
     model = LinearRegression(
         maxIter=100, regParam=0.01, featuresCol="features", labelCol="actual_temperature"
-    ).fit(assembled.where(F.col("timestamp_epoch") < cut))
+    ).fit(assembled.where((F.col("timestamp_epoch") < cut) & F.col("actual_temperature").isNotNull()))
     scored = model.transform(assembled.where(F.col("timestamp_epoch") >= cut))
     return scored.select(
         "city_id",
         "city_name",
         utc_from_epoch("timestamp_epoch").alias("issued_utc"),
-        utc_from_epoch("target_epoch").alias("target_utc"),
+        utc_from_epoch("forecast_epoch").alias("target_utc"),
         F.lit(horizon_hours).alias("horizon_hours"),
         "current_temperature",
         F.col("prediction").alias("predicted_temperature"),

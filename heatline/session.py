@@ -52,12 +52,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir``; when unset, a new local folder is
-    created and registered, which is only right for a single-machine session.
+    created and registered for a local session; on a cluster this is an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
+    if not current and not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="heatline-")
         spark.conf.set(CHECKPOINT_CONF, current)

@@ -36,11 +36,6 @@ BUCKET = "bucket"
 PERIOD = "period"
 MARKER = "_COMMITTED"
 DEFAULT_BUCKETS = 64
-# When the bucket count is left open, the first write sizes it so that a bucket
-# holds about this many rows (within the bounds below).
-TARGET_ROWS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 16
-MAX_BUCKETS = 8192
 _WIDTH = 12
 # Period of rows whose period column is NULL.
 NO_PERIOD = "none"
@@ -65,8 +60,7 @@ class VersionedTable:
     ``bucket_col`` decides the bucket of a row; ``period_col``, when given,
     splits each bucket further by the month of that date-time column.  The
     bucket count is recorded in every commit and an existing table always keeps
-    its own; for a new table it is ``buckets``, or, when that is ``None``,
-    sized from the row count of the first write.
+    its own; for a new table it is ``buckets``.
     """
 
     def __init__(
@@ -75,7 +69,7 @@ class VersionedTable:
         root: str,
         schema: T.StructType,
         bucket_col: str,
-        buckets: int | None = DEFAULT_BUCKETS,
+        buckets: int = DEFAULT_BUCKETS,
         period_col: str | None = None,
     ):
         self.spark = spark
@@ -93,7 +87,7 @@ class VersionedTable:
             if versions:
                 self._buckets = int(self._marker(versions[-1]).get("buckets", DEFAULT_BUCKETS))
             else:
-                self._buckets = self._requested_buckets or DEFAULT_BUCKETS
+                self._buckets = self._requested_buckets
         return self._buckets
 
     # -- layout ------------------------------------------------------------
@@ -198,8 +192,10 @@ class VersionedTable:
         manifest = dict(previous)
         manifest.update(self._written_partitions(version))
         fs, jvm = self._fs()
+        # Written under another name first: a marker is there in full or not at all.
         marker = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER)
-        out = fs.create(marker, True)
+        draft = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), f"{MARKER}.draft")
+        out = fs.create(draft, True)
         try:
             payload = json.dumps(
                 {"version": version, "buckets": self.buckets, "partitions": dict(sorted(manifest.items()))}
@@ -207,21 +203,11 @@ class VersionedTable:
             out.write(bytearray(payload.encode("utf-8")))
         finally:
             out.close()
+        fs.rename(draft, marker)
 
     def write_initial(self, rows: DataFrame) -> None:
-        """Write the complete table as version 0 (sizing the buckets if left open)."""
-        if self._requested_buckets is not None or self.committed_versions():
-            self._write(rows, 0)
-            return
-        # Sizing needs the row count; keep the rows so counting and writing
-        # compute them once.
-        rows = rows.persist()
-        try:
-            wanted = -(-rows.count() // TARGET_ROWS_PER_BUCKET)
-            self._buckets = max(MIN_BUCKETS, min(MAX_BUCKETS, wanted))
-            self._write(rows, 0)
-        finally:
-            rows.unpersist()
+        """Write the complete table as version 0."""
+        self._write(rows, 0)
 
     def touched_buckets(self, rows: DataFrame) -> set[int]:
         """Buckets of the given rows (one small aggregate, at most ``buckets`` values)."""
@@ -282,10 +268,7 @@ class VersionedTable:
 
 
 class SnapshotStore(VersionedTable):
-    """The alert history, bucketed by city name and split by month of start.
-
-    The bucket count is sized from the starting history unless given.
-    """
+    """The alert history, bucketed by city name and split by month of start."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets, period_col="start_date")

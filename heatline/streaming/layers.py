@@ -15,7 +15,6 @@ from heatline.operators import alerts as A
 from heatline.operators import messages as M
 from heatline.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_COLUMNS, SILVER_SCHEMA
 from heatline.sources.snapshots import SnapshotStore
-from heatline.sources.tables import spread
 from heatline.sources.streams import append_parquet, read_files_stream, with_trigger
 
 # The clean table is partitioned by UTC observation date: repeats of a reading
@@ -88,11 +87,17 @@ def read_bronze(spark: SparkSession, layout: Layout) -> DataFrame:
 # -- cleansing ------------------------------------------------------------------
 
 def stored_payloads(spark: SparkSession, layout: Layout, dates: list) -> DataFrame:
-    """Payloads already in the clean table for the given observation dates only."""
+    """Payloads already in the clean table for the given observation dates only.
+
+    None among the dates stands for readings whose time is no date (for example milliseconds).
+    """
+    wanted = F.col(SILVER_PARTITION).isin([d for d in dates if d is not None])
+    if None in dates:
+        wanted = wanted | F.col(SILVER_PARTITION).isNull()
     return (
         spark.read.schema(SILVER_STORED_SCHEMA)
         .parquet(layout.silver)
-        .where(F.col(SILVER_PARTITION).isin(dates))
+        .where(wanted)
         .select(*PAYLOAD_COLUMNS, SILVER_PARTITION)
     )
 
@@ -108,7 +113,7 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     is the dedup state: nothing grows in the stream's state store.
     """
     spark = batch.sparkSession
-    validated = M.validate_messages(spread(batch).select(F.col("value").alias("value_text")))
+    validated = M.validate_messages(batch.select(F.col("value").alias("value_text")))
     # Keep only what the two writes need: the text of rejects, the payload of
     # valid messages.
     valid = F.col("valid")
@@ -189,7 +194,7 @@ def history_batch(batch: DataFrame, batch_id: int, store: SnapshotStore) -> None
     recomputes the same version, and keys already stored keep their values, so
     replays change nothing.  Only buckets of the batch's cities are rewritten.
     """
-    keyed = A.keyed(A.alerts_from_readings(spread(batch))).persist()
+    keyed = A.keyed(A.alerts_from_readings(batch)).persist()
     try:
         def update(current: DataFrame) -> DataFrame:
             fresh = A.unseen(keyed, current)

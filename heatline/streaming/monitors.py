@@ -24,8 +24,6 @@ from heatline.sources.streams import append_parquet, with_trigger
 # A reading may arrive up to this long after the latest observation time seen.
 DEFAULT_LATENESS = "7 days"
 DEFAULT_LATENESS_SECONDS = 7 * 86400
-# Broker time only rises with offsets; this margin covers clock jitter.
-DEFAULT_BROKER_DELAY = "1 hour"
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -59,32 +57,6 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def _upsert_writer(updates: DataFrame, table: VersionedTable, keys: list[str], checkpoint: str, name: str,
-                   available_now: bool) -> StreamingQuery:
-    """Update-mode stream whose changed rows replace the stored rows with the same key."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*[f.name for f in table.schema.fields]).persist()
-        try:
-            table.apply(
-                batch_id + 1,
-                changed,
-                lambda current: current.join(changed.select(*keys), keys, "left_anti")
-                .select(*current.columns)
-                .unionByName(changed),
-            )
-        finally:
-            changed.unpersist()
-
-    writer = (
-        updates.writeStream.queryName(name)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(upsert)
-    )
-    return with_trigger(writer, available_now).start()
-
-
 def _hourly_aggregate(distinct: DataFrame) -> DataFrame:
     agg = distinct.groupBy(F.window("_event_ts", "1 hour").alias("_w"), "city_id").agg(
         F.count(F.lit(1)).alias("readings"),
@@ -185,14 +157,12 @@ def start_latest_city_state(observations: DataFrame, table: VersionedTable, chec
     return with_trigger(writer, available_now).start()
 
 
-def reject_monitor(messages: DataFrame, delay: str = DEFAULT_BROKER_DELAY) -> DataFrame:
+def reject_counts(messages: DataFrame) -> DataFrame:
     """Messages per validation class and UTC hour of broker time."""
     labelled = M.validate_messages(M.decode_payload(messages))
-    classed = labelled.select("broker_ts", M.class_column().alias("class"))
-    agg = classed.withWatermark("broker_ts", delay).groupBy(F.window("broker_ts", "1 hour").alias("_w"), "class").agg(
-        F.count(F.lit(1)).alias("messages")
-    )
-    return agg.select(utc_from_instant("_w.start").alias("window_start"), "class", "messages")
+    return labelled.groupBy(
+        F.date_trunc("hour", utc_from_instant("broker_ts")).cast("timestamp_ntz").alias("window_start"), M.class_column().alias("class")
+    ).agg(F.count(F.lit(1)).alias("messages"))
 
 
 def reject_table(spark, root: str) -> VersionedTable:
@@ -200,6 +170,23 @@ def reject_table(spark, root: str) -> VersionedTable:
 
 
 def start_reject_monitor(messages: DataFrame, table: VersionedTable, checkpoint: str,
-                         available_now: bool = True, delay: str = DEFAULT_BROKER_DELAY) -> StreamingQuery:
-    return _upsert_writer(reject_monitor(messages, delay), table, ["window_start", "class"], checkpoint,
-                          "reject-monitor", available_now)
+                         available_now: bool = True) -> StreamingQuery:
+    """Add the counts of every micro-batch to the stored ones.
+
+    Each batch is counted for itself, so a message counts however late it is
+    read. A repeated batch starts from the versions before it and counts once.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = reject_counts(batch).persist()
+        try:
+            table.apply(
+                batch_id + 1,
+                counts,
+                lambda current: current.unionByName(counts).groupBy("window_start", "class").agg(F.sum("messages").alias("messages")),
+            )
+        finally:
+            counts.unpersist()
+
+    writer = messages.writeStream.queryName("reject-monitor").option("checkpointLocation", checkpoint).foreachBatch(add)
+    return with_trigger(writer, available_now).start()

@@ -106,3 +106,13 @@ def test_publish_round_trip(spark, text):
     again = M.flatten(M.parse_messages(encoded), ["msg_offset"])
     assert flat.collect() == again.collect()
     assert '"coord"' in encoded.first()["value_text"]
+
+
+def test_only_one_json_value_is_a_message(spark):
+    from heatline.operators import messages
+
+    good = '{"coord": {"lon": 1.0, "lat": 2.0}, "main": {"temp": 20.5, "humidity": 40}, "dt": 1748736000, "name": "A"}'
+    # Made up for the test: texts that a lenient parser would take.
+    texts = [good, good + good, good + " x}", good.replace('"A"', "'A'"), good.replace("}, \"main\"", ', "x": NaN}, "main"'), good.replace("40", "040")]
+    rows = messages.validate_messages(spark.createDataFrame([(t,) for t in texts], "value_text string")).select("reason").collect()
+    assert [r[0] for r in rows] == [None] + ["malformed"] * 5

@@ -30,7 +30,9 @@ def test_alert_classifier_beats_current_flag(spark, sf01):
 
 def test_nowcast_beats_persistence(spark, sf01):
     out = models.temperature_nowcast(spark, sf01).cache()
-    assert out.count() > 0
+    held_out = models.city_readings(spark, sf01).where(F.col("timestamp_epoch") >= F.lit(1748736000))
+    assert out.count() == held_out.count()  # also each city's latest reading
+    assert out.where("predicted_temperature is null").count() == 0
     err = out.select(
         F.avg((F.col("predicted_temperature") - F.col("actual_temperature")) ** 2).alias("model"),
         F.avg((F.col("current_temperature") - F.col("actual_temperature")) ** 2).alias("persist"),

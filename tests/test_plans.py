@@ -45,11 +45,8 @@ def test_chaining_window_is_partitioned_by_city_and_time_bucket(spark, sf001):
     assert "_seq_bucket" in text
 
 
-def test_spread_only_touches_scans_with_few_splits(spark):
-    from heatline.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 10_000, numPartitions=cores * 2)
-    assert spread(many) is many
-    one = spark.range(0, 10, numPartitions=1)
-    assert spread(one).rdd.getNumPartitions() == cores
+def test_plain_scan_moves_no_rows(spark, sf001):
+    from heatline.plans import readings
+
+    plan = readings.silver_view_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

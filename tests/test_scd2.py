@@ -152,12 +152,12 @@ def test_any_batching_gives_one_shot_history(spark, tmp_path_factory, epochs, cu
 
 
 def test_bucket_count_is_sized_once_and_kept(spark, scratch):
-    from heatline.sources.snapshots import MIN_BUCKETS
+    from heatline.sources.snapshots import DEFAULT_BUCKETS
 
     store = SnapshotStore(spark, scratch)
     store.write_initial(A.history_from_alerts(A.alerts_from_readings(readings(spark, [hot("A", T1)]))))
-    assert store.buckets == MIN_BUCKETS
+    assert store.buckets == DEFAULT_BUCKETS
     reopened = SnapshotStore(spark, scratch, buckets=999)
-    assert reopened.buckets == MIN_BUCKETS
+    assert reopened.buckets == DEFAULT_BUCKETS
     history_batch(readings(spark, [hot("A", T2)]), 0, reopened)
     assert rows_of(reopened) == chain_of(T1, T2)

@@ -1,12 +1,14 @@
 """Streams stopped and restarted midway leave the same tables as one run."""
 
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
 from heatline.operators import alerts as A
+from heatline.operators import messages
 from heatline.plans import streams
 from heatline.schemas import PAYLOAD_COLUMNS
 from heatline.sources import tables
@@ -88,6 +90,30 @@ def test_monitors_resume(spark, sf001, scratch):
     assert_same(table.read(), sf001, streams.STREAMING_REJECT_MONITOR_SQL)
 
 
+def test_reject_monitor_counts_older_messages_read_later(spark, sf001, scratch):
+    from heatline.streaming import monitors as MON
+
+    feed = spark.read.parquet(tables.table_path(sf001, tables.FEED))
+    middle = feed.approxQuantile("msg_offset", [0.5], 0.0)[0]
+    staged, table = os.path.join(scratch, "staged"), MON.reject_table(spark, os.path.join(scratch, "rejects"))
+    for half in (feed.where(feed.msg_offset > middle), feed.where(feed.msg_offset <= middle)):  # newer half first
+        half.coalesce(1).write.mode("append").parquet(staged)
+        run_to_end(MON.start_reject_monitor(L.feed_stream(spark, staged), table, os.path.join(scratch, "chk")))
+    assert table.read().agg({"messages": "sum"}).first()[0] == feed.count()
+
+
+def test_clean_stream_survives_times_in_milliseconds(spark, sf001, scratch):
+    body = next(r[0] for r in streams.bronze_ingest(spark, sf001).where("value like '{\"coord\"%'").collect()
+                if messages.validate_messages(spark.createDataFrame([(r[0],)], "value_text string")).first()["valid"])
+    epoch = re.search(r'"dt": ?(\d+)', body)[1]
+    # Made up for the test: the same message with its time in milli- and microseconds.
+    layout = L.Layout(scratch)
+    bodies = [body, body.replace(epoch, epoch + "000"), body.replace(epoch, epoch + "000000")]
+    for batch_id in (0, 1):
+        L.cleanse_batch(spark.createDataFrame([(b,) for b in bodies], "value string"), batch_id, layout)
+    assert L.read_silver(spark, layout).count() == 3
+
+
 def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
     from heatline.schemas import SILVER_SCHEMA
     from heatline.sources.streams import read_files_stream
