@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatline.llm.store import saved
-from heatline.llm.text import ascii_lower, free_name, let, window_hashes
+from heatline.llm.text import free_name, let, window_hashes
 
 WIDTH = 5
 SHARE = 0.8
@@ -34,9 +34,9 @@ LISTED = 50_000
 
 
 def _words(text: Column) -> Column:
-    """Words without punctuation, A-Z in lower case, names marked."""
+    """Words without punctuation, in lower case, names marked."""
     named = F.regexp_replace(text, r"(?<=[\p{Ll},;] )(?=\p{Lu}\p{Ll})", NAME)
-    return F.split(F.btrim(ascii_lower(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))), " ")
+    return F.split(F.btrim(F.lower(F.regexp_replace(named, rf"[^\p{{L}}\p{{N}}{NAME}]+", " "))), " ")
 
 
 def _template(words: Column) -> Column:
