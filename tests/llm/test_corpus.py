@@ -187,6 +187,8 @@ def test_exact_personal_spans_equal_plain_patterns():
     for _ in range(5000):
         text = "".join(chance.choices("a.@-1 2+(03)9", k=chance.randint(0, 45)))
         assert personal.exact_spans(text) == [(k, *m.span()) for k, p in plain.items() for m in re.finditer(p, text) if right(k, m[0])]
+    # A run of zeros longer than Python turns into a number by default is still the number zero.
+    assert personal.exact_spans(f"{'0' * 5000}.1.1.1") == [("ip", 0, 5006)]
     assert personal.passes_luhn("4111111111111111") and not personal.passes_luhn("4111111111111112")
 
 
