@@ -6,8 +6,12 @@ in a column, and validation and flattening read fields from it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatline.schemas import CORRUPT_COLUMN, DOCUMENT_SCHEMA, PARSE_SCHEMA, PAYLOAD_PATHS
 
@@ -52,9 +56,14 @@ def parse_document(text: Column | str) -> Column:
 
 
 def is_one_value(text: Column | str) -> Column:
-    """True if the text is one JSON value; Spark's parser alone reads the first and ignores the rest."""
+    """True if the text is one JSON value; Spark's parser alone reads the first and ignores the rest.
+
+    A text that closes the array put around it breaks the object put around it, and the other way round.
+    """
     t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"d":'), t, F.lit("}"))).isNotNull()
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def parse_messages(df: DataFrame, text: str = "value_text") -> DataFrame:
@@ -68,11 +77,38 @@ def parse_messages(df: DataFrame, text: str = "value_text") -> DataFrame:
     return df.select("*", F.explode(F.array(parsed)).alias(DOC))
 
 
+def _paths_of(wanted: type[T.DataType], schema: T.StructType = DOCUMENT_SCHEMA, prefix: str = "") -> list[str]:
+    """Document paths of all fields of a type, those inside ``weather`` left out."""
+    out = []
+    for field in schema.fields:
+        if isinstance(field.dataType, T.StructType):
+            out += _paths_of(wanted, field.dataType, f"{prefix}{field.name}.")
+        elif isinstance(field.dataType, wanted):
+            out.append(prefix + field.name)
+    return out
+
+
+TEXT_PATHS = _paths_of(T.StringType)
+DOUBLE_PATHS = _paths_of(T.DoubleType)
+WEATHER_TEXTS = [f.name for f in DOCUMENT_SCHEMA["weather"].dataType.elementType.fields if isinstance(f.dataType, T.StringType)]
+
+
+def _text_of(value: Column) -> Column:
+    """The text in a field parsed as it came, NULL if it holds another type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def _is_no_text(value: Column) -> Column:
+    return F.coalesce(~F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(False))
+
+
 def _path(path: str) -> Column:
     if path.startswith("weather[0]."):
         field = path.split(".", 1)[1]
-        return F.get(F.col(f"{DOC}.weather"), 0).getField(field)
-    return F.col(f"{DOC}.{path}")
+        value = F.get(F.col(f"{DOC}.weather"), 0).getField(field)
+        return _text_of(value) if field in WEATHER_TEXTS else value
+    value = F.col(f"{DOC}.{path}")
+    return _text_of(value) if path in TEXT_PATHS else value
 
 
 def payload_columns() -> list[Column]:
@@ -80,16 +116,6 @@ def payload_columns() -> list[Column]:
     return [_path(path).cast(dtype).alias(name) for name, path, dtype in PAYLOAD_PATHS]
 
 
-def _double_paths() -> list[str]:
-    out = []
-    for field in DOCUMENT_SCHEMA.fields:
-        if field.dataType.typeName() == "struct":
-            for sub in field.dataType.fields:
-                if sub.dataType.typeName() == "double":
-                    out.append(f"{field.name}.{sub.name}")
-    return out
-
-
 def _is_malformed(text: Column) -> Column:
     doc = F.col(DOC)
     # Spark reads the first JSON value and ignores what follows, so text after
@@ -97,11 +123,12 @@ def _is_malformed(text: Column) -> Column:
     trailing = ~text.rlike(r"\}\s*$")
     # A quoted "NaN" or "Infinity" is accepted for doubles by Spark's parser;
     # a JSON number can be neither, so such a value is text of the wrong type.
-    not_number = [F.isnan(_path(p)) | (F.abs(_path(p)) == F.lit(float("inf"))) for p in _double_paths()]
-    bad_double = F.lit(False)
-    for cond in not_number:
-        bad_double = bad_double | F.coalesce(cond, F.lit(False))
-    return doc.isNull() | F.col(f"{DOC}.{CORRUPT_COLUMN}").isNotNull() | trailing | bad_double
+    not_number = [F.isnan(_path(p)) | (F.abs(_path(p)) == F.lit(float("inf"))) for p in DOUBLE_PATHS]
+    # Spark's parser would render a number or object in a text field as text.
+    not_text = [_is_no_text(F.col(f"{DOC}.{p}")) for p in TEXT_PATHS]
+    in_weather = F.exists(F.col(f"{DOC}.weather"), lambda w: reduce(or_, [_is_no_text(w.getField(f)) for f in WEATHER_TEXTS]))
+    wrong_type = reduce(or_, [F.coalesce(c, F.lit(False)) for c in [*not_number, *not_text, in_weather]])
+    return doc.isNull() | F.col(f"{DOC}.{CORRUPT_COLUMN}").isNotNull() | trailing | wrong_type
 
 
 def reason_column(text: str = "value_text") -> Column:

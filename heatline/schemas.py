@@ -55,8 +55,20 @@ DOCUMENT_SCHEMA = _struct(
 # Top-level field names of the document, in document order.
 DOCUMENT_FIELDS = [f.name for f in DOCUMENT_SCHEMA.fields]
 
-# The document schema plus the corrupt-record column, for permissive parsing.
-PARSE_SCHEMA = T.StructType(DOCUMENT_SCHEMA.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
+
+def _texts_as_they_come(dtype: T.DataType) -> T.DataType:
+    if isinstance(dtype, T.StructType):
+        return _struct(*[(f.name, _texts_as_they_come(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_texts_as_they_come(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, T.StringType) else dtype
+
+
+# For permissive parsing: the document schema plus the corrupt-record column.  Text
+# fields are variants, which keep apart the text "5" and the number 5.
+PARSE_SCHEMA = T.StructType(
+    _texts_as_they_come(DOCUMENT_SCHEMA).fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)]
+)
 
 # Clean-table column -> (document path, type).  Paths into ``weather`` read the
 # first condition only.

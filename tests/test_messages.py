@@ -60,6 +60,12 @@ CASES = [
     (doc(main__humidity=20.5), "malformed"),
     (doc(main__temp="hot"), "malformed"),
     (doc(main__temp="NaN"), "malformed"),
+    (doc(name=5), "malformed"),
+    (doc(name=True), "malformed"),
+    (doc(name={"a": 1}), "malformed"),
+    (doc(sys__country=1), "malformed"),
+    (doc(weather=[{"main": "A"}, {"main": 2}]), "malformed"),
+    (doc(name="5"), "valid"),
     (doc() + " trailing", "malformed"),
     ('["coord"]', "malformed"),
     (doc(name=_DROP), "missing_required"),
@@ -79,7 +85,7 @@ def test_validation_classes(spark):
 
 def test_flatten_first_condition_and_types(spark):
     texts = [doc(weather=[{"main": "A", "description": "a", "icon": "x"}, {"main": "B"}]), doc(weather=[]),
-             doc(main__humidity=20.5), doc()[:40]]
+             doc(main__humidity=20.5), doc()[:40], doc(name=5), doc() + doc()]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "msg_offset long, value_text string")
     flat = M.flatten(M.parse_messages(df), ["msg_offset"]).orderBy("msg_offset").collect()
     assert (flat[0]["weather_main"], flat[0]["weather_description"]) == ("A", "a")
@@ -88,6 +94,8 @@ def test_flatten_first_condition_and_types(spark):
     assert flat[2]["humidity"] is None and flat[2]["temperature"] == 38.5
     # Truncated text gives NULL everywhere.
     assert all(flat[3][c] is None for c in ["city_name", "temperature", "timestamp_epoch"])
+    assert flat[4]["city_name"] is None and flat[4]["temperature"] == 38.5
+    assert all(v is None for c, v in flat[5].asDict().items() if c != "msg_offset")
 
 
 def test_unicode_escapes_decode_to_same_text(spark):
@@ -113,6 +121,7 @@ def test_only_one_json_value_is_a_message(spark):
 
     good = '{"coord": {"lon": 1.0, "lat": 2.0}, "main": {"temp": 20.5, "humidity": 40}, "dt": 1748736000, "name": "A"}'
     # Made up for the test: texts that a lenient parser would take.
-    texts = [good, good + good, good + " x}", good.replace('"A"', "'A'"), good.replace("}, \"main\"", ', "x": NaN}, "main"'), good.replace("40", "040")]
+    texts = [good, good + good, good + " x}", good.replace('"A"', "'A'"), good.replace("}, \"main\"", ', "x": NaN}, "main"'), good.replace("40", "040"),
+             good + "] [" + good, good + "} {" + good, good + ', "x": ' + good]
     rows = messages.validate_messages(spark.createDataFrame([(t,) for t in texts], "value_text string")).select("reason").collect()
-    assert [r[0] for r in rows] == [None] + ["malformed"] * 5
+    assert [r[0] for r in rows] == [None] + ["malformed"] * 8
