@@ -95,7 +95,7 @@ def keyed(alerts: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def is_initial_load() -> Column:
     """Initial-load rows: flagged inactive with no end."""
-    return (F.col("is_active") == F.lit(INACTIVE)) & F.col("end_date").isNull()
+    return F.coalesce(F.col("is_active") == F.lit(INACTIVE), F.lit(False)) & F.col("end_date").isNull()
 
 
 def initial_load(alerts: DataFrame, cutoff: str) -> DataFrame:
@@ -186,6 +186,12 @@ def apply_alerts(history: DataFrame, fresh: DataFrame, group_cols: list[str] | N
     return fixed.unionByName(untouched).unionByName(chain(merged, group_cols).select(*cols))
 
 
+def history_changes(history: DataFrame, fresh: DataFrame) -> DataFrame:
+    """What a merge by key must write to apply fresh alerts to a history with unique keys:
+    the new versions, and the stored ones whose end or flag they change."""
+    return apply_alerts(history, fresh).exceptAll(history)
+
+
 def repair(history: DataFrame) -> DataFrame:
     """A consistent history from a legacy one: unique keys, one chain and one active row per city.
 

@@ -16,7 +16,7 @@ from heatline.operators import alerts as A
 from heatline.operators.choose import pick_one
 from heatline.operators.sequence import next_greater
 from heatline.schemas import ALERT_COLUMNS
-from heatline.session import run_dir, shared_dir
+from heatline.session import run_dir, written_once
 from heatline.sources import tables
 from heatline.sources.snapshots import SnapshotStore
 
@@ -70,8 +70,7 @@ def _fresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh alerts, written once to the shared checkpoint folder: the jobs
     below read them twice (touched cities and the new rows), and the alerts
     are a small part of the readings they come from."""
-    shared_dir(spark)
-    return A.fresh_alerts(_alerts(spark, data_dir), _history(spark, data_dir)).checkpoint(eager=True)
+    return written_once(A.fresh_alerts(_alerts(spark, data_dir), _history(spark, data_dir)))
 
 
 def alerts_expired(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +91,7 @@ def keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     store = SnapshotStore(spark, out_dir or run_dir(spark, "alert-history"))
     if not store.has_version():
         store.write_initial(_history(spark, data_dir))
-    store.apply(store.committed_versions()[-1] + 1, changes.select("city_name"), lambda current: A.upsert(current, changes))
+    store.apply(changes.select("city_name"), lambda current: A.upsert(current, changes))
     return store.read()
 
 
@@ -115,7 +114,7 @@ def scd2_replay_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = alerts.where(F.col("city_name").isNotNull() & F.col("start_date").isNotNull())
     order = F.struct(F.col("_batch"), preference_key())
     first = pick_one(alerts, A.KEY, order).drop("_batch")
-    return A.chain(first.select(*ALERT_COLUMNS))
+    return A.chain(written_once(first.select(*ALERT_COLUMNS)))
 
 
 def city_alert_history(spark: SparkSession, data_dir: str, city: str | None = None) -> DataFrame:
@@ -181,7 +180,7 @@ def alerts_as_of(spark: SparkSession, data_dir: str, at: str = DEFAULT_AS_OF) ->
 def history_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city (NULL city as its own row): rows, active rows, initial-load rows,
     NULL starts, repeated keys, ends before starts and broken links."""
-    h = _history(spark, data_dir)
+    h = written_once(_history(spark, data_dir).select("city_name", "start_date", "end_date", "is_active"))
     us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("start_date"))
     end_us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("end_date"))
     linked = next_greater(
@@ -227,7 +226,7 @@ def city_id_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     # name; the name then decides, ascending with NULL last.
     name_last = F.struct(F.col("city_name").isNull(), F.col("city_name"))
     one = pick_one(alerts, ["city_id", "start_date"], F.struct(preference_key(), name_last))
-    return A.chain(one, ["city_id"]).select("city_id", *ALERT_COLUMNS)
+    return A.chain(written_once(one), ["city_id"]).select("city_id", *ALERT_COLUMNS)
 
 
 def alert_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +237,7 @@ def alert_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("city_name", "timestamp_epoch")
         .distinct()
     )
-    gaps = next_greater(keys, ["city_name"], "timestamp_epoch", "_next")
+    gaps = next_greater(written_once(keys), ["city_name"], "timestamp_epoch", "_next")
     agg = gaps.groupBy("city_name").agg(
         F.count(F.lit(1)).alias("alerts"),
         F.min("timestamp_epoch").alias("_first"),

@@ -15,7 +15,7 @@ from heatline.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
 from heatline.session import run_dir
 from heatline.sources import tables
 from heatline.sources.snapshots import SnapshotStore
-from heatline.sources.streams import read_files_stream, run_to_end
+from heatline.sources.streams import read_stream, run_to_end
 from heatline.sources.topic import read_topic
 from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
@@ -27,11 +27,11 @@ def _feed_stream(spark: SparkSession, data_dir: str, topic: dict[str, str] | Non
     else the feed table's files standing in for it."""
     if topic is not None:
         return read_topic(spark, topic)
-    return read_files_stream(spark, tables.table_path(data_dir, tables.FEED), MESSAGE_SCHEMA)
+    return read_stream(spark, tables.table_path(data_dir, tables.FEED), MESSAGE_SCHEMA)
 
 
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_files_stream(spark, tables.table_path(data_dir, tables.READINGS), SILVER_SCHEMA)
+    return read_stream(spark, tables.table_path(data_dir, tables.READINGS), SILVER_SCHEMA)
 
 
 def bronze_ingest(

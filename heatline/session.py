@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -70,3 +70,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there.
+
+    For a narrow input that a job reads in several branches: Spark would compute
+    it for each of them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

@@ -1,7 +1,7 @@
 """Row-level upsert into a catalog table whose format supports it.
 
 Where the history lives in a table format with row-level operations, the
-change set of a batch (unique by key, see ``operators.alerts.change_set``) is
+changes of a batch (unique by key, see ``operators.alerts.history_changes``) are
 merged in place: a key match replaces the row, a miss inserts it, nothing is
 deleted.  Plain Parquet tables do not support this; there the versioned table
 in :mod:`heatline.sources.snapshots` is used instead.

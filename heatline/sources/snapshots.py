@@ -1,14 +1,14 @@
 """A retry-safe, versioned table on plain Parquet.
 
-Plain Parquet has no transactions or row-level merge, so each write goes to a
-new version folder ``v=<n>`` and only counts once a ``_COMMITTED`` marker is
-there; the marker is created after Spark has committed the write job.
+Plain Parquet has no transactions or row-level merge, so each write goes to new
+folders and only counts once its commit file ``_commits/<n>`` is there, which is
+written under another name and renamed after Spark has committed the write job.
 
 Rows are hash-partitioned into buckets by one column (the city) and, where a
 period column is given, further by period (the month a version starts).  A
-version holds only the partitions it rewrote, and its marker lists, for every
+version holds only the partitions it rewrote, and its commit lists, for every
 partition of the table, the folder holding its current copy: a read costs one
-listing of the root and one small file, however many versions exist.
+listing of the commits and one small file, however many versions exist.
 
 Applying a micro-batch reads the buckets its rows touch, computes their new
 rows, and writes only the partitions whose content changed.  Change is found
@@ -16,14 +16,18 @@ by comparing per-partition fingerprints (row count and two independent sums
 of row hashes, an order-independent multiset digest), so a hot city's old
 months are read but not rewritten when a new alert arrives.
 
-Writing version ``n`` reads only versions below ``n``, so a retried batch (same
-id, same input) rewrites the same folder with the same rows, and a batch that
-failed after writing but before its progress was committed does no harm.
+A commit also records, for every stream that has written to the table, the last
+batch it applied.  A repeated batch is skipped, and a stream that starts anew
+without its checkpoint goes on from the latest version.
+
+An object of this class removes what it has itself written once ``keep`` newer
+versions have replaced it; a DataFrame read from the table stays usable as long.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +38,10 @@ from heatline.schemas import ALERT_SCHEMA
 
 BUCKET = "bucket"
 PERIOD = "period"
-MARKER = "_COMMITTED"
+COMMITS = "_commits"
 DEFAULT_BUCKETS = 64
+#: Versions after which a replaced partition is removed.
+DEFAULT_KEEP = 50
 _WIDTH = 12
 # Period of rows whose period column is NULL.
 NO_PERIOD = "none"
@@ -55,7 +61,7 @@ def month_of(col: str) -> Column:
 
 
 class VersionedTable:
-    """Versioned rows under ``root``.
+    """Versioned rows under ``root``, written by one process at a time.
 
     ``bucket_col`` decides the bucket of a row; ``period_col``, when given,
     splits each bucket further by the month of that date-time column.  The
@@ -71,6 +77,7 @@ class VersionedTable:
         bucket_col: str,
         buckets: int = DEFAULT_BUCKETS,
         period_col: str | None = None,
+        keep: int = DEFAULT_KEEP,
     ):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -79,15 +86,16 @@ class VersionedTable:
         self._requested_buckets = buckets
         self._buckets: int | None = None
         self.period_col = period_col
+        self.keep = keep
+        # Folders and commit files written by this object, and those of them replaced since, by version.
+        self._written: set[str] = set()
+        self._replaced: list[tuple[int, str]] = []
 
     @property
     def buckets(self) -> int:
         if self._buckets is None:
-            versions = self.committed_versions()
-            if versions:
-                self._buckets = int(self._marker(versions[-1]).get("buckets", DEFAULT_BUCKETS))
-            else:
-                self._buckets = self._requested_buckets
+            commit = self._latest()
+            self._buckets = int(commit["buckets"]) if commit else self._requested_buckets
         return self._buckets
 
     # -- layout ------------------------------------------------------------
@@ -110,46 +118,41 @@ class VersionedTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(conf), jvm
 
-    def _version_dir(self, version: int) -> str:
-        return f"{self.root}/v={version:0{_WIDTH}d}"
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/{COMMITS}/{version:0{_WIDTH}d}"
 
     def committed_versions(self) -> list[int]:
         fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
+        commits = jvm.org.apache.hadoop.fs.Path(self.root, COMMITS)
+        if not fs.exists(commits):
             return []
-        out = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER)):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
-    def _marker(self, version: int) -> dict:
+        names = [status.getPath().getName() for status in fs.listStatus(commits)]
+        return sorted(int(name) for name in names if name.isdigit())
+
+    def _latest(self) -> dict | None:
+        """The latest commit: version, buckets, partitions and the last batch of each stream."""
+        versions = self.committed_versions()
+        if not versions:
+            return None
         fs, jvm = self._fs()
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER))
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._commit_file(versions[-1])))
         try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         finally:
             stream.close()
-        return json.loads(text)
 
-    def _manifest(self, version: int) -> dict[str, str]:
-        return self._marker(version)["partitions"]
-
-    def current_manifest(self, before: int | None = None) -> dict[str, str]:
-        """Partition key (``bucket`` or ``bucket/period``) -> folder, as of versions below ``before``."""
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        return self._manifest(versions[-1]) if versions else {}
+    def current_manifest(self) -> dict[str, str]:
+        """Partition key (``bucket`` or ``bucket/period``) -> folder of its current copy."""
+        commit = self._latest()
+        return commit["partitions"] if commit else {}
 
     @staticmethod
     def _bucket_of_key(key: str) -> int:
         return int(key.split("/", 1)[0])
 
-    def _written_partitions(self, version: int) -> dict[str, str]:
+    def _partitions_in(self, folder: str) -> dict[str, str]:
         fs, jvm = self._fs()
-        vdir = jvm.org.apache.hadoop.fs.Path(self._version_dir(version))
+        vdir = jvm.org.apache.hadoop.fs.Path(folder)
         found: dict[str, str] = {}
         for status in fs.listStatus(vdir):
             name = status.getPath().getName()
@@ -166,9 +169,9 @@ class VersionedTable:
         return found
 
     # -- reads -----------------------------------------------------------
-    def read(self, before: int | None = None, only: set[int] | None = None) -> DataFrame:
-        """Current rows (of versions below ``before``; of buckets in ``only``)."""
-        manifest = self.current_manifest(before)
+    def read(self, only: set[int] | None = None) -> DataFrame:
+        """Current rows (of buckets in ``only``)."""
+        manifest = self.current_manifest()
         paths = [p for k, p in sorted(manifest.items()) if only is None or self._bucket_of_key(k) in only]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
@@ -178,36 +181,63 @@ class VersionedTable:
         return bool(self.committed_versions())
 
     # -- writes ----------------------------------------------------------
-    def _write(self, rows: DataFrame, version: int) -> None:
-        previous = self.current_manifest(before=version)
+    def _write(self, rows: DataFrame, batch: tuple[str, int] | None = None, whole: bool = False) -> None:
+        """Write ``rows`` as the next version; they replace their partitions, or the ``whole`` table."""
+        latest = self._latest() or {"version": -1, "partitions": {}, "batches": {}}
+        version = latest["version"] + 1
+        # A name of its own: what a failed attempt left behind is never touched.
+        folder = f"{self.root}/v={version:0{_WIDTH}d}-{uuid.uuid4().hex[:8]}"
         (
             self._with_parts(rows)
             # Rebalance lets adaptive execution split a partition that holds a
             # hot city across several writers and merge small ones.
             .hint("rebalance", *self._part_cols)
-            .write.mode("overwrite")
-            .partitionBy(*self._part_cols)
-            .parquet(self._version_dir(version))
+            .write.partitionBy(*self._part_cols)
+            .parquet(folder)
+        )
+        written = self._partitions_in(folder)
+        partitions = written if whole else latest["partitions"] | written
+        self._commit(
+            {
+                "version": version,
+                "buckets": self.buckets,
+                "partitions": dict(sorted(partitions.items())),
+                "batches": latest["batches"] | (dict([batch]) if batch else {}),
+            }
         )
-        manifest = dict(previous)
-        manifest.update(self._written_partitions(version))
+        self._written.update(written.values())
+        still = set(partitions.values())
+        self._replaced += [(version, path) for path in latest["partitions"].values() if path in self._written - still]
+        self._remove_replaced(version)
+
+    def _commit(self, content: dict) -> None:
         fs, jvm = self._fs()
-        # Written under another name first: a marker is there in full or not at all.
-        marker = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), MARKER)
-        draft = jvm.org.apache.hadoop.fs.Path(self._version_dir(version), f"{MARKER}.draft")
-        out = fs.create(draft, True)
+        # Written under another name first: a commit is there in full or not at all.
+        target = self._commit_file(content["version"])
+        draft = jvm.org.apache.hadoop.fs.Path(self.root, f"{COMMITS}/.{uuid.uuid4().hex}")
+        out = fs.create(draft, False)
         try:
-            payload = json.dumps(
-                {"version": version, "buckets": self.buckets, "partitions": dict(sorted(manifest.items()))}
-            )
-            out.write(bytearray(payload.encode("utf-8")))
+            out.write(bytearray(json.dumps(content).encode("utf-8")))
         finally:
             out.close()
-        fs.rename(draft, marker)
+        if not fs.rename(draft, jvm.org.apache.hadoop.fs.Path(target)):
+            raise RuntimeError(f"version {content['version']} of {self.root} was written by another process")
+        self._written.add(target)
+        if (before := self._commit_file(content["version"] - 1)) in self._written:
+            self._replaced.append((content["version"], before))
+
+    def _remove_replaced(self, version: int) -> None:
+        """Remove folders and commits of this object that ``keep`` versions have followed."""
+        fs, jvm = self._fs()
+        old = [(v, path) for v, path in self._replaced if v <= version - self.keep]
+        for _, path in old:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(path), True)
+            self._written.discard(path)
+        self._replaced = [entry for entry in self._replaced if entry not in old]
 
     def write_initial(self, rows: DataFrame) -> None:
-        """Write the complete table as version 0."""
-        self._write(rows, 0)
+        """Write the complete table as its next version, the first one for a new folder."""
+        self._write(rows, whole=True)
 
     def touched_buckets(self, rows: DataFrame) -> set[int]:
         """Buckets of the given rows (one small aggregate, at most ``buckets`` values)."""
@@ -240,18 +270,34 @@ class VersionedTable:
         # At most one row per partition of the touched buckets.
         return [tuple(r) for r in joined.where(differs).select(*[F.col(f"n.{c}") for c in self._part_cols]).collect()]
 
-    def apply(self, version: int, touched: DataFrame, update: Callable[[DataFrame], DataFrame]) -> None:
-        """Write, as version ``version``, the partitions of the ``touched`` rows'
+    def apply(
+        self,
+        touched: DataFrame,
+        update: Callable[[DataFrame], DataFrame],
+        batch: tuple[str, int] | None = None,
+        repeatable: bool = True,
+    ) -> None:
+        """Write, as the next version, the partitions of the ``touched`` rows'
         buckets whose rows ``update`` changes.
 
         ``update`` maps the current rows of the touched buckets to their new
         rows; it never removes a partition.  Nothing is written when nothing
-        changes.
+        changes.  ``batch`` names the stream and its batch number: a batch
+        that the table already holds is skipped.  Where applying the same input
+        again would change the result (``repeatable`` false), only one stream
+        may write: another one, also the same job without its old checkpoint,
+        would read that input again.
         """
+        if batch:
+            applied = (self._latest() or {"batches": {}})["batches"]
+            if applied.get(batch[0], -1) >= batch[1]:
+                return
+            if not repeatable and applied and batch[0] not in applied:
+                raise RuntimeError(f"{self.root} was written by a stream with another checkpoint; start with a new table")
         buckets = self.touched_buckets(touched)
         if not buckets:
             return
-        current = self.read(before=version, only=buckets)
+        current = self.read(only=buckets)
         new = update(current).persist()
         try:
             changed = self._changed_partitions(current, new)
@@ -262,7 +308,7 @@ class VersionedTable:
                                       + ([T.StructField(PERIOD, T.StringType())] if self.period_col else []))
             )
             keep = self._with_parts(new).join(wanted, self._part_cols, "left_semi")
-            self._write(keep.select(*[f.name for f in self.schema.fields]), version)
+            self._write(keep.select(*[f.name for f in self.schema.fields]), batch)
         finally:
             new.unpersist()
 
@@ -270,5 +316,5 @@ class VersionedTable:
 class SnapshotStore(VersionedTable):
     """The alert history, bucketed by city name and split by month of start."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
-        super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets, period_col="start_date")
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS, keep: int = DEFAULT_KEEP):
+        super().__init__(spark, root, ALERT_SCHEMA, "city_name", buckets, period_col="start_date", keep=keep)

@@ -7,32 +7,33 @@ checkpoint, so a restarted query continues after its last committed batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from heatline.sources.tables import hadoop_path, is_table_name
+
 
-def read_files_stream(
+def read_stream(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of a folder, or a single ``*.parquet`` file.
+    """Stream a catalog table, the Parquet files of a folder, or a single ``*.parquet`` file.
 
     The file source needs a folder; a single file is read through its folder
     with a file-name filter.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stripped = path.rstrip("/")
-    if stripped.endswith(".parquet") and os.path.isfile(stripped):
-        folder, name = os.path.split(stripped)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(stripped)
+    if is_table_name(path):
+        return reader.table(path)
+    fs, found = hadoop_path(spark, path)
+    if path.endswith(".parquet") and fs.exists(found) and fs.getFileStatus(found).isFile():
+        return reader.schema(schema).option("pathGlobFilter", found.getName()).parquet(found.getParent().toString())
+    return reader.schema(schema).parquet(path)
 
 
 def with_trigger(writer: DataStreamWriter, available_now: bool, interval: str | None = None) -> DataStreamWriter:
@@ -52,17 +53,22 @@ def append_parquet(
     available_now: bool = True,
     partition_by: list[str] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to a Parquet table (created when absent), checkpointed."""
+    """Append a stream to a Parquet folder or catalog table (created when absent), checkpointed."""
     writer = (
         df.writeStream.queryName(name)
         .format("parquet")
         .outputMode("append")
-        .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return with_trigger(writer, available_now).start()
+    writer = with_trigger(writer, available_now)
+    return writer.toTable(path) if is_table_name(path) else writer.start(path)
+
+
+def stream_id(batch: DataFrame) -> str:
+    """The id of the stream a micro-batch belongs to; it lives in the checkpoint, so a restart keeps it."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
 
 
 def run_to_end(query: StreamingQuery) -> None:

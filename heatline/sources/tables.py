@@ -8,6 +8,7 @@ the scan from the query that uses the DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 FEED = "weather_feed"
 REGISTRY = "city_registry"
@@ -15,6 +16,29 @@ READINGS = "weather_readings"
 HISTORY = "heat_alert_history"
 
 
+def is_table_name(source: str) -> bool:
+    """True for a catalog table's name (``table``, ``database.table``), false for the path of a folder or file."""
+    return "/" not in source
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system of a path, local or shared, and the path as it knows it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, source: str) -> bool:
+    if is_table_name(source):
+        return spark.catalog.tableExists(source)
+    fs, p = hadoop_path(spark, source)
+    return fs.exists(p)
+
+
+def read_stored(spark: SparkSession, source: str, schema: T.StructType) -> DataFrame:
+    """A catalog table or a Parquet folder."""
+    return spark.table(source) if is_table_name(source) else spark.read.schema(schema).parquet(source)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

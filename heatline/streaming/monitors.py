@@ -19,7 +19,7 @@ from heatline.operators import messages as M
 from heatline.operators.choose import pick_one
 from heatline.schemas import PAYLOAD_COLUMNS
 from heatline.sources.snapshots import VersionedTable
-from heatline.sources.streams import append_parquet, with_trigger
+from heatline.sources.streams import append_parquet, stream_id, with_trigger
 
 # A reading may arrive up to this long after the latest observation time seen.
 DEFAULT_LATENESS = "7 days"
@@ -142,9 +142,9 @@ def start_latest_city_state(observations: DataFrame, table: VersionedTable, chec
         latest = pick_one(obs, ["city_id"], _latest_order()).persist()
         try:
             table.apply(
-                batch_id + 1,
                 latest,
                 lambda current: pick_one(current.unionByName(latest), ["city_id"], _latest_order()),
+                batch=(stream_id(batch), batch_id),
             )
         finally:
             latest.unpersist()
@@ -174,16 +174,17 @@ def start_reject_monitor(messages: DataFrame, table: VersionedTable, checkpoint:
     """Add the counts of every micro-batch to the stored ones.
 
     Each batch is counted for itself, so a message counts however late it is
-    read. A repeated batch starts from the versions before it and counts once.
+    read. A repeated batch counts once.
     """
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = reject_counts(batch).persist()
         try:
             table.apply(
-                batch_id + 1,
                 counts,
                 lambda current: current.unionByName(counts).groupBy("window_start", "class").agg(F.sum("messages").alias("messages")),
+                batch=(stream_id(batch), batch_id),
+                repeatable=False,
             )
         finally:
             counts.unpersist()

@@ -2,6 +2,8 @@
 per-batch step, against a versioned store."""
 
 import datetime as dt
+import glob
+import os
 from collections import Counter
 
 from hypothesis import given, settings
@@ -161,3 +163,18 @@ def test_bucket_count_is_sized_once_and_kept(spark, scratch):
     assert reopened.buckets == DEFAULT_BUCKETS
     history_batch(readings(spark, [hot("A", T2)]), 0, reopened)
     assert rows_of(reopened) == chain_of(T1, T2)
+
+
+def test_replaced_versions_are_removed(spark, scratch):
+    # Left by another process: only what this table object wrote itself may go.
+    run(spark, scratch, [[hot("A", T1)]])
+    theirs = set(os.listdir(scratch))
+    store = SnapshotStore(spark, scratch, keep=2)
+    days = range(1, 6)
+    for i in days:
+        history_batch(readings(spark, [hot("A", T1 + 60 * i)]), i, store)
+    assert rows_of(store) == chain_of(T1, *[T1 + 60 * i for i in days])
+    assert theirs <= set(os.listdir(scratch))
+    versions = store.committed_versions()
+    assert versions == [0, 1, 4, 5, 6]
+    assert sum(bool(glob.glob(f"{scratch}/v={v:012d}-*/bucket=*/period=*")) for v in range(2, 7)) == 3

@@ -1,20 +1,25 @@
 """Streams stopped and restarted midway leave the same tables as one run."""
 
+import datetime as dt
 import os
 import re
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from heatline.operators import alerts as A
 from heatline.operators import messages
 from heatline.plans import streams
-from heatline.schemas import PAYLOAD_COLUMNS
+from heatline.schemas import PAYLOAD_COLUMNS, SILVER_SCHEMA
 from heatline.sources import tables
 from heatline.sources.snapshots import SnapshotStore
-from heatline.sources.streams import run_to_end
+from heatline.sources.streams import read_stream, run_to_end
 from heatline.streaming import layers as L
+from heatline.streaming import monitors as MON
 from tests.helpers import assert_same, duck_rows, norm
 
 
@@ -54,8 +59,6 @@ def test_chain_resumes_after_stops(spark, sf001, scratch):
     assert clean.count() == len(got) == sum(want.values())
     assert got == set(want)
     assert_same(store.read(), sf001, streams.FEED_TO_ALERT_HISTORY_SQL)
-    import datetime as dt
-
     probe = L.stored_payloads(spark, layout, [dt.date(2025, 5, 1)])
     scan = probe._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(obs_date" in scan and "2025-05-01" in scan.split("PartitionFilters")[1][:200]
@@ -78,8 +81,6 @@ def test_silver_cleanse_job(spark, sf001):
 
 
 def test_monitors_resume(spark, sf001, scratch):
-    from heatline.streaming import monitors as MON
-
     staged = os.path.join(scratch, "staged")
     files = stage(tables.table_path(sf001, tables.FEED), os.path.join(scratch, "all"), 3)
     os.makedirs(staged)
@@ -91,8 +92,6 @@ def test_monitors_resume(spark, sf001, scratch):
 
 
 def test_reject_monitor_counts_older_messages_read_later(spark, sf001, scratch):
-    from heatline.streaming import monitors as MON
-
     feed = spark.read.parquet(tables.table_path(sf001, tables.FEED))
     middle = feed.approxQuantile("msg_offset", [0.5], 0.0)[0]
     staged, table = os.path.join(scratch, "staged"), MON.reject_table(spark, os.path.join(scratch, "rejects"))
@@ -115,17 +114,13 @@ def test_clean_stream_survives_times_in_milliseconds(spark, sf001, scratch):
 
 
 def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
-    from heatline.schemas import SILVER_SCHEMA
-    from heatline.sources.streams import read_files_stream
-    from heatline.streaming import monitors as MON
-
     staged = os.path.join(scratch, "staged")
     files = stage(tables.table_path(sf001, tables.READINGS), os.path.join(scratch, "all"), 3)
     os.makedirs(staged)
     closed_path = os.path.join(scratch, "closed")
     for f in files:
         shutil.copy(f, staged)
-        stream = read_files_stream(spark, staged, SILVER_SCHEMA)
+        stream = read_stream(spark, staged, SILVER_SCHEMA)
         run_to_end(MON.start_hourly_city_stats(stream, closed_path, os.path.join(scratch, "chk")))
     closed = spark.read.schema(MON.HOURLY_SCHEMA).parquet(closed_path)
     final = closed.unionByName(MON.open_hourly_windows(tables.readings(spark, sf001)))
@@ -138,9 +133,58 @@ def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
     "name", ["gold_alert_stream", "silver_cleanse", "streaming_hourly_city_stats", "streaming_latest_city_state"]
 )
 def test_rerun_on_the_same_folder_changes_nothing(spark, sf001, scratch, name):
-    from collections import Counter
-
     job = getattr(streams, name)
     first = Counter(job(spark, sf001, root=scratch).drop("insert_timestamp").collect())
     again = Counter(job(spark, sf001, root=scratch).drop("insert_timestamp").collect())
     assert first == again
+
+
+def test_streams_between_catalog_tables(spark, sf001, scratch):
+    spark.sql("CREATE DATABASE IF NOT EXISTS weather")
+    tables.feed(spark, sf001).write.mode("overwrite").saveAsTable("weather.feed")
+    A.repair(A.normalise_history(tables.stored_history(spark, sf001))).write.mode("overwrite").saveAsTable("weather.history")
+    before, merged = spark.table("weather.history").collect(), []
+
+    def merge(changes, table):
+        """Parquet tables have no row-level merge: an upsert into a new copy stands in for it."""
+        assert changes.count() == changes.select(*A.KEY).distinct().count()
+        merged.extend(changes.collect())
+        A.upsert(spark.table(table), changes).checkpoint().write.mode("overwrite").saveAsTable(table)
+
+    layout = L.Layout(scratch, database="weather")
+    for _ in range(2):  # the second time nothing is new
+        run_to_end(L.start_bronze(L.feed_stream(spark, "weather.feed"), layout))
+        run_to_end(L.start_silver(spark, layout))
+        run_to_end(L.start_gold_table(L.silver_stream(spark, layout), "weather.history", layout.checkpoint("gold"), merge=merge))
+    assert spark.table("weather.bronze").count() == tables.feed(spark, sf001).count()
+    assert L.read_silver(spark, layout).count() == sum(duck_rows(sf001, _clean_sql())[1].values())
+    history = spark.createDataFrame(before, spark.table("weather.history").schema)
+    alerts = A.alerts_from_readings(L.read_silver(spark, layout))
+    expected = A.apply_alerts(history, A.fresh_alerts(alerts, history)).collect()
+    assert Counter(spark.table("weather.history").collect()) == Counter(expected)
+    assert Counter(merged) == Counter(expected) - Counter(before)
+
+
+def test_first_repeat_check_reads_hashes_only(spark, sf001, scratch):
+    layout = L.Layout(scratch)
+    streams.silver_cleanse(spark, sf001, root=scratch)
+    hashes = L.stored_payloads(spark, layout, [dt.date(2025, 5, 1)]).select(L.SILVER_PARTITION, L.PAYLOAD_HASH)
+    assert "ReadSchema: struct<payload_hash:bigint>" in hashes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lost_checkpoint(spark, sf001, scratch):
+    """A stream that starts anew goes on from the latest history; counts that would double are refused."""
+    store = SnapshotStore(spark, os.path.join(scratch, "history"))
+    L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, sf001)))
+    first = tables.readings(spark, sf001)
+    hot = first.where("temperature > 35 and humidity < 30").limit(1).withColumn("city_name", F.lit("Made-up City"))
+    for n, rows in enumerate((first, first.unionByName(hot))):
+        rows.write.parquet(f"{scratch}/in-{n}")
+        stream = read_stream(spark, f"{scratch}/in-{n}", SILVER_SCHEMA)
+        run_to_end(L.start_gold(stream, store, f"{scratch}/checkpoint-{n}"))
+    assert store.read().where("city_name = 'Made-up City'").count() == 1
+
+    feed, table = L.feed_stream(spark, tables.table_path(sf001, tables.FEED)), MON.reject_table(spark, f"{scratch}/rejects")
+    run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-0"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-1"))
