@@ -47,9 +47,11 @@ def next_greater(
     out_col: str,
     bucket_width: int = DEFAULT_BUCKET,
     null_groups: bool = False,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the smallest ``value_col`` of the same group that is
-    strictly greater than the row's own, NULL when there is none.
+    strictly greater than the row's own, NULL when there is none.  With
+    ``carry``, a struct of that value and these columns of its row.
 
     ``value_col`` must be integral (epoch seconds or microseconds).  Rows with
     a NULL value get NULL.  Set ``null_groups`` when a NULL group value forms a
@@ -66,8 +68,9 @@ def next_greater(
         .orderBy(v.desc())
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    data = data.withColumn("_seq_in_bucket", F.min(v).over(w))
-    firsts = data.where(v.isNotNull()).groupBy(*group_cols, b).agg(F.min(v).alias("_seq_first"))
+    found = F.struct(v, *carry) if carry else v
+    data = data.withColumn("_seq_in_bucket", F.min(found).over(w))
+    firsts = data.where(v.isNotNull()).groupBy(*group_cols, b).agg(F.min(found).alias("_seq_first"))
     follow = firsts.withColumn(
         "_seq_next_bucket",
         F.lead("_seq_first").over(Window.partitionBy(*group_cols).orderBy(b)),

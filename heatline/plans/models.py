@@ -20,7 +20,7 @@ from heatline.functions.timecols import utc_from_epoch
 from heatline.operators.choose import pick_one
 from heatline.operators.observations import distinct_payloads
 from heatline.operators.sequence import max_at_or_before, next_greater
-from heatline.session import shared_dir
+from heatline.session import written_once
 from heatline.sources import tables
 
 # Examples before this instant (UTC) train the models; later ones are scored.
@@ -52,10 +52,8 @@ def city_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pick_one(r, ["city_id", "timestamp_epoch"])
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _model_columns(r: DataFrame) -> DataFrame:
+    return r.select("city_id", "city_name", "timestamp_epoch", "timezone_offset", "latitude", *_MEASURES)
 
 
 def _diurnal(epoch: Column, offset: Column, prefix: str) -> list[Column]:
@@ -83,24 +81,18 @@ def next_reading_alert_classifier(
     A logistic regression trained on examples before ``train_until`` scores
     the examples from that instant on.
     """
-    r = city_readings(spark, data_dir)
-    linked = next_greater(r, ["city_id"], "timestamp_epoch", "next_epoch")
-    nxt = r.select(
-        "city_id", F.col("timestamp_epoch").alias("next_epoch"), heat_rule().alias("next_is_alert")
+    r = written_once(_model_columns(city_readings(spark, data_dir)).withColumn("_alert", heat_rule()))
+    linked = next_greater(r, ["city_id"], "timestamp_epoch", "_next", carry=["_alert"])
+    # The reading before is the next one where time runs backwards.
+    linked = written_once(linked.withColumn("_back", -F.col("timestamp_epoch")))
+    linked = next_greater(linked, ["city_id"], "_back", "_prev", carry=["temperature", "humidity"])
+    ex = linked.where(F.col("_next").isNotNull()).select(
+        "*",
+        F.col("_next.timestamp_epoch").alias("next_epoch"),
+        F.col("_next._alert").alias("next_is_alert"),
+        F.col("_prev.temperature").alias("prev_temperature"),
+        F.col("_prev.humidity").alias("prev_humidity"),
     )
-    examples = linked.join(nxt, ["city_id", "next_epoch"], "inner")
-    # Previous reading: each reading is the previous one of its next reading.
-    prev_link = linked.where(F.col("next_epoch").isNotNull()).select(
-        "city_id", F.col("next_epoch").alias("timestamp_epoch"), F.col("timestamp_epoch").alias("prev_epoch")
-    )
-    prev = examples.join(prev_link, ["city_id", "timestamp_epoch"], "left")
-    prev_measures = r.select(
-        "city_id",
-        F.col("timestamp_epoch").alias("prev_epoch"),
-        F.col("temperature").alias("prev_temperature"),
-        F.col("humidity").alias("prev_humidity"),
-    )
-    ex = prev.join(prev_measures, ["city_id", "prev_epoch"], "left")
     ex = _with_registry(spark, data_dir, ex)
     offset = F.coalesce(F.col("timezone_offset"), F.col("reg_offset"))
     feats = ex.select(
@@ -118,10 +110,8 @@ def next_reading_alert_classifier(
     )
     inputs = _MEASURES + ["cur_alert", "prev_temperature", "prev_humidity", "gap_hours", "lat",
                           "next_hour_sin", "next_hour_cos"]
-    # Training and scoring both read the examples: write them once to the
-    # shared checkpoint folder instead of recomputing the joins (and keep no
-    # cache alive after the job).
-    assembled = _materialise(
+    # Training and scoring both read the examples.
+    assembled = written_once(
         VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats)
     )
     cut = _epoch_of(train_until)
@@ -161,25 +151,19 @@ def temperature_nowcast(
     and the actual target temperature are returned beside the forecast, so the
     forecast can be judged against persistence.
     """
-    r = city_readings(spark, data_dir)
+    r = written_once(_model_columns(city_readings(spark, data_dir)))
     h = horizon_hours * 3600
-    queries = r.select(
-        "city_id", "timestamp_epoch", (F.col("timestamp_epoch") + F.lit(h)).alias("_at")
-    )
     # Smallest reading epoch at or after the target time, as the greatest
-    # negated epoch at or before the negated target time.
-    both = queries.select("city_id", "timestamp_epoch", (-F.col("_at")).alias("_order"),
-                          F.lit(None).cast("long").alias("_v")).unionByName(
-        r.select("city_id", F.lit(None).cast("long").alias("timestamp_epoch"),
-                 (-F.col("timestamp_epoch")).alias("_order"), (-F.col("timestamp_epoch")).alias("_v"))
-    )
-    found = max_at_or_before(both, ["city_id"], "_order", "_v", "_best").where(F.col("timestamp_epoch").isNotNull())
-    near = F.col("_order") - F.col("_best") <= F.lit(tolerance_seconds)
-    found = found.select("city_id", "timestamp_epoch", F.when(near, -F.col("_best")).alias("target_epoch"))
-    targets = r.select("city_id", F.col("timestamp_epoch").alias("target_epoch"),
-                       F.col("temperature").alias("actual_temperature"))
+    # negated epoch at or before the negated target time; its temperature comes along.
+    found = F.struct((-F.col("timestamp_epoch")).alias("at"), "temperature")
+    wanted = r.select("*", (-F.col("timestamp_epoch") - F.lit(h)).alias("_order"),
+                      F.lit(None).cast("struct<at:bigint,temperature:double>").alias("_v"))
+    marks = r.select("city_id", (-F.col("timestamp_epoch")).alias("_order"), found.alias("_v"))
+    both = wanted.unionByName(marks, allowMissingColumns=True)
+    ex = max_at_or_before(both, ["city_id"], "_order", "_v", "_best").where(F.col("timestamp_epoch").isNotNull())
     # Every reading gets a forecast; the later reading is only known for some of them.
-    ex = r.join(found, ["city_id", "timestamp_epoch"], "left").join(targets, ["city_id", "target_epoch"], "left")
+    near = F.col("_order") - F.col("_best.at") <= F.lit(tolerance_seconds)
+    ex = ex.withColumn("actual_temperature", F.when(near, F.col("_best.temperature")))
     ex = ex.withColumn("forecast_epoch", F.col("timestamp_epoch") + F.lit(h))
     ex = _with_registry(spark, data_dir, ex)
     offset = F.coalesce(F.col("timezone_offset"), F.col("reg_offset"))
@@ -197,7 +181,7 @@ def temperature_nowcast(
         *_diurnal(F.col("timestamp_epoch"), offset, "f_now_hour"),
     )
     inputs = [c for c in feats.columns if c.startswith("f_")]
-    assembled = _materialise(
+    assembled = written_once(
         VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(feats)
     )
     cut = _epoch_of(train_until)

@@ -17,7 +17,7 @@ from heatline.operators import observations as O
 from heatline.operators.choose import pick_one
 from heatline.operators.sequence import max_at_or_before
 from heatline.schemas import PAYLOAD_COLUMNS, SILVER_SCHEMA
-from heatline.session import run_dir
+from heatline.session import run_dir, written_once
 from heatline.sources import tables
 
 # Default instant at which the silence of each city is measured (UTC).
@@ -291,7 +291,7 @@ def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     r = d.select("city_name", "timestamp_epoch", "temperature", "humidity", heat_rule().alias("_alert"))
     r = r.withColumn("_break_epoch", F.when(~F.col("_alert"), F.col("timestamp_epoch")))
-    marked = max_at_or_before(r, ["city_name"], "timestamp_epoch", "_break_epoch", "_break")
+    marked = max_at_or_before(written_once(r), ["city_name"], "timestamp_epoch", "_break_epoch", "_break")
     alerts = marked.where(
         F.col("_alert") & (F.col("_break").isNull() | (F.col("_break") < F.col("timestamp_epoch")))
     )

@@ -60,3 +60,9 @@ def test_lower_quantiles_with_a_hot_value(spark):
         vals = sorted(v for h, v in rows if h == g and v is not None)
         for name, q in [("p50", 0.5), ("p95", 0.95)]:
             assert got[g][name] == vals[max(1, math.ceil(q * len(vals))) - 1]
+
+
+def test_next_greater_carries_columns_of_its_row(spark):
+    rows = [("a", 1, "x"), ("a", 9, "y"), ("a", 4, "z"), ("b", 2, "w")]
+    found = next_greater(spark.createDataFrame(rows, "g string, v int, name string"), ["g"], "v", "n", bucket_width=3, carry=["name"])
+    assert {r["name"]: r["n"] and tuple(r["n"]) for r in found.collect()} == {"x": (4, "z"), "z": (9, "y"), "y": None, "w": None}
