@@ -13,7 +13,7 @@ from heatline.functions.timecols import (
 from heatline.operators import messages as M
 from heatline.operators.quantiles import lower_quantiles
 from heatline.schemas import DOCUMENT_FIELDS, PAYLOAD_COLUMNS
-from heatline.session import run_dir, shared_dir
+from heatline.session import run_dir, written_once
 from heatline.sources import tables
 
 # Messages reaching the broker more than this many seconds after their
@@ -138,15 +138,17 @@ def _valid_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_volume_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid messages per city id (NULL as its own row), share of all valid
     messages and rank by volume."""
-    counts = _valid_flat(spark, data_dir).groupBy("city_id").agg(F.count(F.lit(1)).alias("messages"))
-    # The ranking window runs over the per-id counts, one row per city id.
-    everything = Window.partitionBy()
-    return counts.select(
-        "city_id",
+    counts = written_once(_valid_flat(spark, data_dir).groupBy("city_id").agg(F.count(F.lit(1)).alias("messages")))
+    # Ids with equal volume share a rank, so only distinct volumes are ranked in
+    # one task: n of them take at least n * n / 2 messages.
+    volumes = counts.groupBy("messages").agg(F.count(F.lit(1)).alias("_ids"))
+    larger = Window.orderBy(F.col("messages").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = volumes.select(
         "messages",
-        (F.col("messages") / F.sum("messages").over(everything)).alias("share"),
-        F.rank().over(Window.orderBy(F.col("messages").desc())).cast("int").alias("rank"),
+        F.sum(F.col("messages") * F.col("_ids")).over(Window.partitionBy()).alias("_total"),
+        (F.coalesce(F.sum("_ids").over(larger), F.lit(0)) + 1).cast("int").alias("rank"),
     )
+    return counts.join(ranked, "messages").select("city_id", "messages", (F.col("messages") / F.col("_total")).alias("share"), "rank")
 
 
 def _lag(df: DataFrame) -> DataFrame:
@@ -162,8 +164,7 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str, late_seconds: int = DEF
     # The exact quantiles read the lags twice (bin counts, then the located
     # bins); keep the two-column projection in the shared checkpoint folder
     # rather than parsing the feed again.
-    shared_dir(spark)
-    lagged = lagged.checkpoint(eager=True)
+    lagged = written_once(lagged)
     daily = lagged.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("messages"),
         F.max("lag_seconds").alias("max_lag"),

@@ -3,7 +3,8 @@
 Each job runs its stream(s) with an ``availableNow`` trigger under a fresh run
 folder in the shared checkpoint folder (or the folder given) and returns what
 the stream stored.  Re-running with the same folder resumes from the
-checkpoints and leaves the same result.
+checkpoints and leaves the same result.  ``max_files`` limits the files a
+micro-batch reads, so that a long backlog is worked off in bounded portions.
 """
 
 from __future__ import annotations
@@ -21,89 +22,96 @@ from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
 
 
-def _feed_stream(spark: SparkSession, data_dir: str, topic: dict[str, str] | None = None) -> DataFrame:
+def _feed_stream(
+    spark: SparkSession, data_dir: str, topic: dict[str, str] | None = None, max_files: int | None = None
+) -> DataFrame:
     """The topic when ``topic`` options are given (see ``sources.topic.topic_options``:
     starting position and failing on lost data default to earliest and fail),
     else the feed table's files standing in for it."""
     if topic is not None:
         return read_topic(spark, topic)
-    return read_stream(spark, tables.table_path(data_dir, tables.FEED), MESSAGE_SCHEMA)
+    return read_stream(spark, tables.table_path(data_dir, tables.FEED), MESSAGE_SCHEMA, max_files)
 
 
-def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, tables.table_path(data_dir, tables.READINGS), SILVER_SCHEMA)
+def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    return read_stream(spark, tables.table_path(data_dir, tables.READINGS), SILVER_SCHEMA, max_files)
 
 
 def bronze_ingest(
-    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Store every feed message as text in an append-only raw table, as a stream."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic, max_files), layout))
     return L.read_bronze(spark, layout)
 
 
 def silver_cleanse(
-    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Raw text -> validated, flattened, deduplicated clean table, as streams."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
-    run_to_end(L.start_silver(spark, layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic, max_files), layout))
+    run_to_end(L.start_silver(spark, layout, max_files_per_trigger=max_files))
     return L.read_silver(spark, layout)
 
 
-def gold_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def gold_alert_stream(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stored observations read as a stream and applied batch by batch to the
     alert history, which starts from the stored history."""
     base = root or run_dir(spark, "gold")
     store = SnapshotStore(spark, f"{base}/history")
     L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, data_dir)))
-    run_to_end(L.start_gold(_readings_stream(spark, data_dir), store, f"{base}/_checkpoints/gold"))
+    run_to_end(L.start_gold(_readings_stream(spark, data_dir, max_files), store, f"{base}/_checkpoints/gold"))
     return store.read()
 
 
 def feed_to_alert_history(
-    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """The whole chain: raw messages -> raw table -> clean table (rejects
     quarantined) -> alert history starting from the stored history."""
     layout = L.Layout(root or run_dir(spark, "chain"))
-    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic), layout))
-    run_to_end(L.start_silver(spark, layout))
+    run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic, max_files), layout))
+    run_to_end(L.start_silver(spark, layout, max_files_per_trigger=max_files))
     store = SnapshotStore(spark, layout.gold)
     L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, data_dir)))
-    run_to_end(L.start_gold(L.silver_stream(spark, layout), store, layout.checkpoint("gold")))
+    run_to_end(L.start_gold(L.silver_stream(spark, layout, max_files), store, layout.checkpoint("gold")))
     return store.read()
 
 
-def streaming_hourly_city_stats(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_hourly_city_stats(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Hourly per-city statistics by observation time, maintained from the clean table as a stream.
 
     The stream appends closed windows to a table; the result adds the windows
-    the watermark still holds open at the end of the run.
+    the watermark still holds open at the end of the run, and readings dated ahead.
     """
     base = root or run_dir(spark, "hourly-stats")
-    run_to_end(MON.start_hourly_city_stats(_readings_stream(spark, data_dir), f"{base}/closed", f"{base}/_checkpoint"))
+    run_to_end(MON.start_hourly_city_stats(_readings_stream(spark, data_dir, max_files), f"{base}/closed", f"{base}/_checkpoint"))
     closed = spark.read.schema(MON.HOURLY_SCHEMA).parquet(f"{base}/closed")
-    return closed.unionByName(MON.open_hourly_windows(tables.readings(spark, data_dir)))
+    readings = tables.readings(spark, data_dir)
+    return MON.with_readings_dated_ahead(closed.unionByName(MON.open_hourly_windows(readings)), readings)
 
 
-def streaming_latest_city_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def streaming_latest_city_state(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each city's latest reading, maintained from the clean table as a stream."""
     base = root or run_dir(spark, "latest-state")
     table = MON.latest_table(spark, f"{base}/table")
-    run_to_end(MON.start_latest_city_state(_readings_stream(spark, data_dir), table, f"{base}/_checkpoint"))
+    run_to_end(MON.start_latest_city_state(_readings_stream(spark, data_dir, max_files), table, f"{base}/_checkpoint"))
     return table.read()
 
 
 def streaming_reject_monitor(
-    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, topic: dict[str, str] | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Messages per validation class and broker hour, maintained from the feed as a stream."""
     base = root or run_dir(spark, "reject-monitor")
     table = MON.reject_table(spark, f"{base}/table")
-    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir, topic), table, f"{base}/_checkpoint"))
+    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir, topic, max_files), table, f"{base}/_checkpoint"))
     return table.read()
 
 

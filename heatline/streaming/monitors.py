@@ -18,6 +18,7 @@ from heatline.functions.timecols import utc_from_epoch, utc_from_instant
 from heatline.operators import messages as M
 from heatline.operators.choose import pick_one
 from heatline.schemas import PAYLOAD_COLUMNS
+from heatline.session import written_once
 from heatline.sources.snapshots import VersionedTable
 from heatline.sources.streams import append_parquet, stream_id, with_trigger
 
@@ -57,14 +58,18 @@ REJECT_SCHEMA = T.StructType(
 )
 
 
-def _hourly_aggregate(distinct: DataFrame) -> DataFrame:
-    agg = distinct.groupBy(F.window("_event_ts", "1 hour").alias("_w"), "city_id").agg(
+def _hourly_measures() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("readings"),
         F.avg("temperature").alias("avg_temperature"),
         F.max("temperature").alias("max_temperature"),
         F.min("humidity").alias("min_humidity"),
         F.count(F.when(heat_rule(), 1)).alias("alert_readings"),
-    )
+    ]
+
+
+def _hourly_aggregate(distinct: DataFrame) -> DataFrame:
+    agg = distinct.groupBy(F.window("_event_ts", "1 hour").alias("_w"), "city_id").agg(*_hourly_measures())
     return agg.select(
         "city_id",
         utc_from_instant("_w.start").alias("window_start"),
@@ -76,9 +81,18 @@ def _hourly_aggregate(distinct: DataFrame) -> DataFrame:
     )
 
 
+def _dated_ahead() -> Column:
+    """Readings dated after they were stored: a wrong clock, or a time in milliseconds."""
+    return F.coalesce(F.col("timestamp_epoch") > F.unix_seconds("insert_timestamp"), F.lit(False))
+
+
+def _identified(observations: DataFrame) -> DataFrame:
+    return observations.where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull())
+
+
 def _with_event_time(observations: DataFrame) -> DataFrame:
-    obs = observations.where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull())
-    return obs.withColumn("_event_ts", F.timestamp_seconds("timestamp_epoch"))
+    """Readings for the stream. Those dated ahead stay out: one would push the watermark past all later readings."""
+    return _identified(observations).where(~_dated_ahead()).withColumn("_event_ts", F.timestamp_seconds("timestamp_epoch"))
 
 
 def hourly_city_stats(observations: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
@@ -116,6 +130,23 @@ def open_hourly_windows(readings: DataFrame, lateness_seconds: int = DEFAULT_LAT
     return _hourly_aggregate(tail.dropDuplicates(PAYLOAD_COLUMNS + ["_event_ts"]))
 
 
+def with_readings_dated_ahead(hourly: DataFrame, readings: DataFrame) -> DataFrame:
+    """``hourly`` with every window that a reading dated ahead falls into counted anew from all readings.
+
+    ``window_start`` is NULL for times that are no date.
+    """
+    hour = (F.col("timestamp_epoch") - F.pmod("timestamp_epoch", F.lit(3600))).alias("_hour")
+    obs = _identified(readings).select("*", hour)
+    ahead = written_once(obs.where(_dated_ahead()).select("city_id", "_hour").distinct())
+    if ahead.isEmpty():
+        return hourly
+    rows = obs.join(ahead, ["city_id", "_hour"], "left_semi").dropDuplicates(PAYLOAD_COLUMNS)
+    anew = rows.groupBy("city_id", "_hour").agg(*_hourly_measures())
+    anew = anew.withColumn("window_start", utc_from_epoch("_hour")).select(*hourly.columns)
+    keys = ahead.select("city_id", utc_from_epoch("_hour").alias("window_start"))
+    return hourly.join(keys, ["city_id", "window_start"], "left_anti").select(*hourly.columns).unionByName(anew)
+
+
 def _latest_order() -> Column:
     us = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("observed_utc"))
     return F.struct((-us).alias("_newest"), preference_key().alias("_pref"))

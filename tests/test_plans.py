@@ -34,10 +34,10 @@ def test_no_python_or_cartesian(spark, sf001, module, name):
 
 
 def test_alert_scan_reads_only_needed_columns(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     text = history.heat_alerts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<city_name:string,temperature:double,humidity:int,weather_description:string," \
-           "timestamp_epoch:bigint>" in text or "timestamp_epoch" in text
-    assert "wind_gust" not in text and "sunset_epoch" not in text
+           "timestamp_epoch:bigint>" in text
 
 
 def test_chaining_window_is_partitioned_by_city_and_time_bucket(spark, sf001):

@@ -188,3 +188,18 @@ def test_lost_checkpoint(spark, sf001, scratch):
     run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-0"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-1"))
+
+
+def test_hourly_stats_with_readings_dated_ahead(spark, scratch):
+    # Made up for the test: the second reading has its time in milli-, the third in microseconds.
+    epochs = [1748736000, 1748736000 * 1000, 1748736000 * 10**6, 1748736060, 1748743200]
+    names = [f.name for f in SILVER_SCHEMA.fields]
+    for n, epoch in enumerate(epochs):
+        stored = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
+        row = dict.fromkeys(names) | {"city_id": 1, "temperature": 20.0 + n, "timestamp_epoch": epoch, "insert_timestamp": stored}
+        one = spark.createDataFrame([tuple(row[c] for c in names)], SILVER_SCHEMA)
+        one.coalesce(1).write.mode("append").parquet(f"{scratch}/weather_readings.parquet")
+        found = streams.streaming_hourly_city_stats(spark, scratch, root=f"{scratch}/run")
+    counts = Counter((r["window_start"], r["readings"], r["avg_temperature"]) for r in found.collect())
+    at = lambda hour: dt.datetime(2025, 6, 1, hour)
+    assert counts[(at(0), 2, 21.5)] == counts[(at(2), 1, 24.0)] == 1 and sum(r[1] for r in counts) == len(epochs)
