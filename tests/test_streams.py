@@ -174,7 +174,7 @@ def test_first_repeat_check_reads_hashes_only(spark, sf001, scratch):
 
 def test_lost_checkpoint(spark, sf001, scratch):
     """A stream that starts anew goes on from the latest history; counts that would double are refused."""
-    store = SnapshotStore(spark, os.path.join(scratch, "history"))
+    store = SnapshotStore(spark, os.path.join(scratch, "history"), buckets=2)
     L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, sf001)))
     first = tables.readings(spark, sf001)
     hot = first.where("temperature > 35 and humidity < 30").limit(1).withColumn("city_name", F.lit("Made-up City"))
