@@ -56,14 +56,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``doc`` (the key) and ``fp``, the fingerprint's bits as a bigint."""
+def fingerprints(docs: DataFrame, shingle: int, key: str = "doc_id", text: str = "text", digest: bool = False) -> DataFrame:
+    """Columns ``doc`` (the key) and ``fp``, the fingerprint's bits as a bigint; on request ``digest``, a hash of the text."""
 
     def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle) for t in batch.column(1)], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found)], names=["doc", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found), *batch.columns[2:]], names=["doc", "fp", "digest"][: len(batch.columns)])
 
+    if digest:
+        return map_batches(docs.select(F.col(key).cast("bigint"), text, F.xxhash64(text)), simhash, "doc bigint, fp bigint, digest bigint")
     return map_batches(docs.select(F.col(key).cast("bigint"), text), simhash, "doc bigint, fp bigint")
 
 
@@ -202,12 +204,17 @@ def near_duplicates(docs: DataFrame, shingle: int, radius: int, key: str = "doc_
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest key.
+    """``docs`` with one row of each group of texts linked by their fingerprints: the one with the smallest key.
 
-    Rows without a key stay unless a document with one has their component.
+    Groups are made of texts, not of keys: rows that share a key, or have none, go only as near copies of a row
+    that stays. Rows with a key are preferred to rows without.
     """
-    own, group = free_name(docs.columns, "own_key"), free_name(docs.columns, "component_id")
-    marked = near_duplicates(docs, shingle, radius, key, text)
-    firsts = marked.where(F.col(key).eqNullSafe(F.col("component_id"))).select(F.col(key).alias(own), F.lit(1).alias(group)).distinct()
-    kept = docs.join(firsts, F.col(key).eqNullSafe(F.col(own)), "left_semi")
-    return kept.dropDuplicates([key])
+    own, digest = free_name(docs.columns, "own_key"), free_name(docs.columns, "text_digest")
+    first = F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "digest")).alias("first")
+    firsts = saved(fingerprints(docs, shingle, key, text, digest=True).groupBy("fp").agg(first))
+    groups = components(near_links(firsts.select("fp", F.col("fp").alias("doc")), radius))
+    chosen = firsts.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
+    chosen = chosen.select(F.col("first.doc").alias(own), F.col("first.digest").alias(f"{digest}_"))
+    same = F.col(key).eqNullSafe(F.col(own)) & (F.col(digest) == F.col(f"{digest}_"))
+    kept = docs.withColumn(digest, F.xxhash64(text)).join(chosen, same, "left_semi")
+    return kept.dropDuplicates([key, digest]).drop(digest)

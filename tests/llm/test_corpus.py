@@ -102,6 +102,13 @@ def test_near_duplicates(docs, empty):
     assert simhash.near_duplicates(empty, 4, 4).count() == 0
 
 
+def test_unlike_texts_stay_without_keys_or_with_a_shared_one(spark):
+    long = prose(21, 400)
+    rows = [(None, prose(22, 60)), (None, prose(23, 60)), (None, prose(23, 60)), (5, prose(24, 60)), (5, prose(25, 60)), (5, prose(25, 60)), (7, long), (None, long)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame([(i, t, "", 1) for i, t in rows], SCHEMA), 4, 4)
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter(set(rows) - {(None, long)})
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a bigint, b bigint")
     assert {r.node: r.component for r in components.components(links).collect()} == {k: 0 for k in range(1, 41)} | {101: 100}
