@@ -24,29 +24,47 @@ from pyspark.sql import functions as F
 from heatline.llm.store import map_batches
 
 TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[/!?a-zA-Z][^>]*+>)""")
+ATTRIBUTE = re.compile(r"""(?i)(?<![^\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
 HINT = re.compile(
-    r"""(?i)\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|banner|sidebar|comments?|disqus|
-    share|social|related|newsletter|subscribe|menu|nav\w*|breadcrumbs?|footer|header|popup|modal|dialog)(?![a-z])""",
+    r"""(?i)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|banner|sidebar|comments?|disqus|share|social|related|
+    newsletter|subscribe|menu|nav|navbar\w*|navigation\w*|breadcrumbs?|footer|(header)|popup|modal|dialog)(?![a-z])""",
     re.X,
 )
 #: Elements whose content is no text of the page.
 SILENT = {"script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "head", "title"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 MAIN = {"article", "main"}
+#: Signs of boilerplate: a class name inside a main element; an element made for it, or a class name elsewhere.
+HINTED, SURE = 1, 2
 
 
 class Block:
     __slots__ = ("linked", "parts", "path", "signs")
 
-    def __init__(self, path: tuple[int, ...], signs: tuple[bool, bool]):
+    def __init__(self, path: tuple[int, ...], signs: tuple[bool, int]):
         self.parts, self.linked, self.path, self.signs = [], 0, path, signs
 
 
-def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, bool]]:
-    """Per block: text, share of linked characters, path of element numbers, inside a main element, inside boilerplate."""
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, number, main, boilerplate
+def hinted(name: str, attributes: str, inside: bool) -> bool:
+    """Whether class, id or role speak for boilerplate.
+
+    Ids of headings, and of sections in a main element, are made from their titles and say nothing. A header in a
+    main element holds the title.
+    """
+    for kind, *values in ATTRIBUTE.findall(attributes):
+        if kind.lower() == "id" and (name in HEADINGS or inside and name == "section"):
+            continue
+        if any(not (inside and header) for value in values for header in HINT.findall(value)):
+            return True
+    return False
+
+
+def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, int]]:
+    """Per block: text, share of linked characters, path of element numbers, inside a main element, and how sure it is boilerplate."""
+    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, number, main, HINTED or SURE boilerplate
     out, now, links, at, number = [], None, 0, 0, 0
 
     def close() -> None:
@@ -87,15 +105,19 @@ def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, bool]]
             if name in ("p", "li") and any(e[0] == name for e in stack[-4:]):  # these end where the next one begins
                 del stack[next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name) :]
             number += 1
-            inside, outside = stack[-1][2:]
-            hinted = name in BOILERPLATE or name == "header" and not inside or bool(rest) and name != "body" and bool(HINT.search(rest))
-            stack.append((name, number, inside or name in MAIN, outside or hinted))
+            inside, outside = stack[-1][2] or name in MAIN, stack[-1][3]
+            if name in BOILERPLATE or name == "header" and not inside:
+                outside = SURE
+            elif rest and name != "body" and hinted(name, rest, inside):
+                outside = max(outside, HINTED if inside else SURE)
+            stack.append((name, number, inside, outside))
         links = any(e[0] == "a" for e in stack) if name == "a" or closing else links
 
 
-def preference(text: str, linked: float, inside: bool, outside: bool) -> int:
-    """Above zero for content, below for boilerplate."""
-    return round(10 * (-2 + 5 * inside - 14 * outside + min(3.0, len(text) / 60) + (text[-1] in ".!?:") - 6 * linked))
+def preference(text: str, linked: float, inside: bool, outside: int) -> int:
+    """Above zero for content, below for boilerplate. A mere hint costs less the more unlinked text there is."""
+    cost = 14 if outside == SURE else max(0.0, 14 - len(text) * (1 - linked) / 25) if outside else 0
+    return round(10 * (-2 + 5 * inside - cost + min(3.0, len(text) / 60) + (text[-1] in ".!?:") - 6 * linked))
 
 
 def tie(a: tuple[int, ...], b: tuple[int, ...]) -> int:

@@ -230,6 +230,15 @@ def test_page_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>Home</nav>") == ""
 
 
+def test_page_text_keeps_parts_of_the_article_named_like_boilerplate():
+    long = "The notice of 1850 is the first source that names the bridge, and all later maps follow it. " * 5
+    page = f"""<body><article><header class="entry-header"><h1 class="entry-title">The title</h1></header><h2 id="navier-stokes">Equations</h2>
+    <p>They describe how fluids move.</p><section id="related-work"><h2 id="social-ties">Before</h2><p>Others wrote on it.</p></section>
+    <div class="notice"><p>{long}</p></div><div class="related"><a href="/x">Ten more bridges</a></div><div class="ad">Buy a boat today.</div></article></body>"""
+    want = ["The title", "Equations", "They describe how fluids move.", "Before", "Others wrote on it.", long.strip()]
+    assert pages.main_text(page).split("\n\n") == want
+
+
 def test_minimum_cut_equals_brute_force():
     chance = random.Random(4)
     for _ in range(60):
