@@ -7,7 +7,8 @@ blocks, and blocks of one parent, are tied by edges that weigh more the closer
 they stand in the page's tree. The minimum cut gives the cheapest labelling.
 
 Defined results: a NULL or empty page, and one without content blocks, has an
-empty text. An unclosed comment or script reaches to the page's end.
+empty text. An unclosed comment, script, style, textarea or title reaches to the
+page's end; of other elements without text of the page, an unclosed tag hides nothing.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ HINT = re.compile(
     newsletter|subscribe|menu|nav|navbar\w*|navigation\w*|breadcrumbs?|footer|(header)|popup|modal|dialog)(?![a-z])""",
     re.X,
 )
-#: Elements whose content is no text of the page.
-SILENT = {"script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "head", "title"}
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements whose content is no text of the page, and those of them that reach to the page's end if unclosed.
+SILENT = {"script", "style", "noscript", "template", "textarea", "select", "button", "svg", "iframe", "object", "title"}
+RAW = {"script", "style", "textarea", "title"}
+#: Elements without content. Head counts as one, as its end tag may be missing and all that can stand in it is silent or void.
+VOID = {"head", "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
@@ -62,10 +65,23 @@ def hinted(name: str, attributes: str, inside: bool) -> bool:
     return False
 
 
+def ends_of(html: str, name: str) -> dict[int, int]:
+    """For each closed element of this name, the end of its start tag and that of its end tag."""
+    opened, ends = [], {}
+    for tag in re.finditer(rf"""(?i)<(/?){name}(?=[\s/>])((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", html):
+        if tag[1]:
+            if opened:
+                ends[opened.pop()] = tag.end()
+        elif not (name == "svg" and tag[2].endswith("/")):
+            opened.append(tag.end())
+    return ends
+
+
 def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, int]]:
     """Per block: text, share of linked characters, path of element numbers, inside a main element, and how sure it is boilerplate."""
     stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, number, main, HINTED or SURE boilerplate
     out, now, links, at, number = [], None, 0, 0, 0
+    ends: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal now
@@ -95,7 +111,12 @@ def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, int]]:
             close()
         elif name == "br" and now:
             now.parts.append(" ")
-        if name in SILENT and not closing:
+        if name in SILENT - RAW:
+            if not closing:
+                if name not in ends:
+                    ends[name] = ends_of(html, name)
+                at = ends[name].get(at, at)
+        elif name in RAW and not closing:
             over = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(html, at)
             at = over.end() if over else len(html)
         elif closing:

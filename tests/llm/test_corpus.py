@@ -239,6 +239,16 @@ def test_page_text_keeps_parts_of_the_article_named_like_boilerplate():
     assert pages.main_text(page).split("\n\n") == want
 
 
+def test_page_text_after_unclosed_and_self_closed_elements():
+    text = "<article><p>Some text that is long enough to be content.</p>{}<p>More text that is long enough as well.</p></article>"
+    both = "Some text that is long enough to be content.\n\nMore text that is long enough as well."
+    for between in ("", "<svg/>", '<svg class="icon" />', "<svg>", "<iframe src='x'>", "<svg><svg></svg><text>A</text></svg>", "<svg/><svg><text>A</text></svg>"):
+        assert pages.main_text(text.format(between)) == both
+    assert pages.main_text("<html><head><title>T</title><meta charset=utf-8><body>" + text.format("")) == both
+    assert pages.main_text("<head><style>p {}</style>" + text.format("")) == both
+    assert pages.main_text(text.format("<script>var a")) == both.split("\n")[0]
+
+
 def test_minimum_cut_equals_brute_force():
     chance = random.Random(4)
     for _ in range(60):
