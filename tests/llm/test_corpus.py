@@ -221,6 +221,15 @@ def test_toxicity_chain_on_held_out_texts(spark, empty):
     assert toxicity.score(empty, chain, ["rude", "threat"]).count() == 0
 
 
+def test_toxicity_of_word_forms_not_seen_in_training():
+    chance = random.Random(6)
+    form = lambda: "dunder" + "".join(chance.choices("abcdefgh", k=5))  # a made-up insult with endings that hardly recur
+    labels = np.array([[k % 3 == 0] for k in range(600)], float)
+    texts = [toxicity.word_codes(f"{prose(k, 20)} {form() if toxic else ''}") for k, toxic in enumerate(labels[:, 0])]
+    chain = toxicity.train(texts[:400], labels[:400])
+    assert np.mean((chain.probabilities(chain.features(texts[400:]))[:, 0] > 0.5) == labels[400:, 0]) > 0.95
+
+
 def test_page_text():
     page = """<!DOCTYPE html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site</header><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies for many good reasons, dear reader of this page.</div><article><h1>Head &amp; line</h1><p>First   paragraph,
