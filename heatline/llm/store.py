@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from heatline.session import shared_dir
+from heatline.session import run_dir, shared_dir
 
 PACKAGE = Path(__file__).parents[1]
 
@@ -21,6 +21,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and kept as Parquet under ``spark.checkpoint.dir``: for many rows, far smaller than ``saved``."""
+    folder = run_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """``df.mapInArrow(run, schema)``, after sending this package to the Python workers once per application."""
     context = df.sparkSession.sparkContext
