@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatline.llm import arrow_tokens, benchmarks, divergence, licences, lines, packing, pages, personal, quality, simhash, toxicity
+from heatline.llm import arrow_tokens, benchmarks, divergence, jaccard, licences, lines, packing, pages, personal, quality, simhash, toxicity
 from heatline.llm.text import let
 from heatline.llm.tokens import default_tokenizer
 from heatline.session import run_dir
@@ -101,3 +101,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language are from each other in their words, and which words set a source apart."""
     return divergence.source_divergence(spark.read.parquet(table_path(data_dir, "documents")))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its distinct 3-word shingles and its group of documents that share at least 90 % of theirs."""
+    return jaccard.similar_documents(_documents(spark, data_dir), width=3, percent=90)
