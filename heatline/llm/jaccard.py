@@ -208,7 +208,7 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, key: s
     run: Callable = lambda b: _prefixes(b, width, percent, counts)
     sets = stored(map_batches(texts, run, "doc bigint, mark bigint, id bigint, n int, need int, least int, prefix array<bigint>"), "prefixes")
 
-    tokens = sets.select("id", "n", "need", "least", F.explode("prefix").alias("token")).distinct()
+    tokens = sets.dropDuplicates(["id"]).select("id", "n", "need", "least", F.explode("prefix").alias("token"))
     tokens = tokens.withColumn("documents", F.count("*").over(Window.partitionBy("token"))).where("documents > 1")
     members = tokens.groupBy("id", "n", "need", "least").agg(F.sort_array(F.collect_list("token")).alias("shared")).where(F.size("shared") >= F.col("least"))
     members = saved(members.withColumn("homes", F.slice("shared", 1, HOMES)))
