@@ -9,8 +9,8 @@ the more of it another document must share (``need``) before the two are compare
 
 Documents that have too few prefix shingles in common with any other are done. The
 rest is compared with whole sets. A group of near copies shares nearly all of its
-prefixes, so its members meet in a few ``homes``, their first shared shingles, and
-are compared there in memory, all at once; only links that connect them come out.
+prefixes, so its members meet in a few ``homes``, their most shared shingles, and are
+compared there in memory, all at once; only links that connect them come out.
 Pairs that share enough of their prefixes but no home, and that nothing connects
 so far, are counted and compared by themselves. So no link is lost, whatever the order.
 
@@ -210,7 +210,8 @@ def similar_documents(docs: DataFrame, width: int = 3, percent: int = 90, key: s
 
     tokens = sets.dropDuplicates(["id"]).select("id", "n", "need", "least", F.explode("prefix").alias("token"))
     tokens = tokens.withColumn("documents", F.count("*").over(Window.partitionBy("token"))).where("documents > 1")
-    members = tokens.groupBy("id", "n", "need", "least").agg(F.sort_array(F.collect_list("token")).alias("shared")).where(F.size("shared") >= F.col("least"))
+    members = tokens.groupBy("id", "n", "need", "least").agg(F.sort_array(F.collect_list(F.struct("documents", "token")), False).alias("shared"))
+    members = members.where(F.size("shared") >= F.col("least")).withColumn("shared", F.col("shared.token"))
     members = saved(members.withColumn("homes", F.slice("shared", 1, HOMES)))
     first = sets.groupBy("id").agg(F.min(F.struct("doc", "mark")).alias("first")).join(members.select("id"), "id", "left_semi")
     first = first.select("id", F.col("first.doc").alias("its_doc"), F.col("first.mark").alias("its_mark"))
