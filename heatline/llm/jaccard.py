@@ -69,13 +69,17 @@ def _least_need(n: int) -> int:
     return 1 + n // 20
 
 
-def prefix(hashes: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, np.ndarray]:
+def usual_count(counts: np.ndarray) -> int:
+    """What other shingles add to a cell, and the document itself."""
+    return 1 + int(2 * counts.sum() / len(counts))
+
+
+def prefix(hashes: np.ndarray, counts: np.ndarray, usual: int, percent: int) -> tuple[int, np.ndarray]:
     """How many shingles of its prefix a document must share, and the prefix.
 
     Each ``need`` is weighed by the entries to send, and by the comparisons to expect: if common shingles bring so many
     documents together, at most one in ``need`` of these meetings becomes a candidate.
     """
-    usual = 1 + int(2 * counts.sum() / len(counts))  # what other shingles add to a cell, and the document itself
     common = np.maximum(counts[(hashes & np.uint64(len(counts) - 1)).astype(np.int64)] - usual, 0)
     order = np.lexsort((hashes, common))
     meetings, n = np.cumsum(common[order]), len(hashes)
@@ -115,11 +119,12 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    usual = usual_count(counts)
     for batch in batches:
         rows = []
         for text in batch.column(2):
             found = shingles(text.as_py(), width)
-            need, first = prefix(found, counts, percent) if len(found) else (0, found)
+            need, first = prefix(found, counts, usual, percent) if len(found) else (0, found)
             rows.append((xxhash.xxh64_intdigest(found.tobytes()), len(found), need, _least_need(_least_shared(len(found), percent)), first.view(np.int64)))
         ids, n, need, least, first = zip(*rows, strict=True) if rows else [()] * 5
         columns = [pa.array(np.array(ids, np.uint64).view(np.int64)), *(pa.array(c, pa.int32()) for c in (n, need, least)), pa.array(first, pa.list_(pa.int64()))]

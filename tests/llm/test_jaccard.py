@@ -80,5 +80,5 @@ def test_linked_sets_share_as_much_of_their_prefixes_as_they_need():
         keep = a[chance.random(len(a)) > 0.06 * chance.random()]
         b = np.unique(np.concatenate([keep, chance.integers(0, 1 << 63, int(0.05 * n * chance.random())).astype(np.uint64)]))
         if 100 * len(np.intersect1d(a, b)) >= 90 * len(np.union1d(a, b)):
-            (need_a, first_a), (need_b, first_b) = (jaccard.prefix(s, counts, 90) for s in (a, b))
+            (need_a, first_a), (need_b, first_b) = (jaccard.prefix(s, counts, jaccard.usual_count(counts), 90) for s in (a, b))
             assert len(np.intersect1d(first_a, first_b)) >= min(need_a, need_b) >= jaccard._least_need(jaccard._least_shared(max(len(a), len(b)), 90))
