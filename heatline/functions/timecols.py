@@ -26,8 +26,8 @@ def utc_from_epoch(epoch: Column | str) -> Column:
 
 
 def local_from_epoch(epoch: Column | str, offset_seconds: Column | str) -> Column:
-    """Local date-time: epoch seconds plus a UTC offset in seconds."""
-    return F.timestamp_add("SECOND", as_col(epoch) + as_col(offset_seconds), _epoch_ntz())
+    """Local date-time: epoch seconds plus a UTC offset in seconds; NULL where either time is outside the years 1 to 9999."""
+    return F.when(utc_from_epoch(epoch).isNotNull(), utc_from_epoch(as_col(epoch) + as_col(offset_seconds)))
 
 
 def utc_from_instant(ts: Column | str) -> Column:

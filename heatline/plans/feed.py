@@ -63,10 +63,14 @@ def observation_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_validation(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Label every message valid or with its first rejection reason, and write
-    the rejected messages with their reason to a quarantine table."""
-    labelled = validated(spark, data_dir)
-    rejects = labelled.where(~F.col("valid")).select("msg_offset", "msg_partition", "broker_ts", "value_text", "reason")
-    rejects.write.mode("overwrite").parquet(quarantine_dir or run_dir(spark, "quarantine"))
+    the rejected messages with their reason to a quarantine table.
+
+    Labels and the texts of rejects are kept from one parse; a quarantine folder that exists gets the rejects added.
+    """
+    text = F.when(~F.col("valid"), F.col("value_text")).alias("value_text")
+    labelled = written_once(validated(spark, data_dir).select("msg_offset", "msg_partition", "broker_ts", text, "reason", "valid"))
+    rejects = labelled.where(~F.col("valid")).drop("valid")
+    rejects.write.mode("append").parquet(quarantine_dir or run_dir(spark, "quarantine"))
     return labelled.select("msg_offset", "valid", "reason")
 
 
@@ -231,13 +235,59 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str, share: float = 0.01)
     Counts per id are exact: the aggregation combines map-side, so it costs one
     partial row per id and task, and the result has at most 1 / share rows.
     """
-    counts = _valid_flat(spark, data_dir).groupBy("city_id").agg(F.count(F.lit(1)).alias("estimated_messages"))
+    counts = written_once(_valid_flat(spark, data_dir).groupBy("city_id").agg(F.count(F.lit(1)).alias("estimated_messages")))
     total = counts.select(F.sum("estimated_messages")).scalar()
     return counts.where(
         F.col("city_id").isNotNull() & (F.col("estimated_messages") >= total * F.lit(share))
     ).select("city_id", "estimated_messages")
 
 
+def lineage(parsed: DataFrame) -> DataFrame:
+    """``parsed`` with ``source_offset``: the first message that carries the same observation, NULL for rejects.
+
+    ``parsed`` has ``msg_offset``, ``reason``, the payload columns and ``payload_hash``. Only where a hash comes more
+    than once are whole payloads compared, grouped, so that one with very many copies costs one row per task.
+    """
+    valid, rejects = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+    again = valid.groupBy("payload_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("payload_hash")
+    alone = valid.join(again, "payload_hash", "left_anti").withColumn("source_offset", F.col("msg_offset"))
+    repeats = valid.join(again, "payload_hash", "left_semi")
+    first = repeats.groupBy("payload_hash", *PAYLOAD_COLUMNS).agg(F.min("msg_offset").alias("source_offset"))
+    same = F.col("r.payload_hash") == F.col("f.payload_hash")
+    for c in PAYLOAD_COLUMNS:
+        same = same & F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}"))
+    repeats = repeats.alias("r").join(first.alias("f"), same).select("r.*", "source_offset")
+    return alone.unionByName(repeats).unionByName(rejects.withColumn("source_offset", F.lit(None).cast("bigint")))
+
+
+def message_lineage(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """What became of every raw message: stored, a repeat of a stored one, or rejected with a reason.
+
+    Keeps three tables in the catalog: ``<name>_raw`` names the feed itself, ``<name>_observations`` holds each distinct
+    observation with its ``source_offset``, and ``<name>_quarantine`` the rejects with offset and reason.
+    """
+    folder = run_dir(spark, "lineage")
+    name = name or f"lineage_{folder[-12:]}"
+    spark.catalog.createTable(f"{name}_raw", path=tables.table_path(data_dir, tables.FEED), source="parquet")
+    labelled = M.validate_messages(M.decode_payload(spark.table(f"{name}_raw")))
+    valid = F.col("valid")
+    parsed = labelled.select(
+        "msg_offset", "reason", F.when(~valid, F.col("value_text")).alias("value_text"),
+        *[F.when(valid, c).alias(n) for c, n in zip(M.payload_columns(), PAYLOAD_COLUMNS)],
+    )
+    parsed = parsed.withColumn("payload_hash", F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))]))
+    parsed.write.parquet(f"{folder}/parsed")
+    traced = written_once(lineage(spark.read.schema(parsed.schema).parquet(f"{folder}/parsed")))
+    stored = F.col("source_offset") == F.col("msg_offset")
+    for table, rows in {
+        "observations": traced.where(stored).select(*PAYLOAD_COLUMNS, "source_offset"),
+        "quarantine": traced.where("reason IS NOT NULL").select("msg_offset", "reason", "value_text"),
+    }.items():
+        rows.write.option("path", f"{folder}/{table}").saveAsTable(f"{name}_{table}")
+    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(stored, "stored").otherwise("repeat")
+    return traced.select("msg_offset", outcome.alias("outcome"), "reason", "source_offset")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each job returns.  Validation is
 # written with DuckDB's own JSON functions, from the document schema.
@@ -390,3 +440,8 @@ APPROX_HEAVY_CITIES_SQL = f"""WITH {_MESSAGES_CTE},
 c AS (SELECT city_id, count(*) AS n FROM flat WHERE reason IS NULL GROUP BY city_id)
 SELECT city_id, n AS estimated_messages FROM c
 WHERE city_id IS NOT NULL AND n >= 0.01 * (SELECT sum(n) FROM c)"""
+
+MESSAGE_LINEAGE_SQL = f"""WITH {_MESSAGES_CTE},
+f AS (SELECT msg_offset, min(msg_offset) OVER (PARTITION BY {", ".join(PAYLOAD_COLUMNS)}) AS source_offset FROM flat WHERE reason IS NULL)
+SELECT l.msg_offset, CASE WHEN l.reason IS NOT NULL THEN 'rejected' WHEN f.source_offset = l.msg_offset THEN 'stored' ELSE 'repeat' END AS outcome,
+       l.reason, f.source_offset FROM labelled l LEFT JOIN f ON l.msg_offset = f.msg_offset"""

@@ -13,17 +13,19 @@ from heatline.functions.rules import (
 )
 from heatline.functions.timecols import utc_from_epoch
 from heatline.operators import alerts as A
+from heatline.operators.arrivals import first_stored, merge_log
 from heatline.operators.choose import pick_one
 from heatline.operators.sequence import next_greater
 from heatline.schemas import ALERT_COLUMNS
 from heatline.session import run_dir, written_once
 from heatline.sources import tables
-from heatline.sources.snapshots import SnapshotStore
 
 # Default cut-off of the one-off backfill, as a UTC date-time.
 DEFAULT_INITIAL_CUTOFF = "2025-05-16 00:00:00"
 # Default instant for the as-of lookup, as a UTC date-time.
 DEFAULT_AS_OF = "2025-03-01 00:00:00"
+# The earlier of two compared versions holds what was stored before this instant.
+DEFAULT_EARLIER_VERSION = "2025-06-01 00:00:00"
 
 
 def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,12 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.normalise_history(tables.stored_history(spark, data_dir))
 
 
+def _stored(history: DataFrame, folder: str) -> DataFrame:
+    """``history`` written to a new folder and read from there."""
+    history.write.parquet(folder)
+    return history.sparkSession.read.schema(history.schema).parquet(folder)
+
+
 def heat_alerts(
     spark: SparkSession,
     data_dir: str,
@@ -55,9 +63,7 @@ def alert_initial_load(
     alert stream starts from it.
     """
     rows = A.initial_load(_alerts(spark, data_dir), cutoff)
-    store = SnapshotStore(spark, out_dir or run_dir(spark, "alert-history"))
-    store.write_initial(rows)
-    return store.read()
+    return _stored(rows, out_dir or run_dir(spark, "alert-history"))
 
 
 def alerts_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +92,9 @@ def alert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the keyed alerts into the stored history by (city_name, start_date)
-    and write the result as the next version; a new folder starts from the stored history."""
-    changes = A.keyed(_alerts(spark, data_dir))
-    store = SnapshotStore(spark, out_dir or run_dir(spark, "alert-history"))
-    if not store.has_version():
-        store.write_initial(_history(spark, data_dir))
-    store.apply(changes.select("city_name"), lambda current: A.upsert(current, changes))
-    return store.read()
+    and write the result as a new table version, a folder of its own."""
+    changes = written_once(A.keyed(_alerts(spark, data_dir)))
+    return _stored(A.upsert(_history(spark, data_dir), changes), out_dir or run_dir(spark, "alert-history"))
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,10 +214,7 @@ def history_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild a consistent history from the legacy table and write it as a new table."""
-    repaired = A.repair(_history(spark, data_dir))
-    store = SnapshotStore(spark, out_dir or run_dir(spark, "alert-history-repaired"))
-    store.write_initial(repaired)
-    return store.read()
+    return _stored(A.repair(_history(spark, data_dir)), out_dir or run_dir(spark, "alert-history-repaired"))
 
 
 def city_id_alert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +254,29 @@ def alert_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def alert_history_merge_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every row that the stored micro-batches merged into the alert history, built from empty, with its values after the batch.
+
+    Merging the log by key in batch order gives the history of :func:`scd2_replay_batches`. The log is written once.
+    """
+    return _stored(merge_log(first_stored(tables.readings(spark, data_dir))), out_dir or run_dir(spark, "alert-merge-log"))
+
+
+def history_changes_between_versions(
+    spark: SparkSession, data_dir: str, earlier: str = DEFAULT_EARLIER_VERSION, out_dir: str | None = None
+) -> DataFrame:
+    """Rows that the current alert history has and the one stored before ``earlier`` (UTC) lacks or holds with another end or flag.
+
+    Both versions are written, and stay readable, as ``version=earlier`` and ``version=later`` of one table.
+    """
+    stored = written_once(first_stored(tables.readings(spark, data_dir)))
+    cut = F.unix_micros("batch_time") < F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.lit(earlier).cast("timestamp_ntz"))
+    folder = out_dir or run_dir(spark, "alert-history-versions")
+    versions = {n: _stored(A.chain(rows.select(*ALERT_COLUMNS)), f"{folder}/version={n}") for n, rows in {"earlier": stored.where(cut), "later": stored}.items()}
+    old = versions["earlier"].select(*A.KEY, F.struct("end_date", "is_active").alias("_old"))
+    rows = versions["later"].join(old, A.KEY, "left").where(F.col("_old").isNull() | ~F.col("_old").eqNullSafe(F.struct("end_date", "is_active")))
+    return rows.select(F.when(F.col("_old").isNull(), "insert").otherwise("update").alias("change_type"), *ALERT_COLUMNS)
+
 
 def alert_version_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long alert versions stay in effect, per city, in the repaired history.
@@ -484,3 +506,27 @@ SELECT city_name, count(*) AS versions, count(end_date) AS closed_versions,
        max(epoch(end_date) - epoch(start_date)) / 3600.0 AS max_hours,
        max(start_date) FILTER (WHERE end_date IS NULL) AS open_since
 FROM chained GROUP BY city_name"""
+
+_STORED_CTE = f"""k AS (
+  SELECT * FROM (SELECT insert_timestamp AS b, city_name, temperature, humidity, weather_description,
+      make_timestamp(timestamp_epoch * 1000000) AS s,
+      row_number() OVER (PARTITION BY city_name, timestamp_epoch ORDER BY insert_timestamp, {_PREF}) AS rn
+    FROM weather_readings WHERE temperature > 35 AND humidity < 30 AND city_name IS NOT NULL AND timestamp_epoch IS NOT NULL)
+  WHERE rn = 1)"""
+
+ALERT_HISTORY_MERGE_LOG_SQL = f"""WITH {_STORED_CTE},
+ins AS (SELECT k.b AS batch_time, 'insert' AS change_type, k.city_name, k.temperature, k.humidity, k.weather_description, k.s,
+               (SELECT min(j.s) FROM k j WHERE j.city_name = k.city_name AND j.s > k.s AND j.b <= k.b) AS e FROM k),
+upd AS (SELECT j.b AS batch_time, 'update' AS change_type, k.city_name, k.temperature, k.humidity, k.weather_description, k.s, min(j.s) AS e
+        FROM k JOIN k j ON j.city_name = k.city_name AND j.s > k.s AND j.b > k.b GROUP BY ALL)
+SELECT batch_time, change_type, city_name, temperature, humidity, weather_description, s AS start_date, e AS end_date,
+       CASE WHEN e IS NULL THEN 'yes' ELSE 'no' END AS is_active
+FROM (SELECT * FROM ins UNION ALL
+      SELECT u.* FROM upd u WHERE NOT EXISTS (SELECT 1 FROM k j WHERE j.city_name = u.city_name AND j.s > u.s AND j.s < u.e AND j.b < u.batch_time))"""
+
+HISTORY_CHANGES_BETWEEN_VERSIONS_SQL = f"""WITH {_STORED_CTE},
+later AS (SELECT *, lead(s) OVER (PARTITION BY city_name ORDER BY s) AS e FROM k),
+earlier AS (SELECT city_name, s, lead(s) OVER (PARTITION BY city_name ORDER BY s) AS e FROM k WHERE epoch_us(b) < epoch_us(TIMESTAMP '2025-06-01'))
+SELECT CASE WHEN o.s IS NULL THEN 'insert' ELSE 'update' END AS change_type, n.city_name, n.temperature, n.humidity, n.weather_description,
+       n.s AS start_date, n.e AS end_date, CASE WHEN n.e IS NULL THEN 'yes' ELSE 'no' END AS is_active
+FROM later n LEFT JOIN earlier o ON n.city_name = o.city_name AND n.s = o.s WHERE o.s IS NULL OR o.e IS DISTINCT FROM n.e"""

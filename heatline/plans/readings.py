@@ -425,6 +425,28 @@ def approx_distinct_cities_daily(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
+def temperature_anomalies(spark: SparkSession, data_dir: str, spreads: float = 3.0) -> DataFrame:
+    """Readings more than ``spreads`` standard deviations from their city's usual temperature at that local hour.
+
+    Groups are summed up first and joined back, so a city with very many readings is spread over tasks.
+    """
+    whole = F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull() & F.col("timezone_offset").isNotNull() & F.col("temperature").isNotNull()
+    hour = F.floor(F.pmod(F.col("timestamp_epoch") + F.col("timezone_offset"), F.lit(86400)) / 3600).cast("int")
+    obs = O.distinct_payloads(tables.readings(spark, data_dir).where(whole)).select(
+        "city_id", "timestamp_epoch", hour.alias("local_hour"), "temperature", heat_rule().alias("heat_alert")
+    )
+    obs = written_once(obs)
+    usual = obs.groupBy("city_id", "local_hour").agg(
+        F.avg("temperature").alias("usual_temperature"), F.stddev_pop("temperature").alias("_spread"),
+        (F.min("temperature") < F.max("temperature")).alias("_varies"),
+    ).where("_varies").drop("_varies")
+    deviation = (F.col("temperature") - F.col("usual_temperature")) / F.col("_spread")
+    return obs.join(usual, ["city_id", "local_hour"]).where(F.abs(deviation) > F.lit(spreads)).select(
+        "city_id", utc_from_epoch("timestamp_epoch").alias("observed_utc"), "local_hour", "temperature", "usual_temperature",
+        deviation.alias("deviation"), "heat_alert",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each job returns.
 
@@ -574,3 +596,13 @@ SELECT 'all', NULL, NULL, count(*), count(DISTINCT city_id) FROM a"""
 APPROX_DISTINCT_CITIES_DAILY_SQL = f"""SELECT CAST({_utc("timestamp_epoch")} AS DATE) AS obs_date, count(*) AS rows,
        count(DISTINCT city_id) AS cities
 FROM weather_readings WHERE city_id IS NOT NULL AND timestamp_epoch IS NOT NULL GROUP BY 1"""
+
+TEMPERATURE_ANOMALIES_SQL = """WITH d AS (
+  SELECT *, ((timestamp_epoch + timezone_offset) % 86400 + 86400) % 86400 // 3600 AS local_hour
+  FROM (SELECT DISTINCT * EXCLUDE (insert_timestamp) FROM weather_readings)
+  WHERE city_id IS NOT NULL AND timestamp_epoch IS NOT NULL AND timezone_offset IS NOT NULL AND temperature IS NOT NULL),
+u AS (SELECT city_id, local_hour, avg(temperature) AS usual_temperature, stddev_pop(temperature) AS spread
+      FROM d GROUP BY 1, 2 HAVING min(temperature) < max(temperature))
+SELECT city_id, make_timestamp(timestamp_epoch * 1000000) AS observed_utc, local_hour, temperature, usual_temperature,
+       (temperature - usual_temperature) / spread AS deviation, coalesce(temperature > 35 AND humidity < 30, false) AS heat_alert
+FROM d JOIN u USING (city_id, local_hour) WHERE abs(temperature - usual_temperature) > 3 * spread"""

@@ -15,11 +15,12 @@ from heatline.operators import alerts as A
 from heatline.schemas import MESSAGE_SCHEMA, SILVER_SCHEMA
 from heatline.session import run_dir
 from heatline.sources import tables
-from heatline.sources.snapshots import SnapshotStore
+from heatline.sources.changes import Changes
 from heatline.sources.streams import read_stream, run_to_end
 from heatline.sources.topic import read_topic
 from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
+from heatline.streaming.history import AlertHistory, start_history
 
 
 def _feed_stream(
@@ -62,10 +63,10 @@ def gold_alert_stream(spark: SparkSession, data_dir: str, root: str | None = Non
     """Stored observations read as a stream and applied batch by batch to the
     alert history, which starts from the stored history."""
     base = root or run_dir(spark, "gold")
-    store = SnapshotStore(spark, f"{base}/history")
-    L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, data_dir)))
-    run_to_end(L.start_gold(_readings_stream(spark, data_dir, max_files), store, f"{base}/_checkpoints/gold"))
-    return store.read()
+    kept = AlertHistory(spark, f"{base}/history")
+    kept.start_from(A.normalise_history(tables.stored_history(spark, data_dir)))
+    run_to_end(start_history(_readings_stream(spark, data_dir, max_files), kept, f"{base}/_checkpoints/gold"))
+    return kept.read()
 
 
 def feed_to_alert_history(
@@ -77,10 +78,10 @@ def feed_to_alert_history(
     layout = L.Layout(root or run_dir(spark, "chain"))
     run_to_end(L.start_bronze(_feed_stream(spark, data_dir, topic, max_files), layout))
     run_to_end(L.start_silver(spark, layout, max_files_per_trigger=max_files))
-    store = SnapshotStore(spark, layout.gold)
-    L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, data_dir)))
-    run_to_end(L.start_gold(L.silver_stream(spark, layout, max_files), store, layout.checkpoint("gold")))
-    return store.read()
+    kept = AlertHistory(spark, layout.gold)
+    kept.start_from(A.normalise_history(tables.stored_history(spark, data_dir)))
+    run_to_end(start_history(L.silver_stream(spark, layout, max_files), kept, layout.checkpoint("gold")))
+    return kept.read()
 
 
 def streaming_hourly_city_stats(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -99,9 +100,8 @@ def streaming_hourly_city_stats(spark: SparkSession, data_dir: str, root: str |
 def streaming_latest_city_state(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each city's latest reading, maintained from the clean table as a stream."""
     base = root or run_dir(spark, "latest-state")
-    table = MON.latest_table(spark, f"{base}/table")
-    run_to_end(MON.start_latest_city_state(_readings_stream(spark, data_dir, max_files), table, f"{base}/_checkpoint"))
-    return table.read()
+    run_to_end(MON.start_latest_city_state(_readings_stream(spark, data_dir, max_files), f"{base}/table", f"{base}/_checkpoint"))
+    return MON.latest_city_state(spark, f"{base}/table")
 
 
 def streaming_reject_monitor(
@@ -110,9 +110,16 @@ def streaming_reject_monitor(
 ) -> DataFrame:
     """Messages per validation class and broker hour, maintained from the feed as a stream."""
     base = root or run_dir(spark, "reject-monitor")
-    table = MON.reject_table(spark, f"{base}/table")
-    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir, topic, max_files), table, f"{base}/_checkpoint"))
-    return table.read()
+    run_to_end(MON.start_reject_monitor(_feed_stream(spark, data_dir, topic, max_files), f"{base}/table", f"{base}/_checkpoint"))
+    return MON.hourly_reject_counts(spark, f"{base}/table")
+
+
+def live_heat_board(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Heat per country and hour, kept up to date from the clean table as a stream while the hours are open."""
+    base = root or run_dir(spark, "heat-board")
+    run_to_end(MON.start_live_heat_board(_readings_stream(spark, data_dir, max_files), f"{base}/cities", f"{base}/_checkpoint"))
+    ahead = MON.board_rows_dated_ahead(tables.readings(spark, data_dir))
+    return MON.heat_board(Changes(spark, f"{base}/cities", MON.BOARD_SCHEMA).read().select(*MON.BOARD_SCHEMA.names).unionByName(ahead))
 
 
 # ---------------------------------------------------------------------------
@@ -151,3 +158,11 @@ FROM labelled GROUP BY 1, 2"""
 
 
 STREAMING_REJECT_MONITOR_SQL = _reject_monitor_sql()
+
+LIVE_HEAT_BOARD_SQL = """WITH c AS (
+  SELECT country, make_timestamp((timestamp_epoch - timestamp_epoch % 3600) * 1000000) AS hour_start, city_id,
+         max(temperature) AS t, coalesce(bool_or(temperature > 35 AND humidity < 30), false) AS alert
+  FROM weather_readings WHERE country IS NOT NULL AND city_id IS NOT NULL AND timestamp_epoch IS NOT NULL GROUP BY 1, 2, 3)
+SELECT country, hour_start, count(*) AS reporting_cities, count(*) FILTER (WHERE alert) AS alert_cities,
+       max(t) AS max_temperature, first(city_id ORDER BY t DESC, city_id) FILTER (WHERE t IS NOT NULL) AS hottest_city_id
+FROM c GROUP BY 1, 2"""

@@ -3,8 +3,8 @@
 Where the history lives in a table format with row-level operations, the
 changes of a batch (unique by key, see ``operators.alerts.history_changes``) are
 merged in place: a key match replaces the row, a miss inserts it, nothing is
-deleted.  Plain Parquet tables do not support this; there the versioned table
-in :mod:`heatline.sources.snapshots` is used instead.
+deleted.  Plain Parquet tables do not support this; there the changes of each batch
+are kept (:mod:`heatline.sources.changes`) and the current rows follow at read.
 """
 
 from __future__ import annotations

@@ -19,7 +19,6 @@ from heatline.operators import messages as M
 from heatline.schemas import ALERT_COLUMNS, BRONZE_SCHEMA, MESSAGE_SCHEMA, PAYLOAD_COLUMNS, SILVER_SCHEMA
 from heatline.session import shared_dir
 from heatline.sources.merge import merge_changes
-from heatline.sources.snapshots import SnapshotStore
 from heatline.sources.streams import append_parquet, read_stream, stream_id, with_trigger
 from heatline.sources.tables import exists, is_table_name, read_stored
 
@@ -159,12 +158,13 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     try:
         rejects = labelled.where(~F.col("valid")).select(F.col("value_text").alias("value"), "reason")
         rejects.write.mode("overwrite").parquet(f"{layout.quarantine}/batch={stream_id(batch)}-{batch_id}")
-        fresh = (
+        fresh = distinct = (
             labelled.where(F.col("valid"))
             .select(*PAYLOAD_COLUMNS)
             .distinct()
             .withColumn(SILVER_PARTITION, utc_date_of_epoch("timestamp_epoch"))
             .withColumn(PAYLOAD_HASH, F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))]))
+            .persist()
         )
         if exists(spark, layout.silver):
             fresh = without_stored(spark, fresh, layout)
@@ -180,6 +180,7 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
             writer.saveAsTable(layout.silver)
         else:
             writer.save(layout.silver)
+        distinct.unpersist()
     finally:
         labelled.unpersist()
 
@@ -215,47 +216,7 @@ def read_quarantine(spark: SparkSession, layout: Layout) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.quarantine)
 
 
-# -- alert history --------------------------------------------------------------
-
-def history_batch(batch: DataFrame, batch_id: int, store: SnapshotStore) -> None:
-    """Apply one micro-batch of observations to the stored history.
-
-    Keys already stored keep their values, so a retry or replay changes
-    nothing, also from a stream that has lost its checkpoint.  Only partitions
-    of the batch's cities are rewritten.
-    """
-    keyed = A.keyed(A.alerts_from_readings(batch)).persist()
-    try:
-        def update(current: DataFrame) -> DataFrame:
-            fresh = A.unseen(keyed, current)
-            return A.apply_alerts(current, fresh)
-
-        store.apply(keyed.select("city_name"), update, batch=(stream_id(batch), batch_id))
-    finally:
-        keyed.unpersist()
-
-
-def ensure_initial_history(store: SnapshotStore, initial: DataFrame) -> None:
-    """Write the starting history once, as version 0, before the stream runs."""
-    if not store.has_version():
-        store.write_initial(initial)
-
-
-def start_gold(
-    observations: DataFrame,
-    store: SnapshotStore,
-    checkpoint: str,
-    available_now: bool = True,
-    name: str = "gold-history",
-) -> StreamingQuery:
-    """Keep the history current from a stream of observations."""
-    writer = (
-        observations.writeStream.queryName(name)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, batch_id: history_batch(df, batch_id, store))
-    )
-    return with_trigger(writer, available_now).start()
-
+# -- alert history in a table format with row-level merges --------------------------------------------------------------
 
 def merge_batch(batch: DataFrame, table: str, merge: Callable[[DataFrame, str], None] = merge_changes) -> None:
     """Apply one micro-batch of observations to a history kept in a catalog table with unique keys.

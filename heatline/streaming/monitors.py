@@ -1,14 +1,14 @@
 """Continuously maintained summaries of the feed and the clean table.
 
 The hourly statistics append each window once it is closed by the watermark;
-the latest-state and reject monitors run in update mode and upsert the changed
-rows of every micro-batch into a keyed, versioned table.  Watermarks bound the
-streaming state.
+the heat board updates its hours while they are open.  The latest state, the
+reject counts and the board store what each micro-batch changed, and their
+current rows follow at read.  Watermarks bound the streaming state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -19,12 +19,13 @@ from heatline.operators import messages as M
 from heatline.operators.choose import pick_one
 from heatline.schemas import PAYLOAD_COLUMNS
 from heatline.session import written_once
-from heatline.sources.snapshots import VersionedTable
+from heatline.sources.changes import STREAM, Changes
 from heatline.sources.streams import append_parquet, stream_id, with_trigger
 
 # A reading may arrive up to this long after the latest observation time seen.
 DEFAULT_LATENESS = "7 days"
 DEFAULT_LATENESS_SECONDS = 7 * 86400
+BOARD_LATENESS = "10 days"
 
 HOURLY_SCHEMA = T.StructType(
     [
@@ -57,6 +58,17 @@ REJECT_SCHEMA = T.StructType(
     ]
 )
 
+# One city's conditions in one hour, from which the heat board is made.
+BOARD_SCHEMA = T.StructType(
+    [
+        T.StructField("country", T.StringType()),
+        T.StructField("hour_start", T.TimestampNTZType()),
+        T.StructField("city_id", T.LongType()),
+        T.StructField("max_temperature", T.DoubleType()),
+        T.StructField("alert", T.BooleanType()),
+    ]
+)
+
 
 def _hourly_measures() -> list[Column]:
     return [
@@ -152,16 +164,12 @@ def _latest_order() -> Column:
     return F.struct((-us).alias("_newest"), preference_key().alias("_pref"))
 
 
-def latest_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, LATEST_SCHEMA, "city_id")
-
-
-def start_latest_city_state(observations: DataFrame, table: VersionedTable, checkpoint: str,
+def start_latest_city_state(observations: DataFrame, folder: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Keep one row per city id: its latest reading.  An older reading arriving
-    late never replaces a newer one."""
+    """Store the latest reading of every city in each batch."""
+    changes = Changes(observations.sparkSession, folder, LATEST_SCHEMA)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         obs = batch.where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull()).select(
             "city_id",
             "city_name",
@@ -170,24 +178,23 @@ def start_latest_city_state(observations: DataFrame, table: VersionedTable, chec
             "humidity",
             "weather_description",
         )
-        latest = pick_one(obs, ["city_id"], _latest_order()).persist()
-        try:
-            table.apply(
-                latest,
-                lambda current: pick_one(current.unionByName(latest), ["city_id"], _latest_order()),
-                batch=(stream_id(batch), batch_id),
-            )
-        finally:
-            latest.unpersist()
+        changes.write(pick_one(obs, ["city_id"], _latest_order()), stream_id(batch), batch_id)
 
     writer = (
         observations.writeStream.queryName("latest-city-state")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
+        .foreachBatch(add)
     )
     return with_trigger(writer, available_now).start()
 
 
+def latest_city_state(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per city id: its latest reading.  An older reading arriving late
+    never replaces a newer one."""
+    stored = Changes(spark, folder, LATEST_SCHEMA).read().select(*LATEST_SCHEMA.names)
+    return pick_one(stored, ["city_id"], _latest_order())
+
+
 def reject_counts(messages: DataFrame) -> DataFrame:
     """Messages per validation class and UTC hour of broker time."""
     labelled = M.validate_messages(M.decode_payload(messages))
@@ -196,29 +203,77 @@ def reject_counts(messages: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("messages"))
 
 
-def reject_table(spark, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, REJECT_SCHEMA, "class", buckets=8, period_col="window_start")
-
-
-def start_reject_monitor(messages: DataFrame, table: VersionedTable, checkpoint: str,
+def start_reject_monitor(messages: DataFrame, folder: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Add the counts of every micro-batch to the stored ones.
+    """Store the counts of every batch.
 
     Each batch is counted for itself, so a message counts however late it is
-    read. A repeated batch counts once.
+    read, and a repeated batch counts once. A stream with another checkpoint
+    would read and count the same messages again, so it is refused.
     """
+    changes = Changes(messages.sparkSession, folder, REJECT_SCHEMA)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        counts = reject_counts(batch).persist()
-        try:
-            table.apply(
-                counts,
-                lambda current: current.unionByName(counts).groupBy("window_start", "class").agg(F.sum("messages").alias("messages")),
-                batch=(stream_id(batch), batch_id),
-                repeatable=False,
-            )
-        finally:
-            counts.unpersist()
+        if batch_id == 0 and not changes.read().where(F.col(STREAM) != stream_id(batch)).isEmpty():
+            raise ValueError(f"{folder} holds the counts of a stream with another checkpoint")
+        changes.write(reject_counts(batch), stream_id(batch), batch_id)
 
     writer = messages.writeStream.queryName("reject-monitor").option("checkpointLocation", checkpoint).foreachBatch(add)
     return with_trigger(writer, available_now).start()
+
+
+def hourly_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per validation class and hour, over all batches."""
+    stored = Changes(spark, folder, REJECT_SCHEMA).read()
+    return stored.groupBy("window_start", "class").agg(F.sum("messages").alias("messages"))
+
+
+def start_live_heat_board(observations: DataFrame, folder: str, checkpoint: str,
+                          available_now: bool = True, lateness: str = BOARD_LATENESS) -> StreamingQuery:
+    """Keep each city's conditions per country and hour, and store after every batch those that changed.
+
+    The hours are still open: the stream updates them until the watermark closes them.
+    """
+    changes = Changes(observations.sparkSession, folder, BOARD_SCHEMA)
+    located = _with_event_time(observations).where("country IS NOT NULL").withWatermark("_event_ts", lateness)
+    hour = F.window("_event_ts", "1 hour")
+    cities = located.groupBy("country", hour.alias("_w"), "city_id").agg(*_board_measures())
+    cities = cities.withColumn("hour_start", utc_from_instant("_w.start")).select(*BOARD_SCHEMA.names)
+    writer = (
+        cities.writeStream.queryName("live-heat-board")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, batch: changes.write(df, stream_id(df), batch))
+    )
+    return with_trigger(writer, available_now).start()
+
+
+def _board_measures() -> list[Column]:
+    return [F.max("temperature").alias("max_temperature"), F.max(heat_rule()).alias("alert")]
+
+
+def board_rows_dated_ahead(readings: DataFrame) -> DataFrame:
+    """What the readings dated after they were stored add to the board; the stream leaves them out."""
+    ahead = _identified(readings).where(_dated_ahead() & F.col("country").isNotNull())
+    hour = utc_from_epoch(F.col("timestamp_epoch") - F.pmod("timestamp_epoch", F.lit(3600)))
+    return ahead.groupBy("country", hour.alias("hour_start"), "city_id").agg(*_board_measures()).select(*BOARD_SCHEMA.names)
+
+
+def heat_board(cities: DataFrame) -> DataFrame:
+    """Per country and hour: cities that reported, cities with an alert, the highest temperature and where it was.
+
+    ``cities`` may hold several states of one city and hour; a later one is never lower than an earlier one.
+    """
+    latest = cities.groupBy("country", "hour_start", "city_id").agg(F.max("max_temperature").alias("max_temperature"), F.max("alert").alias("alert"))
+    hottest = F.min(F.when(F.col("max_temperature").isNotNull(), F.struct(-F.col("max_temperature"), F.col("city_id"))))
+    return latest.groupBy("country", "hour_start").agg(
+        F.count("*").alias("reporting_cities"),
+        F.count(F.when(F.col("alert"), 1)).alias("alert_cities"),
+        F.max("max_temperature").alias("max_temperature"),
+        hottest.getField("city_id").alias("hottest_city_id"),
+    )
+
+
+def live_heat_board(spark: SparkSession, folder: str) -> DataFrame:
+    """The board for what the stream has read so far, hours still open included."""
+    return heat_board(Changes(spark, folder, BOARD_SCHEMA).read())

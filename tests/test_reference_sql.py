@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from heatline.plans import feed, history, readings, streams
+from heatline.plans import feed, history, readings, regions, streams
 from tests.helpers import assert_same
 
 CASES = [
@@ -26,8 +26,10 @@ CASES = [
     (readings, "hottest_cities_daily_top10"), (readings, "heatwave_episodes"),
     (readings, "longest_heatwave_per_city"), (readings, "threshold_sensitivity"),
     (readings, "country_daily_alert_rollup"), (readings, "approx_distinct_cities_daily"),
+    (history, "alert_history_merge_log"), (history, "history_changes_between_versions"), (feed, "message_lineage"),
+    (readings, "temperature_anomalies"), (regions, "nearest_report_per_city"),
     (streams, "bronze_ingest"), (streams, "feed_to_alert_history"),
-    (streams, "streaming_hourly_city_stats"), (streams, "streaming_reject_monitor"),
+    (streams, "streaming_hourly_city_stats"), (streams, "streaming_reject_monitor"), (streams, "live_heat_board"),
 ]
 
 

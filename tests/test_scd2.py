@@ -1,9 +1,7 @@
 """Type 2 history cases: batches applied one by one through the stream's
-per-batch step, against a versioned store."""
+per-batch step."""
 
 import datetime as dt
-import glob
-import os
 from collections import Counter
 
 from hypothesis import given, settings
@@ -12,8 +10,7 @@ from pyspark.sql import functions as F
 
 from heatline.operators import alerts as A
 from heatline.schemas import ALERT_SCHEMA, SILVER_SCHEMA
-from heatline.sources.snapshots import SnapshotStore
-from heatline.streaming.layers import history_batch
+from heatline.streaming.history import AlertHistory
 
 T1, T2, T3 = 1747288800, 1747289100, 1747289400
 
@@ -38,10 +35,10 @@ def hot(city, epoch, temp=38.0, hum=20, desc="clear sky"):
 
 
 def run(spark, root, batches, initial=None):
-    store = SnapshotStore(spark, root, buckets=4)
-    store.write_initial(initial if initial is not None else spark.createDataFrame([], ALERT_SCHEMA))
+    store = AlertHistory(spark, root)
+    store.start_from(initial if initial is not None else spark.createDataFrame([], ALERT_SCHEMA))
     for i, batch in enumerate(batches):
-        history_batch(readings(spark, batch), i, store)
+        store.add(readings(spark, batch), "stream", i)
     return store
 
 
@@ -118,19 +115,20 @@ def test_retried_batch_changes_nothing(spark, scratch):
     before = Counter(store.read().collect())
     # The same batch id again, as after a failure between the write and the
     # progress commit.
-    history_batch(readings(spark, [hot("A", T2)]), 1, store)
+    store.add(readings(spark, [hot("A", T2)]), "stream", 1)
     assert Counter(store.read().collect()) == before
 
 
-def test_only_changed_partitions_are_rewritten(spark, scratch):
-    later = T3 + 40 * 86400
-    store = run(spark, scratch, [[hot(c, T1) for c in "ABCDEFGH"], [hot("A", later)]])
-    latest = store.committed_versions()[-1]
-    rewritten = [k for k, p in store.current_manifest().items() if f"v={latest:012d}" in p]
-    # A's new alert opens a version in a later month and closes the one before:
-    # only A's bucket in those two months is written.
-    assert len(rewritten) == 2
-    assert rows_of(store) == chain_of(T1, later)
+def test_a_batch_writes_only_its_own_alerts(spark, scratch):
+    store = run(spark, scratch, [[hot(c, T1) for c in "ABCDEFGH"], [hot("A", T2)]])
+    assert store.changes.read().where("batch = 1").count() == 1
+    assert rows_of(store) == chain_of(T1, T2)
+
+
+def test_a_key_keeps_the_values_of_the_batch_that_stored_it_first(spark, scratch):
+    store = run(spark, scratch, [[hot("A", T1, temp=36.0)], [hot("A", T1, temp=40.0)]])
+    store.add(readings(spark, [hot("A", T1, temp=41.0)]), "another stream", 0)
+    assert [r["temperature"] for r in store.read().collect()] == [36.0]
 
 
 @settings(max_examples=4, deadline=None)
@@ -151,30 +149,3 @@ def test_any_batching_gives_one_shot_history(spark, tmp_path_factory, epochs, cu
     store = run(spark, root, batches)
     expected = A.history_from_alerts(A.alerts_from_readings(readings(spark, rows)))
     assert Counter(store.read().collect()) == Counter(expected.collect())
-
-
-def test_bucket_count_is_sized_once_and_kept(spark, scratch):
-    from heatline.sources.snapshots import DEFAULT_BUCKETS
-
-    store = SnapshotStore(spark, scratch)
-    store.write_initial(A.history_from_alerts(A.alerts_from_readings(readings(spark, [hot("A", T1)]))))
-    assert store.buckets == DEFAULT_BUCKETS
-    reopened = SnapshotStore(spark, scratch, buckets=999)
-    assert reopened.buckets == DEFAULT_BUCKETS
-    history_batch(readings(spark, [hot("A", T2)]), 0, reopened)
-    assert rows_of(reopened) == chain_of(T1, T2)
-
-
-def test_replaced_versions_are_removed(spark, scratch):
-    # Left by another process: only what this table object wrote itself may go.
-    run(spark, scratch, [[hot("A", T1)]])
-    theirs = set(os.listdir(scratch))
-    store = SnapshotStore(spark, scratch, keep=2)
-    days = range(1, 6)
-    for i in days:
-        history_batch(readings(spark, [hot("A", T1 + 60 * i)]), i, store)
-    assert rows_of(store) == chain_of(T1, *[T1 + 60 * i for i in days])
-    assert theirs <= set(os.listdir(scratch))
-    versions = store.committed_versions()
-    assert versions == [0, 1, 4, 5, 6]
-    assert sum(bool(glob.glob(f"{scratch}/v={v:012d}-*/bucket=*/period=*")) for v in range(2, 7)) == 3

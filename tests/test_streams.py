@@ -16,10 +16,10 @@ from heatline.operators import messages
 from heatline.plans import streams
 from heatline.schemas import PAYLOAD_COLUMNS, SILVER_SCHEMA
 from heatline.sources import tables
-from heatline.sources.snapshots import SnapshotStore
 from heatline.sources.streams import read_stream, run_to_end
 from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
+from heatline.streaming.history import AlertHistory, start_history
 from tests.helpers import assert_same, duck_rows, norm
 
 
@@ -41,16 +41,16 @@ def test_chain_resumes_after_stops(spark, sf001, scratch):
     files = stage(tables.table_path(sf001, tables.FEED), os.path.join(scratch, "all"), 4)
     os.makedirs(staged)
     layout = L.Layout(os.path.join(scratch, "chain"))
-    store = SnapshotStore(spark, layout.gold, buckets=8)
-    L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, sf001)))
+    store = AlertHistory(spark, layout.gold)
+    store.start_from(A.normalise_history(tables.stored_history(spark, sf001)))
     for i, f in enumerate(files):
         # New input arrives between runs; every run stops after catching up.
         shutil.copy(f, staged)
         run_to_end(L.start_bronze(L.feed_stream(spark, staged), layout))
         run_to_end(L.start_silver(spark, layout, max_files_per_trigger=1))
         if i % 2 == 1:
-            run_to_end(L.start_gold(L.silver_stream(spark, layout), store, layout.checkpoint("gold")))
-    run_to_end(L.start_gold(L.silver_stream(spark, layout), store, layout.checkpoint("gold")))
+            run_to_end(start_history(L.silver_stream(spark, layout), store, layout.checkpoint("gold")))
+    run_to_end(start_history(L.silver_stream(spark, layout), store, layout.checkpoint("gold")))
 
     assert_same(L.read_bronze(spark, layout), sf001, streams.BRONZE_INGEST_SQL)
     clean = L.read_silver(spark, layout).select(*PAYLOAD_COLUMNS)
@@ -84,21 +84,21 @@ def test_monitors_resume(spark, sf001, scratch):
     staged = os.path.join(scratch, "staged")
     files = stage(tables.table_path(sf001, tables.FEED), os.path.join(scratch, "all"), 3)
     os.makedirs(staged)
-    table = MON.reject_table(spark, os.path.join(scratch, "rejects"))
+    table = os.path.join(scratch, "rejects")
     for f in files:
         shutil.copy(f, staged)
         run_to_end(MON.start_reject_monitor(L.feed_stream(spark, staged), table, os.path.join(scratch, "chk")))
-    assert_same(table.read(), sf001, streams.STREAMING_REJECT_MONITOR_SQL)
+    assert_same(MON.hourly_reject_counts(spark, table), sf001, streams.STREAMING_REJECT_MONITOR_SQL)
 
 
 def test_reject_monitor_counts_older_messages_read_later(spark, sf001, scratch):
     feed = spark.read.parquet(tables.table_path(sf001, tables.FEED))
     middle = feed.approxQuantile("msg_offset", [0.5], 0.0)[0]
-    staged, table = os.path.join(scratch, "staged"), MON.reject_table(spark, os.path.join(scratch, "rejects"))
+    staged, table = os.path.join(scratch, "staged"), os.path.join(scratch, "rejects")
     for half in (feed.where(feed.msg_offset > middle), feed.where(feed.msg_offset <= middle)):  # newer half first
         half.coalesce(1).write.mode("append").parquet(staged)
         run_to_end(MON.start_reject_monitor(L.feed_stream(spark, staged), table, os.path.join(scratch, "chk")))
-    assert table.read().agg({"messages": "sum"}).first()[0] == feed.count()
+    assert MON.hourly_reject_counts(spark, table).agg({"messages": "sum"}).first()[0] == feed.count()
 
 
 def test_clean_stream_survives_times_in_milliseconds(spark, sf001, scratch):
@@ -129,8 +129,19 @@ def test_hourly_stats_resume_and_count_every_reading(spark, sf001, scratch):
     assert closed.count() == closed.select("city_id", "window_start").distinct().count()
 
 
+def test_heat_board_is_current_after_every_batch(spark, sf001, scratch):
+    for f in stage(tables.table_path(sf001, tables.READINGS), os.path.join(scratch, "all"), 3):
+        os.makedirs(f"{scratch}/staged", exist_ok=True)
+        shutil.copy(f, f"{scratch}/staged")
+        run_to_end(MON.start_live_heat_board(read_stream(spark, f"{scratch}/staged", SILVER_SCHEMA), f"{scratch}/board", f"{scratch}/chk"))
+        so_far = spark.read.schema(SILVER_SCHEMA).parquet(f"{scratch}/staged")
+        so_far.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/weather_readings.parquet")
+        sql = streams.LIVE_HEAT_BOARD_SQL.replace("weather_readings", f"read_parquet('{scratch}/weather_readings.parquet/*.parquet')")
+        assert_same(MON.live_heat_board(spark, f"{scratch}/board"), sf001, sql)
+
+
 @pytest.mark.parametrize(
-    "name", ["gold_alert_stream", "silver_cleanse", "streaming_hourly_city_stats", "streaming_latest_city_state"]
+    "name", ["gold_alert_stream", "silver_cleanse", "streaming_hourly_city_stats", "streaming_latest_city_state", "live_heat_board"]
 )
 def test_rerun_on_the_same_folder_changes_nothing(spark, sf001, scratch, name):
     job = getattr(streams, name)
@@ -174,17 +185,17 @@ def test_first_repeat_check_reads_hashes_only(spark, sf001, scratch):
 
 def test_lost_checkpoint(spark, sf001, scratch):
     """A stream that starts anew goes on from the latest history; counts that would double are refused."""
-    store = SnapshotStore(spark, os.path.join(scratch, "history"), buckets=2)
-    L.ensure_initial_history(store, A.normalise_history(tables.stored_history(spark, sf001)))
+    store = AlertHistory(spark, os.path.join(scratch, "history"))
+    store.start_from(A.normalise_history(tables.stored_history(spark, sf001)))
     first = tables.readings(spark, sf001)
     hot = first.where("temperature > 35 and humidity < 30").limit(1).withColumn("city_name", F.lit("Made-up City"))
     for n, rows in enumerate((first, first.unionByName(hot))):
         rows.write.parquet(f"{scratch}/in-{n}")
         stream = read_stream(spark, f"{scratch}/in-{n}", SILVER_SCHEMA)
-        run_to_end(L.start_gold(stream, store, f"{scratch}/checkpoint-{n}"))
+        run_to_end(start_history(stream, store, f"{scratch}/checkpoint-{n}"))
     assert store.read().where("city_name = 'Made-up City'").count() == 1
 
-    feed, table = L.feed_stream(spark, tables.table_path(sf001, tables.FEED)), MON.reject_table(spark, f"{scratch}/rejects")
+    feed, table = L.feed_stream(spark, tables.table_path(sf001, tables.FEED)), f"{scratch}/rejects"
     run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-0"))
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
         run_to_end(MON.start_reject_monitor(feed, table, f"{scratch}/counts-1"))
