@@ -26,9 +26,10 @@ from heatline.llm.store import map_batches
 
 TAG = re.compile(r"""<(?:(!--)|(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|[/!?a-zA-Z][^>]*+>)""")
 ATTRIBUTE = re.compile(r"""(?i)(?<![^\s"'/])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+#: Names of what surrounds a text. Those of the first group are never part of it, others may be, as in "notice of 1850".
 HINT = re.compile(
-    r"""(?i)(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|banner|sidebar|comments?|disqus|share|social|related|
-    newsletter|subscribe|menu|nav|navbar\w*|navigation\w*|breadcrumbs?|footer|(header)|popup|modal|dialog)(?![a-z])""",
+    r"""(?i)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:(ads?|advert\w*|sponsor\w*|cookies?|consent|sidebar|comments?|disqus|newsletter|subscribe)|promo\w*|notice|banner|
+    share|social|related|menu|nav|navbar\w*|navigation\w*|breadcrumbs?|footer|(header)|popup|modal|dialog)(?![a-z])""",
     re.X,
 )
 #: Elements whose content is no text of the page, and those of them that reach to the page's end if unclosed.
@@ -40,29 +41,50 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 BOILERPLATE = {"nav", "footer", "aside", "form", "menu", "dialog"}
 MAIN = {"article", "main"}
-#: Signs of boilerplate: a class name inside a main element; an element made for it, or a class name elsewhere.
+#: Elements that hold one block each, and the plain characters of a block that is surely text.
+LEAVES = {"p", "li", "blockquote", "pre", "td", "th", "dd", "dt", *HEADINGS}
+PARAGRAPH = 80
+#: Signs of boilerplate: a name that may also stand in a text; an element made for it, or a name that leaves no doubt.
 HINTED, SURE = 1, 2
 
 
 class Block:
-    __slots__ = ("linked", "parts", "path", "signs")
+    """A block of text: its parts, how many of its characters are linked, and the numbers of the elements around it."""
 
-    def __init__(self, path: tuple[int, ...], signs: tuple[bool, int]):
-        self.parts, self.linked, self.path, self.signs = [], 0, path, signs
+    __slots__ = ("linked", "parts", "path", "text")
 
+    def __init__(self, path: tuple[int, ...]):
+        self.parts, self.linked, self.path, self.text = [], 0.0, path, ""
 
-def hinted(name: str, attributes: str, inside: bool) -> bool:
-    """Whether class, id or role speak for boilerplate.
+    @property
+    def plain(self) -> float:
+        """Characters that are not linked."""
+        return len(self.text) * (1 - self.linked)
 
-    Ids of headings, and of sections in a main element, are made from their titles and say nothing. A header in a
-    main element holds the title.
-    """
-    for kind, *values in ATTRIBUTE.findall(attributes):
-        if kind.lower() == "id" and (name in HEADINGS or inside and name == "section"):
-            continue
-        if any(not (inside and header) for value in values for header in HINT.findall(value)):
-            return True
-    return False
+
+class Element:
+    __slots__ = ("attributes", "name")
+
+    def __init__(self, name: str, attributes: str):
+        self.name, self.attributes = name, attributes
+
+    def sign(self, inside: bool) -> int:
+        """Whether tag, class, id or role speak for boilerplate.
+
+        Ids of headings, and of sections in the main element, are made from their titles and say nothing. A header in the
+        main element holds the title.
+        """
+        if self.name in BOILERPLATE or self.name == "header" and not inside:
+            return SURE
+        found = 0
+        for kind, *values in ATTRIBUTE.findall(self.attributes) if self.attributes and self.name != "body" else ():
+            if kind.lower() == "id" and (self.name in HEADINGS or inside and self.name == "section"):
+                continue
+            for value in values:
+                for sure, header in HINT.findall(value):
+                    if not (inside and header):
+                        found = max(found, SURE if sure or not inside else HINTED)
+        return found
 
 
 def ends_of(html: str, name: str) -> dict[int, int]:
@@ -77,28 +99,29 @@ def ends_of(html: str, name: str) -> dict[int, int]:
     return ends
 
 
-def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, int]]:
-    """Per block: text, share of linked characters, path of element numbers, inside a main element, and how sure it is boilerplate."""
-    stack: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, number, main, HINTED or SURE boilerplate
-    out, now, links, at, number = [], None, 0, 0, 0
+def blocks_of(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page, and its elements by number."""
+    stack, elements = [("", 0)], [Element("", "")]  # names and numbers of open elements
+    out, now, links, at = [], None, 0, 0
     ends: dict[str, dict[int, int]] = {}
 
     def close() -> None:
         nonlocal now
         if now and (text := " ".join("".join(now.parts).split())):
-            out.append((text, now.linked / len(text), now.path, *now.signs))
+            now.text, now.linked = text, min(1.0, now.linked / len(text))
+            out.append(now)
         now = None
 
     while True:
         tag = TAG.search(html, at)
         if (end := tag.start() if tag else len(html)) > at:
             if now is None:
-                now = Block(tuple(e[1] for e in stack if e[0] not in INLINE), stack[-1][2:])
+                now = Block(tuple(e[1] for e in stack if e[0] not in INLINE))
             now.parts.append(text := unescape(html[at:end]))
             now.linked += len(text) if links else 0
         if not tag:
             close()
-            return out
+            return out, elements
         at, (comment, closing, name, rest) = tag.end(), tag.groups()
         if comment:
             at = (html.find("-->", at) + 3) or len(html) + 1
@@ -125,20 +148,61 @@ def blocks_of(html: str) -> list[tuple[str, float, tuple[int, ...], bool, int]]:
         elif name not in VOID:
             if name in ("p", "li") and any(e[0] == name for e in stack[-4:]):  # these end where the next one begins
                 del stack[next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name) :]
-            number += 1
-            inside, outside = stack[-1][2] or name in MAIN, stack[-1][3]
-            if name in BOILERPLATE or name == "header" and not inside:
-                outside = SURE
-            elif rest and name != "body" and hinted(name, rest, inside):
-                outside = max(outside, HINTED if inside else SURE)
-            stack.append((name, number, inside, outside))
+            stack.append((name, len(elements)))
+            elements.append(Element(name, rest))
         links = any(e[0] == "a" for e in stack) if name == "a" or closing else links
 
 
-def preference(text: str, linked: float, inside: bool, outside: int) -> int:
-    """Above zero for content, below for boilerplate. A mere hint costs less the more unlinked text there is."""
-    cost = 14 if outside == SURE else max(0.0, 14 - len(text) * (1 - linked) / 25) if outside else 0
-    return round(10 * (-2 + 5 * inside - cost + min(3.0, len(text) / 60) + (text[-1] in ".!?:") - 6 * linked))
+def main_element(blocks: list[Block], elements: list[Element]) -> int:
+    """The number of the element that holds the main text.
+
+    That is the article or main element with most plain text, what is surely something else left out. A page without
+    these has it where most plain text stands together: a block counts for its parent, and less for the one above.
+    """
+    inner = {k for k, e in enumerate(elements) if e.name in MAIN}
+    weights: dict[int, float] = {}
+    for block in blocks:
+        sure = 0
+        for depth in range(len(block.path) - 1, -1, -1):
+            number = block.path[depth]
+            if number in inner and not sure:
+                weights[number] = weights.get(number, 0) + block.plain
+            sure = sure or elements[number].sign(True) == SURE
+    if weights:
+        return max(weights, key=lambda k: (weights[k], k))
+    # Some pages have a form or an element with a doubtful name around everything.
+    usable = [b for b in blocks if not any(elements[k].name in BOILERPLATE - {"form"} or elements[k].name == "header" for k in b.path)]
+    clean = [b for b in usable if not any(elements[k].sign(False) for k in b.path)]
+    for block in clean if any(b.plain >= PARAGRAPH for b in clean) else usable:
+        above = block.path[:-1] if elements[block.path[-1]].name in LEAVES else block.path
+        for number, share in zip(reversed(above), (1.0, 0.6, 0.3), strict=False):
+            weights[number] = weights.get(number, 0) + share * block.plain
+    return max(weights, key=lambda k: (weights[k], k), default=0)
+
+
+def preferences(blocks: list[Block], elements: list[Element]) -> list[int]:
+    """Per block: above zero for content, below for boilerplate.
+
+    What an element is called says nothing if the main element is in it. A mere hint costs less the more plain text there is.
+    """
+    main = main_element(blocks, elements)
+    around = next((set(b.path[: b.path.index(main) + 1]) for b in blocks if main in b.path), set())
+    named, found = elements[main].name in MAIN, []
+    signs: dict[tuple[int, bool], int] = {}
+    for block in blocks:
+        inside, sign = main in block.path, 0
+        for number in block.path:
+            inside = inside or elements[number].name in MAIN
+            if number not in around:
+                if (number, inside) not in signs:
+                    signs[number, inside] = elements[number].sign(inside)
+                sign = max(sign, signs[number, inside])
+        title = elements[block.path[-1]].name == "h1"
+        cost = 14 if sign == SURE else max(0.0, 14 - block.plain / 25) if sign else 0
+        links = (2 if inside and named and not sign or title else 6) * block.linked
+        length = min(3.0, len(block.text) / 60)
+        found.append(round(10 * (-2 + 5 * (inside or title) - cost + length + (block.text[-1] in ".!?:") - links)))
+    return found
 
 
 def tie(a: tuple[int, ...], b: tuple[int, ...]) -> int:
@@ -182,16 +246,17 @@ def source_side(preferences: list[int], edges: list[tuple[int, int, int]]) -> li
 
 def main_text(html: str | None) -> str:
     """The page's content blocks, each with single spaces, joined by an empty line."""
-    found = blocks_of(html or "")
+    found, elements = blocks_of(html or "")
     edges, last = [], {}
-    for k, (_, _, path, _, _) in enumerate(found):
+    for k, block in enumerate(found):
+        path = block.path
         if k:
-            edges.append((k - 1, k, tie(found[k - 1][2], path)))
+            edges.append((k - 1, k, tie(found[k - 1].path, path)))
         if (before := last.get(path[:-1], k - 1)) < k - 1:
-            edges.append((before, k, tie(found[before][2], path)))
+            edges.append((before, k, tie(found[before].path, path)))
         last[path[:-1]] = k
-    content = source_side([preference(t, linked, i, o) for t, linked, _, i, o in found], edges)
-    return "\n\n".join(block[0] for block, keep in zip(found, content, strict=True) if keep)
+    content = source_side(preferences(found, elements), edges)
+    return "\n\n".join(block.text for block, keep in zip(found, content, strict=True) if keep)
 
 
 def page_texts(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from heatline.llm import arrow_tokens, benchmarks, components, licences, lines, packing, pages, personal, quality, simhash, toxicity
+from heatline.llm import arrow_tokens, benchmarks, licences, lines, packing, pages, personal, quality, simhash, toxicity
 from heatline.llm.tokens import Encoder, default_tokenizer
+from heatline.operators.components import components
 
 WHITE = " \t\n\x0b\x0c\r"
 A_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -111,7 +112,7 @@ def test_unlike_texts_stay_without_keys_or_with_a_shared_one(spark):
 
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101), (101, 100), (7, 7)], "a bigint, b bigint")
-    assert {r.node: r.component for r in components.components(links).collect()} == {k: 0 for k in range(1, 41)} | {101: 100}
+    assert {r.node: r.component for r in components(links).collect()} == {k: 0 for k in range(1, 41)} | {101: 100}
 
 
 def test_benchmark_items_with_other_numbers_and_names(spark, docs, empty):
