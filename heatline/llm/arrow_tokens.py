@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from heatline.llm.store import map_batches, saved
 from heatline.llm.tokens import encoder
+from heatline.sources.tables import hadoop_path
 
 LENGTH = 2048
 #: Sequences in one record batch.
@@ -61,6 +62,12 @@ class _Stream:
         self.writer.close()
 
 
+def _whole(df: DataFrame, folder: str) -> str:
+    """``folder`` with its file system: a path without one means Spark's default, which executors don't know by themselves."""
+    store, path = hadoop_path(df.sparkSession, folder)
+    return str(store.makeQualified(path).toString())
+
+
 def write_sequences(
     docs: DataFrame, folder: str, tokenizer: str, end_id: int, length: int = LENGTH, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -70,6 +77,7 @@ def write_sequences(
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
+    folder = _whole(docs, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition)
@@ -132,6 +140,7 @@ class Sequences:
 
 def read_documents(files: DataFrame, folder: str) -> DataFrame:
     """Documents read back from written files: ``doc``, ``start`` in the stream of all files, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit)."""
+    folder = _whole(files, folder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
@@ -145,5 +154,6 @@ def read_documents(files: DataFrame, folder: str) -> DataFrame:
                     columns = [docs.column(0), pa.array(starts + before), docs.column(2), pa.array(ids, pa.binary())]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc", "start", "n_tokens", "ids"])
 
-    chosen = files.select("path", "start").repartition("path")
+    # One task a file: a list of files is so small that Spark would put all of it into one partition.
+    chosen = files.select("path", "start").repartition(max(1, files.count()), "start")
     return map_batches(chosen, run, "doc bigint, start bigint, n_tokens bigint, ids binary")

@@ -165,6 +165,8 @@ def test_token_files_round_trip(docs, texts, empty, tmp_path):
     for (i, t), (key, at, ids) in zip(sorted(texts, key=lambda x: (x[0] is not None, x[0])), got, strict=True):
         assert (key[1], at, bytes(ids)) == (i, start, library_ids(encoder, t, 2))
         start += len(ids) // 4
+    many = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(19))))  # stands for a list of 20 files
+    assert arrow_tokens.read_documents(many, str(tmp_path / "tokens")).rdd.getNumPartitions() == 20
     ids, mask = arrow_tokens.Sequences(files.first().path)[0]
     assert len(ids) == len(mask) == 32
     none = arrow_tokens.write_sequences(empty, str(tmp_path / "none"), default_tokenizer(), end_id=2)
