@@ -39,7 +39,33 @@ NOTICES = [
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
     ("mpl-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
+    ("epl-2.0", "eclipse public license v 2 0", "eclipse public license v 2 0"),
+    ("cc0-1.0", "creative commons cc0 1 0 universal", "cc0 1 0"),
+    # Texts and file headers that don't name their licence.
+    (
+        "mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction", "permission is hereby granted free of charge to any person obtaining a copy",
+    ),
+    (
+        "isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies", "distribute this software for any purpose with or without fee",
+    ),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    (
+        "gpl-2.0", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license",
+        "general public license as published by the free software foundation either version 2",
+    ),
+    (
+        "gpl-3.0", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license",
+        "general public license as published by the free software foundation either version 3",
+    ),
 ]
+#: Short names after "SPDX-License-Identifier:", as words.
+IDENTIFIERS = {
+    "mit": "mit", "isc": "isc", "unlicense": "unlicense", "apache-2.0": "apache 2 0", "bsd": "bsd", "mpl-2.0": "mpl 2 0", "epl-2.0": "epl 2 0", "cc0-1.0": "cc0 1 0",
+    "gpl-2.0": "gpl 2 0", "gpl-3.0": "gpl 3 0", "lgpl": "lgpl", "agpl": "agpl", "cc-by-4.0": "cc by 4 0", "cc-by-sa-4.0": "cc by sa 4 0", "cc-by-nc-4.0": "cc by nc 4 0",
+}
+NOTICES += [(label, f"spdx license identifier {name}", f"identifier {name}") for label, name in IDENTIFIERS.items()]
 BASE = ("cc-by", "gpl", "reserved")
 
 

@@ -210,11 +210,12 @@ def drop_near_duplicates(docs: DataFrame, shingle: int, radius: int, key: str =
     that stays. Rows with a key are preferred to rows without.
     """
     own, digest = free_name(docs.columns, "own_key"), free_name(docs.columns, "text_digest")
+    kept_digest = free_name([*docs.columns, digest], "kept_digest")
     first = F.min(F.struct(F.col("doc").isNull().alias("no_key"), "doc", "digest")).alias("first")
     firsts = saved(fingerprints(docs, shingle, key, text, digest=True).groupBy("fp").agg(first))
     groups = components(near_links(firsts.select("fp", F.col("fp").alias("doc")), radius))
     chosen = firsts.join(groups, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp")).agg(F.min("first").alias("first"))
-    chosen = chosen.select(F.col("first.doc").alias(own), F.col("first.digest").alias(f"{digest}_"))
-    same = F.col(key).eqNullSafe(F.col(own)) & (F.col(digest) == F.col(f"{digest}_"))
+    chosen = chosen.select(F.col("first.doc").alias(own), F.col("first.digest").alias(kept_digest))
+    same = F.col(key).eqNullSafe(F.col(own)) & (F.col(digest) == F.col(kept_digest))
     kept = docs.withColumn(digest, F.xxhash64(text)).join(chosen, same, "left_semi")
     return kept.dropDuplicates([key, digest]).drop(digest)
