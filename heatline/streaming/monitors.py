@@ -137,8 +137,9 @@ def open_hourly_windows(readings: DataFrame, lateness_seconds: int = DEFAULT_LAT
     """
     obs = _with_event_time(readings)
     latest = obs.select(F.max("timestamp_epoch")).scalar()
-    hour_start = F.col("timestamp_epoch") - F.pmod(F.col("timestamp_epoch"), F.lit(3600))
-    tail = obs.where(hour_start + F.lit(3600) > latest - F.lit(lateness_seconds))
+    # The hour that the watermark is in is the first open one. A plain comparison reaches the scan.
+    watermark = latest - F.lit(lateness_seconds)
+    tail = obs.where(F.col("timestamp_epoch") >= watermark - F.pmod(watermark, F.lit(3600)))
     return _hourly_aggregate(tail.dropDuplicates(PAYLOAD_COLUMNS + ["_event_ts"]))
 
 
