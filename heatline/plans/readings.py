@@ -425,6 +425,27 @@ def approx_distinct_cities_daily(spark: SparkSession, data_dir: str, rsd: float
     )
 
 
+def cold_and_storm_warnings(spark: SparkSession, data_dir: str, cold_below: float = 10.0, storm: str = "Thunderstorm") -> DataFrame:
+    """Cold and storm warnings per city: each lasts from the first observation that meets it to the next that doesn't.
+
+    All observations of one warning have the same next clear one, so this one names the warning.
+    """
+    types = F.array(
+        F.struct(F.lit("cold").alias("warning_type"), (F.col("temperature") < F.lit(cold_below)).alias("meets")),
+        F.struct(F.lit("storm").alias("warning_type"), (F.col("weather_main") == F.lit(storm)).alias("meets")),
+    )
+    seen = _readings(spark, data_dir).where(F.col("city_id").isNotNull() & F.col("timestamp_epoch").isNotNull())
+    seen = seen.select("city_id", "timestamp_epoch", F.inline(types)).where("meets IS NOT NULL")
+    seen = seen.groupBy("city_id", "warning_type", "timestamp_epoch").agg(F.max("meets").alias("meets"))
+    back = -F.col("timestamp_epoch")
+    seen = written_once(seen.withColumns({"_back": back, "_clear": F.when(~F.col("meets"), back)}))
+    ends = max_at_or_before(seen, ["city_id", "warning_type"], "_back", "_clear", "_end").where("meets")
+    warnings = ends.groupBy("city_id", "warning_type", "_end").agg(F.min("timestamp_epoch").alias("_start"), F.count(F.lit(1)).alias("observations"))
+    return warnings.select(
+        "city_id", "warning_type", utc_from_epoch("_start").alias("started_at"), utc_from_epoch(-F.col("_end")).alias("ended_at"), "observations"
+    )
+
+
 def temperature_anomalies(spark: SparkSession, data_dir: str, spreads: float = 3.0) -> DataFrame:
     """Readings more than ``spreads`` standard deviations from their city's usual temperature at that local hour.
 
@@ -606,3 +627,12 @@ u AS (SELECT city_id, local_hour, avg(temperature) AS usual_temperature, stddev_
 SELECT city_id, make_timestamp(timestamp_epoch * 1000000) AS observed_utc, local_hour, temperature, usual_temperature,
        (temperature - usual_temperature) / spread AS deviation, coalesce(temperature > 35 AND humidity < 30, false) AS heat_alert
 FROM d JOIN u USING (city_id, local_hour) WHERE abs(temperature - usual_temperature) > 3 * spread"""
+
+COLD_AND_STORM_WARNINGS_SQL = """WITH r AS (SELECT * FROM weather_readings WHERE city_id IS NOT NULL AND timestamp_epoch IS NOT NULL),
+o AS (
+  SELECT city_id, 'cold' AS warning_type, timestamp_epoch AS t, bool_or(temperature < 10) AS meets FROM r WHERE temperature IS NOT NULL GROUP BY 1, 2, 3
+  UNION ALL
+  SELECT city_id, 'storm', timestamp_epoch, bool_or(weather_main = 'Thunderstorm') FROM r WHERE weather_main IS NOT NULL GROUP BY 1, 2, 3),
+n AS (SELECT *, min(CASE WHEN NOT meets THEN t END) OVER (PARTITION BY city_id, warning_type ORDER BY t ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS e FROM o)
+SELECT city_id, warning_type, make_timestamp(min(t) * 1000000) AS started_at, make_timestamp(e * 1000000) AS ended_at, count(*) AS observations
+FROM n WHERE meets GROUP BY city_id, warning_type, e"""

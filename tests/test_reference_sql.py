@@ -27,7 +27,7 @@ CASES = [
     (readings, "longest_heatwave_per_city"), (readings, "threshold_sensitivity"),
     (readings, "country_daily_alert_rollup"), (readings, "approx_distinct_cities_daily"),
     (history, "alert_history_merge_log"), (history, "history_changes_between_versions"), (feed, "message_lineage"),
-    (readings, "temperature_anomalies"), (regions, "nearest_report_per_city"),
+    (readings, "temperature_anomalies"), (readings, "cold_and_storm_warnings"), (regions, "nearest_report_per_city"),
     (streams, "bronze_ingest"), (streams, "feed_to_alert_history"),
     (streams, "streaming_hourly_city_stats"), (streams, "streaming_reject_monitor"), (streams, "live_heat_board"),
 ]
