@@ -21,6 +21,7 @@ from heatline.sources.topic import read_topic
 from heatline.streaming import layers as L
 from heatline.streaming import monitors as MON
 from heatline.streaming.history import AlertHistory, start_history
+from heatline.streaming.notifications import NOTIFICATION_SCHEMA, start_notifications
 
 
 def _feed_stream(
@@ -122,6 +123,14 @@ def live_heat_board(spark: SparkSession, data_dir: str, root: str | None = None,
     return MON.heat_board(Changes(spark, f"{base}/cities", MON.BOARD_SCHEMA).read().select(*MON.BOARD_SCHEMA.names).unionByName(ahead))
 
 
+def heat_alert_notifications(spark: SparkSession, data_dir: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Notifications of heat alerts as readings stream in, at most once a day per city."""
+    base = root or run_dir(spark, "notifications")
+    readings = _readings_stream(spark, data_dir, max_files)
+    run_to_end(start_notifications(readings, tables.registry(spark, data_dir), f"{base}/outbound", f"{base}/_checkpoint"))
+    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(f"{base}/outbound")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what the streams leave behind.
 
@@ -166,3 +175,15 @@ LIVE_HEAT_BOARD_SQL = """WITH c AS (
 SELECT country, hour_start, count(*) AS reporting_cities, count(*) FILTER (WHERE alert) AS alert_cities,
        max(t) AS max_temperature, first(city_id ORDER BY t DESC, city_id) FILTER (WHERE t IS NOT NULL) AS hottest_city_id
 FROM c GROUP BY 1, 2"""
+
+HEAT_ALERT_NOTIFICATIONS_SQL = """WITH RECURSIVE a AS (
+  SELECT city_id, insert_timestamp AS t, first({'temperature': temperature, 'humidity': humidity, 'epoch': timestamp_epoch}
+         ORDER BY temperature DESC, humidity, timestamp_epoch DESC) AS best
+  FROM weather_readings
+  WHERE temperature > 35 AND humidity < 30 AND city_id IS NOT NULL AND timestamp_epoch * 1000000 >= epoch_us(insert_timestamp) - 3600000000 GROUP BY 1, 2),
+following AS (SELECT city_id, t, min(t) OVER (PARTITION BY city_id ORDER BY t RANGE BETWEEN INTERVAL 24 HOUR FOLLOWING AND UNBOUNDED FOLLOWING) AS after FROM a),
+n AS (SELECT city_id, min(t) AS t FROM a GROUP BY 1
+      UNION ALL SELECT n.city_id, f.after FROM n JOIN following f ON n.city_id = f.city_id AND n.t = f.t WHERE f.after IS NOT NULL)
+SELECT n.city_id, n.t AS notified_at, c.city_name, best.temperature AS temperature, best.humidity AS humidity,
+       make_timestamp(best.epoch * 1000000) AS observed_utc
+FROM n JOIN a ON n.city_id = a.city_id AND n.t = a.t LEFT JOIN city_registry c ON n.city_id = c.city_id"""

@@ -134,6 +134,36 @@ def without_stored(spark: SparkSession, fresh: DataFrame, layout: Layout) -> Dat
     return fresh.alias("f").join(stored.alias("s"), _same(key + PAYLOAD_COLUMNS), "left_anti")
 
 
+def stored_form(observations: DataFrame) -> DataFrame:
+    """Observations with the hash and date that the clean table keeps beside them."""
+    return observations.withColumn(SILVER_PARTITION, utc_date_of_epoch("timestamp_epoch")).withColumn(
+        PAYLOAD_HASH, F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))])
+    )
+
+
+def append_new(observations: DataFrame, layout: Layout) -> None:
+    """Append each distinct payload that the clean table lacks, once."""
+    spark = observations.sparkSession
+    fresh = distinct = stored_form(observations.select(*PAYLOAD_COLUMNS).distinct()).persist()
+    try:
+        if exists(spark, layout.silver):
+            fresh = without_stored(spark, fresh, layout)
+        writer = (
+            fresh.withColumn("insert_timestamp", F.current_timestamp())
+            .select(*[fld.name for fld in SILVER_STORED_SCHEMA.fields])
+            .hint("rebalance", SILVER_PARTITION)
+            .write.mode("append")
+            .format("parquet")
+            .partitionBy(SILVER_PARTITION)
+        )
+        if is_table_name(layout.silver):
+            writer.saveAsTable(layout.silver)
+        else:
+            writer.save(layout.silver)
+    finally:
+        distinct.unpersist()
+
+
 def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     """Validate one batch of raw text, quarantine rejects, append new readings.
 
@@ -144,7 +174,6 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     arrive and a retried batch appends nothing twice.  The clean table itself
     is the dedup state: nothing grows in the stream's state store.
     """
-    spark = batch.sparkSession
     validated = M.validate_messages(batch.select(F.col("value").alias("value_text")))
     # Keep only what the two writes need: the text of rejects, the payload of
     # valid messages.
@@ -158,29 +187,7 @@ def cleanse_batch(batch: DataFrame, batch_id: int, layout: Layout) -> None:
     try:
         rejects = labelled.where(~F.col("valid")).select(F.col("value_text").alias("value"), "reason")
         rejects.write.mode("overwrite").parquet(f"{layout.quarantine}/batch={stream_id(batch)}-{batch_id}")
-        fresh = distinct = (
-            labelled.where(F.col("valid"))
-            .select(*PAYLOAD_COLUMNS)
-            .distinct()
-            .withColumn(SILVER_PARTITION, utc_date_of_epoch("timestamp_epoch"))
-            .withColumn(PAYLOAD_HASH, F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))]))
-            .persist()
-        )
-        if exists(spark, layout.silver):
-            fresh = without_stored(spark, fresh, layout)
-        writer = (
-            fresh.withColumn("insert_timestamp", F.current_timestamp())
-            .select(*[fld.name for fld in SILVER_STORED_SCHEMA.fields])
-            .hint("rebalance", SILVER_PARTITION)
-            .write.mode("append")
-            .format("parquet")
-            .partitionBy(SILVER_PARTITION)
-        )
-        if is_table_name(layout.silver):
-            writer.saveAsTable(layout.silver)
-        else:
-            writer.save(layout.silver)
-        distinct.unpersist()
+        append_new(labelled.where(F.col("valid")), layout)
     finally:
         labelled.unpersist()
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from heatline.plans import feed, history, readings, regions, streams
+from heatline.plans import feed, history, readings, regions, repairs, series, streams
 from tests.helpers import assert_same
 
 CASES = [
@@ -30,6 +30,7 @@ CASES = [
     (readings, "temperature_anomalies"), (readings, "cold_and_storm_warnings"), (regions, "nearest_report_per_city"),
     (streams, "bronze_ingest"), (streams, "feed_to_alert_history"),
     (streams, "streaming_hourly_city_stats"), (streams, "streaming_reject_monitor"), (streams, "live_heat_board"),
+    (series, "hourly_city_series"), (series, "daily_heat_exposure"), (repairs, "quarantine_recovery"), (streams, "heat_alert_notifications"),
 ]
 
 
