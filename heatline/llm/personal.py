@@ -1,11 +1,13 @@
 """Personal data in texts: exact patterns, and further spans found by weak supervision.
 
 Four kinds have exact patterns: email, ip, card and phone. Other candidates
-(long codes, grouped numbers) are judged by labelers that look at the shape, at
-word lists (gazetteers) and at the context; each votes for, against or not at
+(long codes, grouped numbers, names, addresses, account numbers, national phone
+numbers) are judged by labelers that look at the shape, at lists of given names
+and towns (gazetteers) and at the context; each votes for, against or not at
 all. Expectation-maximisation estimates from all votes of the corpus how
 reliable each labeler is, and its posteriors train the final span classifier,
-a logistic regression over votes and shape.
+a logistic regression over votes and shape. Codes and grouped numbers share one
+classifier; each other kind has its own, as its labelers look at other things.
 
 Votes and shapes take few values, so the corpus reaches the driver as counts of
 distinct combinations, however large it is. Defined results: a NULL or empty
@@ -15,6 +17,7 @@ text has no spans. Of overlapping spans the exact ones stay.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatline.llm import details
 from heatline.llm.store import map_batches, saved
 from heatline.llm.toxicity import predict
 
@@ -41,6 +45,8 @@ GROUPED = re.compile(r"(?<![0-9+.(-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{2,3}[
 FOR = frozenset("token key secret password passwd pwd apikey auth bearer credential tel phone call fax mobile cell ssn passport iban account".split())
 AGAINST = frozenset("isbn doi commit sha sha1 sha256 md5 checksum hash version build figure page order part serial".split())
 LABELERS = 5
+#: Numbers that votes and shape can make; each classifier's candidates have a range of this size.
+RANGE = 3 ** (LABELERS + 2)
 SPAN = "struct<kind:string,start:bigint,end:bigint,votes:bigint>"
 
 
@@ -92,14 +98,20 @@ def votes_of(text: str, start: int, end: int) -> list[int]:
     ]
 
 
-def candidates(text: str, exact: list[tuple[str, int, int]]) -> list[tuple[str, int, int, int]]:
-    """Further spans with their votes and shape as one number in base 3."""
-    out = []
+def candidates(text: str, exact: list[tuple[str, int, int]], lists: details.Gazetteers) -> list[tuple[str, int, int, int]]:
+    """Further spans with their votes and shape as one number in base 3, in the range of their classifier."""
+    number = lambda votes: sum(v * 3**k for k, v in enumerate(votes))
+    taken, out = [(a, b) for _, a, b in exact], []
+    starts, ends = details.merged(taken)
     if DIGIT.search(text):
         for kind, pattern in (("secret", CODE), ("number", GROUPED)):
             for m in pattern.finditer(text):
-                if all(m.end() <= a or b <= m.start() for _, a, b in exact):
-                    out.append((kind, *m.span(), sum(v * 3**k for k, v in enumerate(votes_of(text, *m.span())))))
+                before = bisect_right(starts, m.end() - 1) - 1
+                if (before < 0 or ends[before] <= m.start()) and not (kind == "secret" and details.PATTERNS["iban"].fullmatch(m[0]) and details.passes_mod_97(m[0])):
+                    out.append((kind, *m.span(), number(votes_of(text, *m.span()))))
+    taken += [(a, b) for _, a, b, _ in out]
+    for kind, start, end, votes in details.candidates(text, taken, lists):
+        out.append((kind, start, end, (details.KINDS.index(kind) + 1) * RANGE + number(votes)))
     return out
 
 
@@ -137,7 +149,15 @@ def train(patterns: dict[int, int]) -> set[int]:
     return set(codes[predict(x, w) > 0.5].tolist())
 
 
-def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def train_all(patterns: dict[int, int]) -> set[int]:
+    """As :func:`train`, with a classifier for each range of vote numbers."""
+    ranges: dict[int, dict[int, int]] = {}
+    for votes, count in patterns.items():
+        ranges.setdefault(votes // RANGE, {})[votes % RANGE] = count
+    return {k * RANGE + votes for k, own in ranges.items() for votes in train(own)}
+
+
+def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", lists: details.Gazetteers = details.Gazetteers()) -> DataFrame:
     """Per row of ``docs``: its key, ``exact`` and ``more``, arrays of spans (kind, start, end) in code points."""
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("votes", pa.int64())]))
     as_rows = lambda spans: [dict(zip(("kind", "start", "end", "votes"), (*s, 0)[:4], strict=True)) for s in spans]
@@ -148,13 +168,13 @@ def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             for value in batch.column(1):
                 content = value.as_py() or ""
                 exact.append(as_rows(found := exact_spans(content)))
-                more.append(as_rows(candidates(content, found)))
+                more.append(as_rows(candidates(content, found, lists)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(exact, kind), pa.array(more, kind)], names=["doc", "exact", "more"])
 
     chosen = docs.select(F.col(key).cast("bigint"), text)
     found = saved(map_batches(chosen, run, f"doc bigint, exact array<{SPAN}>, more array<{SPAN}>"))
-    counted = found.select(F.explode("more.votes").alias("votes")).groupBy("votes").count()  # 3 ** 7 rows at most
-    personal = train({row["votes"]: row["count"] for row in counted.collect()})
+    counted = found.select(F.explode("more.votes").alias("votes")).groupBy("votes").count()  # 6 * RANGE rows at most
+    personal = train_all({row["votes"]: row["count"] for row in counted.collect()})
     kept = F.filter("more", lambda s: s["votes"].isin(personal)) if personal else F.slice("more", 1, 0)
     plain = lambda spans: F.transform(spans, lambda s: s.dropFields("votes"))
     return found.select(F.col("doc").alias(key), plain("exact").alias("exact"), plain(kept).alias("more"))
