@@ -93,7 +93,7 @@ def _votes(kind: str, text: str, start: int, end: int, titled: bool, lists: Gaze
     known = form = 0
     if kind == "name":
         known = 2 if words[0] in lists.given_names or titled else 1
-        form = 1 if NOT_PEOPLE & set(words) else 0
+        form = 1 if NOT_PEOPLE & set(words) or len(set(words)) < len(words) else 0
     elif kind == "address":
         known = 2 if lists.places & set(WORD.findall(text[end : end + 40])) else 0
         form = 2  # a street's name beside a number

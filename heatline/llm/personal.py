@@ -118,19 +118,21 @@ def candidates(text: str, exact: list[tuple[str, int, int]], lists: details.Gaze
 def reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Posterior of each vote pattern being personal, by EM over labelers that err independently.
 
-    ``votes`` holds 0, 1 or 2 per pattern and labeler. Starts from the majority of votes.
+    ``votes`` holds 0, 1 or 2 per pattern and labeler. Starts from the majority of votes,
+    a tie counting against. Labelers are taken to be no worse than chance and to
+    abstain for reasons of their own; else a corpus without personal data would be
+    split into two halves, and one of them called personal.
     """
-    posterior = np.clip(0.5 + 0.2 * ((votes == 2).sum(1) - (votes == 1).sum(1)), 0.05, 0.95)
+    posterior = np.clip(0.45 + 0.2 * ((votes == 2).sum(1) - (votes == 1).sum(1)), 0.05, 0.95)
     for _ in range(rounds):
-        log = np.zeros((len(votes), 2))
-        for side, weight in enumerate((counts * (1 - posterior), counts * posterior)):
-            log[:, side] = np.log(weight.sum() + 1)
-            for labeler in votes.T:
-                # One vote each way, two of three on the right side, keeps rare labelers near what they were written for.
-                prior = np.array([1.0, 2.0 - side, 1.0 + side])
-                rate = np.bincount(labeler, weight, 3) + prior
-                log[:, side] += np.log(rate / rate.sum())[labeler]
-        posterior = 1 / (1 + np.exp(np.clip(log[:, 0] - log[:, 1], -30, 30)))
+        sides = counts * (1 - posterior), counts * posterior
+        odds = np.full(len(votes), np.log((sides[1].sum() + 4) / (sides[0].sum() + 4)))  # with the four votes added below
+        for labeler in votes.T:
+            # Four votes on each side, more of them right than wrong, keep rare labelers near what they were written for.
+            rates = [np.bincount(labeler, weight, 3) + np.array([1.0, 2.0 - side, 1.0 + side]) for side, weight in enumerate(sides)]
+            ratio = np.log(rates[1] / rates[1].sum()) - np.log(rates[0] / rates[0].sum())
+            odds += np.array([0.0, min(ratio[1], 0.0), max(ratio[2], 0.0)])[labeler]
+        posterior = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return posterior
 
 

@@ -31,6 +31,12 @@ def test_details_are_found_and_clean_texts_left_alone(spark):
         assert found[k] == ([FOUND[text]] if text in FOUND else []), text
 
 
+def test_a_corpus_without_names_has_none(spark):
+    lines = ["Then Ulm Aber came. ", "Reports from Das Ulm say so. ", "The Ulm Ulm Ulm. ", "All: Ulm Aber. "]
+    docs = spark.createDataFrame([(k, lines[k % 4] * (1 + k % 7)) for k in range(400)], "doc_id bigint, text string")
+    assert all(r.more == [] for r in personal.personal_spans(docs).collect())
+
+
 def test_own_word_lists():
     lists = details.Gazetteers(given_names=frozenset(["Zorbla"]))
     votes = lambda lists: [v[0] for _, _, _, v in details.candidates("met Zorbla Quux there", [], lists)]
