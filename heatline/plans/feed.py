@@ -242,22 +242,27 @@ def approx_heavy_cities(spark: SparkSession, data_dir: str, share: float = 0.01)
     ).select("city_id", "estimated_messages")
 
 
-def lineage(parsed: DataFrame) -> DataFrame:
-    """``parsed`` with ``source_offset``: the first message that carries the same observation, NULL for rejects.
+def _payload_hash() -> Column:
+    """Equal for equal observations; the NULL flags tell which columns are NULL."""
+    return F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))])
 
-    ``parsed`` has ``msg_offset``, ``reason``, the payload columns and ``payload_hash``. Only where a hash comes more
-    than once are whole payloads compared, grouped, so that one with very many copies costs one row per task.
+
+def source_offsets(messages: DataFrame, observations: DataFrame) -> DataFrame:
+    """``msg_offset`` of valid messages with the ``source_offset`` of the observation that each carries.
+
+    Both inputs have the payload columns and ``payload_hash``; observations are distinct. Messages find their observation
+    by the hash alone, so that no payloads are shuffled. Only where different observations share a hash, which hardly
+    ever happens, are whole payloads compared.
     """
-    valid, rejects = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
-    again = valid.groupBy("payload_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("payload_hash")
-    alone = valid.join(again, "payload_hash", "left_anti").withColumn("source_offset", F.col("msg_offset"))
-    repeats = valid.join(again, "payload_hash", "left_semi")
-    first = repeats.groupBy("payload_hash", *PAYLOAD_COLUMNS).agg(F.min("msg_offset").alias("source_offset"))
-    same = F.col("r.payload_hash") == F.col("f.payload_hash")
+    counts = observations.groupBy("payload_hash").agg(F.count(F.lit(1)).alias("_n"))
+    shared = F.broadcast(counts.where("_n > 1").select("payload_hash"))
+    alone = observations.join(shared, "payload_hash", "left_anti").select("payload_hash", "source_offset")
+    by_hash = messages.join(alone, "payload_hash").select("msg_offset", "source_offset")
+    same = F.col("m.payload_hash") == F.col("o.payload_hash")
     for c in PAYLOAD_COLUMNS:
-        same = same & F.col(f"r.{c}").eqNullSafe(F.col(f"f.{c}"))
-    repeats = repeats.alias("r").join(first.alias("f"), same).select("r.*", "source_offset")
-    return alone.unionByName(repeats).unionByName(rejects.withColumn("source_offset", F.lit(None).cast("bigint")))
+        same = same & F.col(f"m.{c}").eqNullSafe(F.col(f"o.{c}"))
+    left, right = (df.join(shared, "payload_hash", "left_semi") for df in (messages, observations))
+    return by_hash.unionByName(left.alias("m").join(right.alias("o"), same).select("msg_offset", "source_offset"))
 
 
 def message_lineage(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -275,17 +280,20 @@ def message_lineage(spark: SparkSession, data_dir: str, name: str | None = None)
         "msg_offset", "reason", F.when(~valid, F.col("value_text")).alias("value_text"),
         *[F.when(valid, c).alias(n) for c, n in zip(M.payload_columns(), PAYLOAD_COLUMNS)],
     )
-    parsed = parsed.withColumn("payload_hash", F.xxhash64(*[x for c in PAYLOAD_COLUMNS for x in (F.col(c).isNull(), F.col(c))]))
+    parsed = parsed.withColumn("payload_hash", _payload_hash())
     parsed.write.parquet(f"{folder}/parsed")
-    traced = written_once(lineage(spark.read.schema(parsed.schema).parquet(f"{folder}/parsed")))
-    stored = F.col("source_offset") == F.col("msg_offset")
-    for table, rows in {
-        "observations": traced.where(stored).select(*PAYLOAD_COLUMNS, "source_offset"),
-        "quarantine": traced.where("reason IS NOT NULL").select("msg_offset", "reason", "value_text"),
-    }.items():
+    parsed = spark.read.schema(parsed.schema).parquet(f"{folder}/parsed")
+    messages, rejects = parsed.where("reason IS NULL"), parsed.where("reason IS NOT NULL")
+    # Copies are merged before the shuffle: an observation sent very often costs one row per task.
+    observations = messages.groupBy(*PAYLOAD_COLUMNS).agg(F.min("msg_offset").alias("source_offset"))
+    for table, rows in {"observations": observations, "quarantine": rejects.select("msg_offset", "reason", "value_text")}.items():
         rows.write.option("path", f"{folder}/{table}").saveAsTable(f"{name}_{table}")
-    outcome = F.when(F.col("reason").isNotNull(), "rejected").when(stored, "stored").otherwise("repeat")
-    return traced.select("msg_offset", outcome.alias("outcome"), "reason", "source_offset")
+    observations = spark.read.schema(observations.schema).parquet(f"{folder}/observations")
+    sources = source_offsets(messages, observations.withColumn("payload_hash", _payload_hash()))
+    outcome = F.when(F.col("source_offset") == F.col("msg_offset"), "stored").otherwise("repeat")
+    return sources.select("msg_offset", outcome.alias("outcome"), F.lit(None).cast("string").alias("reason"), "source_offset").unionByName(
+        rejects.select("msg_offset", F.lit("rejected").alias("outcome"), "reason", F.lit(None).cast("bigint").alias("source_offset"))
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -1,15 +1,17 @@
 """Laws of the merge log, of compared history versions and of message lineage; times that are no date."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatline.operators import alerts as A
 from heatline.operators import observations as O
 from heatline.operators.arrivals import first_stored, merge_log
 from heatline.plans import feed, history
-from heatline.schemas import ALERT_COLUMNS, SILVER_SCHEMA
+from heatline.schemas import ALERT_COLUMNS, PAYLOAD_COLUMNS, SILVER_SCHEMA
 
 
 def alerts(spark, rows):
@@ -65,6 +67,44 @@ def test_every_distinct_observation_has_one_stored_message(spark, sf001):
         spark.sql(f"DROP TABLE {table}")
 
 
+def carried(spark, rows):
+    """Messages and their distinct observations. rows: (offset, city, longitude, hash); all else is NULL."""
+    payload = [f for f in SILVER_SCHEMA.fields if f.name in PAYLOAD_COLUMNS]
+    schema = T.StructType([T.StructField("msg_offset", T.LongType()), T.StructField("payload_hash", T.LongType()), *payload])
+    filled = [dict.fromkeys(schema.names) | {"msg_offset": n, "city_name": city, "longitude": lon, "payload_hash": h} for n, city, lon, h in rows]
+    messages = spark.createDataFrame([tuple(r[c] for c in schema.names) for r in filled], schema)
+    return messages, messages.groupBy("payload_hash", *PAYLOAD_COLUMNS).agg(F.min("msg_offset").alias("source_offset"))
+
+
+def test_observations_that_share_a_hash_are_told_apart(spark):
+    # The hashes are made up, so that different observations share one.
+    messages = [(1, "A", None, 7), (2, "B", None, 7), (3, "A", None, 7), (4, None, None, 7), (5, "B", None, 7), (6, "A", 0.0, 8), (7, "A", -0.0, 8)]
+    got = feed.source_offsets(*carried(spark, messages)).collect()
+    assert sorted(map(tuple, got)) == [(1, 1), (2, 2), (3, 1), (4, 4), (5, 2), (6, 6), (7, 6)]
+
+
+def test_messages_find_their_observation_without_shuffling_payloads(spark, scratch, capsys):
+    messages, observations = carried(spark, [(n, f"city {n % 90}", None, n % 90) for n in range(100)])
+    for name, df in {"messages": messages, "observations": observations}.items():
+        df.write.parquet(f"{scratch}/{name}")
+    # As on a large feed, where neither side is small enough to be sent to every task.
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    before = {k: spark.conf.get(k, None) for k in limits}
+    try:
+        for k in limits:
+            spark.conf.set(k, "-1")
+        found = feed.source_offsets(*[spark.read.parquet(f"{scratch}/{name}") for name in ("messages", "observations")])
+        assert sorted(map(tuple, found.collect())) == [(n, n % 90) for n in range(100)]
+        found.explain("formatted")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    plan = capsys.readouterr().out
+    shuffles = re.findall(r"\bExchange \((\d+)\)", plan.split("Initial Plan")[0])
+    shuffled = [re.search(rf"\({n}\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)[1] for n in shuffles]
+    assert shuffled and not [c for c in PAYLOAD_COLUMNS for columns in shuffled if f"{c}#" in columns]
+
+
 def test_local_times_of_times_that_are_no_date(spark):
     seen = 1748736000
     rows = alerts(spark, [("A", 0, 1)]).withColumn("timezone_offset", F.lit(3600))
